@@ -168,7 +168,7 @@ def hash_bucket_load(spark: SparkSession, base_dir: str, n: int = 2) -> DataFram
 
 # The JVM string hash over UTF-16 code units, written with DuckDB list functions.
 JVM_HASH_DUCKDB = """
-CASE WHEN {s} IS NULL THEN 0 ELSE (
+CASE WHEN {s} IS NULL OR {s} = '' THEN 0 ELSE (
   SELECT CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END FROM (
     SELECT list_reduce(
       flatten(list_transform(string_split({s}, ''), lambda ch:
