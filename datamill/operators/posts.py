@@ -87,3 +87,82 @@ def phrase_match_ids(text: Column, phrases: Sequence[tuple[int, str]]) -> Column
     if not hits:
         return F.array().cast("array<bigint>")
     return F.array_sort(F.filter(F.array(*hits), lambda x: x.isNotNull())).cast("array<bigint>")
+
+
+# Above this many tracked phrases the per-phrase expression gets too wide and
+# matching switches to an Aho-Corasick automaton in Arrow batches.
+EXPRESSION_PHRASE_LIMIT = 1000
+
+
+def collect_phrases(phrases: DataFrame, id_col: str = "phrase_id", text_col: str = "phrase") -> list[tuple[int, str]]:
+    """The tracked-phrase configuration as (id, phrase) pairs; it is a small, fixed table."""
+    rows = phrases.select(id_col, text_col).limit(1_000_000 + 1).collect()
+    if len(rows) > 1_000_000:
+        raise ValueError("more than a million tracked phrases; split the configuration")
+    return [(int(r[0]), str(r[1])) for r in rows]
+
+
+def _automaton_udf(phrases: Sequence[tuple[int, str]]):
+    import ahocorasick
+    import pandas as pd
+
+    by_text: dict[str, list[int]] = {}
+    for i, p in phrases:
+        by_text.setdefault(p.lower(), []).append(int(i))
+    automaton = ahocorasick.Automaton()
+    for text, ids in by_text.items():
+        automaton.add_word(text, ids)
+    automaton.make_automaton()
+
+    @F.pandas_udf("array<bigint>")
+    def match(texts: pd.Series) -> pd.Series:
+        out = []
+        for t in texts:
+            if t is None:
+                out.append([])
+                continue
+            found = set()
+            for _, ids in automaton.iter(t.lower()):
+                found.update(ids)
+            out.append(sorted(found))
+        return pd.Series(out)
+
+    return match
+
+
+def match_phrases(posts: DataFrame, phrases: Sequence[tuple[int, str]]) -> DataFrame:
+    """Posts whose lower-cased text contains a lower-cased tracked phrase, with the matching ids."""
+    if len(phrases) <= EXPRESSION_PHRASE_LIMIT:
+        ids = phrase_match_ids(F.col("text"), phrases)
+    else:
+        ids = _automaton_udf(phrases)(F.col("text"))
+    return posts.select("post_id", "received_at", ids.alias("phrase_ids")).filter(F.size("phrase_ids") > 0)
+
+
+def entity_tag_counts(posts: DataFrame) -> DataFrame:
+    """Occurrences of each tag text listed in the records' entities (case kept)."""
+    return posts.select(F.explode("hashtags").alias("hashtag")).groupBy("hashtag").agg(
+        F.count(F.lit(1)).alias("occurrences"))
+
+
+def first_arrivals(posts: DataFrame) -> DataFrame:
+    """One row per post_id: its earliest received_at and that delivery's text."""
+    return posts.groupBy("post_id").agg(
+        F.min("received_at").alias("received_at"),
+        F.min_by("text", F.struct("received_at", "text")).alias("text"))
+
+
+def top_per_window(counts: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` largest counts per window_start, ties by hashtag ascending."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("window_start").orderBy(F.col("count").desc(), F.col("hashtag").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(w))
+    return ranked.filter(F.col("rank") <= n).select(
+        "window_start", F.col("rank").cast("int").alias("rank"), "hashtag", "count")
+
+
+def within_lateness(posts: DataFrame, bound_seconds: int) -> DataFrame:
+    """Posts with a creation time that arrived at most ``bound_seconds`` after it."""
+    lag = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("created_at"))
+    return posts.filter(F.col("created_at").isNotNull() & (lag <= F.lit(bound_seconds * 1_000_000)))
