@@ -96,12 +96,16 @@ class LloydResult:
 
 
 def kmeans_lloyd(vectors: DataFrame, docs: DataFrame, k: int = 5, max_iter: int = 20,
-                 seed: int = DEFAULT_SEED) -> LloydResult:
+                 seed: int = DEFAULT_SEED, seeds: DataFrame | None = None) -> LloydResult:
     """Seeded Lloyd iterations until no document changes cluster or ``max_iter`` rounds,
-    then a final assignment to the final centroids."""
+    then a final assignment to the final centroids.
+
+    ``seeds`` (cluster, doc_id) overrides the hash-order choice of starting documents.
+    """
     vectors = vectors.select("doc_id", "term", "weight").repartition("doc_id").persist()
     docs = docs.select("doc_id").persist()
-    centroids = cut_lineage(seed_centroids(vectors, seed_documents(docs, k, seed)))
+    seeds = seed_documents(docs, k, seed) if seeds is None else seeds
+    centroids = cut_lineage(seed_centroids(vectors, seeds))
     prev = None
     rounds = 0
     for _ in range(max_iter):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,7 +105,6 @@ def collect_phrases(phrases: DataFrame, id_col: str = "phrase_id", text_col: str
 
 def _automaton_udf(phrases: Sequence[tuple[int, str]]):
     import ahocorasick
-    import pandas as pd
 
     by_text: dict[str, list[int]] = {}
     for i, p in phrases:

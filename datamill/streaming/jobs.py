@@ -100,17 +100,23 @@ def _first_arrival_state(key, batches, state):
                             "text": [text]})
         return
     best = state.get if state.exists else None
+    watermark_us = state.getCurrentWatermarkMs() * 1000
     for pdf in batches:
         if pdf.empty:
             continue
         stamps = pd.to_datetime(pdf["received_at"], utc=True)
+        # Rows behind the watermark are late data; like Spark's own de-duplication, drop them.
+        keep = stamps.dt.as_unit("us").astype("int64") >= watermark_us
+        pdf, stamps = pdf[keep.values], stamps[keep.values]
+        if pdf.empty:
+            continue
         i = int(stamps.values.argmin())
         cand = (int(stamps.iloc[i].value // 1000), pdf["text"].iloc[i])
         if best is None or cand[0] < best[0]:
             best = cand
     if best is not None:
         state.update(best)
-        state.setTimeoutTimestamp(best[0] // 1000 + REDELIVERY_WINDOW_SECONDS * 1000)
+        state.setTimeoutTimestamp(max(best[0] // 1000 + REDELIVERY_WINDOW_SECONDS * 1000, watermark_us // 1000 + 1))
     yield pd.DataFrame({"post_id": pd.Series([], dtype="int64"),
                         "received_at": pd.Series([], dtype="datetime64[us, UTC]"),
                         "text": pd.Series([], dtype="object")})
