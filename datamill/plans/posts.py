@@ -144,3 +144,8 @@ TRACKED_PHRASE_POSTS_SQL = "WITH" + _VALID_SQL + """, numbered AS (
 SELECT post_id, received_at, list_sort(list(DISTINCT t.phrase_id)) AS phrase_ids
 FROM numbered p JOIN tracked_phrases t ON contains(lower(p.text), lower(t.phrase))
 GROUP BY p.rid, p.post_id, p.received_at"""
+
+REJECTED_POST_RECORDS_SQL = """
+SELECT post_id, received_at, payload FROM feed_posts
+WHERE NOT coalesce(CASE WHEN json_valid(payload)
+                        THEN json_type(payload) = 'OBJECT' AND json_type(payload, '$.text') = 'VARCHAR' END, false)"""

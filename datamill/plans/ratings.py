@@ -317,3 +317,9 @@ REFERENCE_ITEM_MEAN_PREDICTIONS_SQL = "WITH" + _BASE_CTES + """, tv AS (
 )
 SELECT DISTINCT tv.user_id, tv.business_id, least(greatest((m.m + 2.467648379465) / 2, 0), 5) AS stars
 FROM tv JOIN m USING (business_id)"""
+
+RATING_QUARANTINE_SQL = """
+SELECT source, CAST(count(*) AS BIGINT) AS lines FROM (
+  SELECT 'train' AS source, * FROM ratings_train UNION ALL SELECT 'test', * FROM ratings_test)
+WHERE NOT (user_id = 'user_id' AND business_id = 'business_id') AND stars IS NULL
+GROUP BY source"""
