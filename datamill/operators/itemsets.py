@@ -22,11 +22,12 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from datamill.config import cut_lineage, fits_broadcast
 from datamill.operators.chunk_apriori import chunk_frequent_itemsets
+from datamill.operators.ids import dense_ids
 
 ITEMSET_SCHEMA = "items array<string>, size int, support bigint"
 
@@ -65,11 +66,11 @@ def _restrict_to(baskets: DataFrame, items: DataFrame) -> DataFrame:
 def _ordered_pairs(items: DataFrame) -> DataFrame:
     """Every pair (item_a < item_b) of the distinct ``item`` values of a small frame.
 
-    Items are numbered once; item number i is paired with numbers i+1..n by a
-    generator and an equi-join, so no cross join is planned.
+    Items are numbered in key order by range partitions plus offsets; item
+    number i is paired with numbers i+1..n by a generator and an equi-join, so
+    no cross join is planned and no task sorts all items.
     """
-    indexed = cut_lineage(items.select("item").distinct().select(
-        "item", F.row_number().over(Window.orderBy("item")).alias("idx")))
+    indexed = cut_lineage(dense_ids(items.select("item"), "item", id_col="idx"))
     n = indexed.agg(F.max("idx")).scalar()
     right = indexed.select(F.col("item").alias("item_b"), F.col("idx").alias("_j"))
     left = indexed.select(F.col("item").alias("item_a"),

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from datamill.config import cut_lineage, fits_broadcast
+from datamill.config import BROADCAST_ROW_LIMIT, cut_lineage
 
 # Seed of the hash order that picks the starting documents.
 DEFAULT_SEED = 20181031
@@ -46,16 +46,25 @@ def _centroid_columns(centroids: DataFrame, k: int) -> DataFrame:
     return centroids.groupBy("term").agg(*cols)
 
 
-def assign_clusters(vectors: DataFrame, docs: DataFrame, centroids: DataFrame, k: int) -> DataFrame:
+def centroid_stats(centroids: DataFrame) -> tuple[dict[int, float], int]:
+    """Squared norm of each centroid and the total number of centroid rows (k small rows)."""
+    rows = centroids.groupBy("cluster").agg(
+        F.sum(F.col("weight") * F.col("weight")).alias("cc"), F.count(F.lit(1)).alias("n")).collect()
+    return {int(r["cluster"]): float(r["cc"]) for r in rows}, sum(int(r["n"]) for r in rows)
+
+
+def assign_clusters(vectors: DataFrame, docs: DataFrame, centroids: DataFrame, k: int,
+                    stats: tuple[dict[int, float], int] | None = None) -> DataFrame:
     """doc_id, cluster (nearest, ties to the lowest number), distance_sq for every document.
 
     Distances are compared at 9 decimal places so that summation order cannot
-    split equal documents between clusters.
+    split equal documents between clusters. The pivoted centroids are
+    broadcast when the centroid frame has at most ``BROADCAST_ROW_LIMIT`` rows
+    (its row count bounds the pivot's), else joined by a shuffle on the term.
     """
+    cc, n_rows = centroid_stats(centroids) if stats is None else stats
     wide = _centroid_columns(centroids, k)
-    wide = F.broadcast(wide) if fits_broadcast(wide) else wide
-    norms = centroids.groupBy("cluster").agg(F.sum(F.col("weight") * F.col("weight")).alias("cc")).collect()
-    cc = {int(r["cluster"]): float(r["cc"]) for r in norms}
+    wide = F.broadcast(wide) if n_rows <= BROADCAST_ROW_LIMIT else wide
     joined = vectors.join(wide, "term", "left")
     per_doc = joined.groupBy("doc_id").agg(
         F.sum(F.col("weight") * F.col("weight")).alias("_xx"),
@@ -69,16 +78,22 @@ def assign_clusters(vectors: DataFrame, docs: DataFrame, centroids: DataFrame, k
     return all_docs.select("doc_id", best["cluster"].cast("int").alias("cluster"), best["d"].alias("distance_sq"))
 
 
-def update_centroids(vectors: DataFrame, assignment: DataFrame, old: DataFrame) -> DataFrame:
+def update_centroids(vectors: DataFrame, assignment: DataFrame, old: DataFrame,
+                     sizes: dict[int, int] | None = None) -> DataFrame:
     """Mean vector of each cluster's members (absent terms count as 0); an empty cluster keeps ``old``.
 
-    Rows with weight 0 are dropped: they carry no information in a sparse vector.
+    ``sizes`` (members per cluster) may be passed when already known. Rows with
+    weight 0 are dropped: they carry no information in a sparse vector.
     """
-    sizes = assignment.groupBy("cluster").agg(F.count(F.lit(1)).alias("_m"))
+    if sizes is None:
+        sizes = {int(r[0]): int(r[1]) for r in assignment.groupBy("cluster").count().collect()}
+    members = F.lit(None).cast("double")
+    for j, m in sizes.items():
+        members = F.when(F.col("cluster") == j, F.lit(float(m))).otherwise(members)
     sums = vectors.join(assignment.select("doc_id", "cluster"), "doc_id").groupBy("cluster", "term").agg(
         F.sum("weight").alias("_s"))
-    new = sums.join(F.broadcast(sizes), "cluster").select("cluster", "term", (F.col("_s") / F.col("_m")).alias("weight"))
-    kept = old.join(F.broadcast(sizes), "cluster", "left_anti")
+    new = sums.select("cluster", "term", (F.col("_s") / members).alias("weight"))
+    kept = old.filter(~F.col("cluster").isin(*[j for j, m in sizes.items() if m > 0]))
     return new.unionByName(kept).filter(F.col("weight") != 0)
 
 
@@ -103,19 +118,30 @@ def kmeans_lloyd(vectors: DataFrame, docs: DataFrame, k: int = 5, max_iter: int
     ``seeds`` (cluster, doc_id) overrides the hash-order choice of starting documents.
     """
     vectors = vectors.select("doc_id", "term", "weight").repartition("doc_id").persist()
-    docs = docs.select("doc_id").persist()
+    docs = docs.select("doc_id").repartition("doc_id").persist()
     seeds = seed_documents(docs, k, seed) if seeds is None else seeds
     centroids = cut_lineage(seed_centroids(vectors, seeds))
+    stats = centroid_stats(centroids)
     prev = None
     rounds = 0
     for _ in range(max_iter):
         rounds += 1
-        cur = cut_lineage(assign_clusters(vectors, docs, centroids, k))
-        if prev is not None and changed_assignments(prev, cur) == 0:
+        cur = assign_clusters(vectors, docs, centroids, k, stats)
+        if prev is not None:
+            cur = cur.join(prev.select("doc_id", F.col("cluster").alias("_prev")), "doc_id")
+        else:
+            cur = cur.withColumn("_prev", F.lit(None).cast("int"))
+        cur = cut_lineage(cur.withColumn("_changed", F.coalesce(F.col("_prev") != F.col("cluster"), F.lit(True))))
+        # One small job gives both the cluster sizes and the number of changed documents.
+        per = cur.groupBy("cluster").agg(F.count(F.lit(1)).alias("m"), F.count_if("_changed").alias("c")).collect()
+        sizes = {int(r["cluster"]): int(r["m"]) for r in per}
+        cur = cur.select("doc_id", "cluster", "distance_sq")
+        if prev is not None and sum(int(r["c"]) for r in per) == 0:
             break
-        centroids = cut_lineage(update_centroids(vectors, cur, centroids))
+        centroids = cut_lineage(update_centroids(vectors, cur, centroids, sizes))
+        stats = centroid_stats(centroids)
         prev = cur
-    final = cut_lineage(assign_clusters(vectors, docs, centroids, k))
+    final = cut_lineage(assign_clusters(vectors, docs, centroids, k, stats))
     return LloydResult(final, centroids, rounds)
 
 

@@ -26,7 +26,8 @@ def _load(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.clean_ratings(_load(spark, base_dir)[0])
+    """Cleaned ratings, persisted: every recommender reads them several times."""
+    return R.clean_ratings(_load(spark, base_dir)[0]).persist()
 
 
 def rating_file_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,22 +94,22 @@ def test_pair_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.coalesce("known_business", F.lit(False)).alias("known_business"))
 
 
-def _item_mean_scored(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = _clean(spark, base_dir)
+def _item_mean_scored(spark: SparkSession, base_dir: str, clean: DataFrame | None = None) -> DataFrame:
+    clean = _clean(spark, base_dir) if clean is None else clean
     return P.predict_item_mean(R.training(clean), R.requested_pairs(clean))
 
 
-def _item_cf_scored(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = _clean(spark, base_dir)
+def _item_cf_scored(spark: SparkSession, base_dir: str, clean: DataFrame | None = None) -> DataFrame:
+    clean = _clean(spark, base_dir) if clean is None else clean
     return P.predict_item_based(R.training(clean), R.requested_pairs(clean), 20)
 
 
-def _als_scored(spark: SparkSession, base_dir: str) -> DataFrame:
+def _als_scored(spark: SparkSession, base_dir: str, clean: DataFrame | None = None) -> DataFrame:
     valid, _ = _load(spark, base_dir)
-    clean = R.clean_ratings(valid)
+    clean = R.clean_ratings(valid).persist() if clean is None else clean
     train = R.training(clean)
     dictionary = R.rating_id_dictionary(valid)
-    model = A.fit_als(A.attach_ids(train, dictionary))
+    model = A.fit_on_training(train, dictionary)
     return A.predict_als(model, train, R.requested_pairs(clean), dictionary)
 
 
@@ -150,17 +151,18 @@ def als_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
 def als_factor_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rank-2 latent factors of every training user and business."""
     valid, _ = _load(spark, base_dir)
-    train = R.training(R.clean_ratings(valid))
+    train = R.training(R.clean_ratings(valid).persist())
     dictionary = R.rating_id_dictionary(valid)
-    return A.factor_table(A.fit_als(A.attach_ids(train, dictionary)), dictionary)
+    return A.factor_table(A.fit_on_training(train, dictionary), dictionary)
 
 
 def recommender_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test RMSE of the three recommenders on the same requested pairs."""
+    clean = _clean(spark, base_dir)
     parts = [
-        E.evaluate(_item_mean_scored(spark, base_dir)).select(F.lit("item_mean").alias("model"), "pairs", "rmse"),
-        E.evaluate(_item_cf_scored(spark, base_dir)).select(F.lit("item_cf").alias("model"), "pairs", "rmse"),
-        E.evaluate(_als_scored(spark, base_dir)).select(F.lit("als").alias("model"), "pairs", "rmse"),
+        E.evaluate(_item_mean_scored(spark, base_dir, clean)).select(F.lit("item_mean").alias("model"), "pairs", "rmse"),
+        E.evaluate(_item_cf_scored(spark, base_dir, clean)).select(F.lit("item_cf").alias("model"), "pairs", "rmse"),
+        E.evaluate(_als_scored(spark, base_dir, clean)).select(F.lit("als").alias("model"), "pairs", "rmse"),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -177,7 +179,7 @@ def recommender_job(spark: SparkSession, train_path: str, test_path: str, out_di
     from datamill.sources.files import read_ratings_csv
 
     valid, quarantined = R.load_rating_files(read_ratings_csv(spark, train_path), read_ratings_csv(spark, test_path))
-    clean = R.clean_ratings(valid)
+    clean = R.clean_ratings(valid).persist()
     train, pairs = R.training(clean), R.requested_pairs(clean)
     if model == "item_mean":
         scored = P.predict_item_mean(train, pairs)
@@ -185,7 +187,7 @@ def recommender_job(spark: SparkSession, train_path: str, test_path: str, out_di
         scored = P.predict_item_based(train, pairs, 20)
     elif model == "als":
         dictionary = R.rating_id_dictionary(valid)
-        scored = A.predict_als(A.fit_als(A.attach_ids(train, dictionary)), train, pairs, dictionary)
+        scored = A.predict_als(A.fit_on_training(train, dictionary), train, pairs, dictionary)
     else:
         raise ValueError(f"unknown model {model!r}")
     scored = scored.persist()

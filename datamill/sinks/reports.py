@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,22 +22,21 @@ def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
 def count_report_lines(counts: DataFrame, key: str = "country", count: str = "respondents") -> DataFrame:
     """'Total, N', then '"key", n' per non-null key in binary order, then 'null, n' if any.
 
-    ``counts`` holds one row per key, so the numbering window runs over the
-    aggregate, never over raw rows.
+    Keys are numbered by :func:`datamill.operators.ids.dense_ids` (range
+    partitions plus offsets), so no single task sorts all keys.
     """
-    total = counts.agg(F.sum(count).alias("n")).select(
-        F.lit(0).alias("_grp"), F.lit(""), F.concat(F.lit("Total, "), F.coalesce(F.col("n"), F.lit(0)).cast("string")).alias("line")
-    )
-    body = counts.select(
-        F.when(F.col(key).isNull(), F.lit(2)).otherwise(F.lit(1)).alias("_grp"),
-        F.col(key).alias("_key"),
-        F.when(F.col(key).isNull(), F.concat(F.lit("null, "), F.col(count).cast("string")))
-        .otherwise(F.concat(F.lit('"'), F.col(key), F.lit('", '), F.col(count).cast("string")))
-        .alias("line"),
-    )
-    allrows = total.toDF("_grp", "_key", "line").unionByName(body)
-    w = Window.orderBy("_grp", "_key")
-    return allrows.select(F.row_number().over(w).cast("int").alias("line_no"), "line")
+    from datamill.operators.ids import dense_ids
+
+    total = counts.agg(F.coalesce(F.sum(count), F.lit(0)).alias("n")).select(
+        F.lit(1).alias("line_no"), F.concat(F.lit("Total, "), F.col("n").cast("string")).alias("line"))
+    named = counts.filter(F.col(key).isNotNull())
+    numbered = dense_ids(named.select(key), key, id_col="_i").join(named, key)
+    body = numbered.select((F.col("_i") + 1).cast("int").alias("line_no"),
+                           F.concat(F.lit('"'), F.col(key), F.lit('", '), F.col(count).cast("string")).alias("line"))
+    n_named = named.agg(F.count(F.lit(1))).scalar()
+    tail = counts.filter(F.col(key).isNull()).select(
+        (n_named + 2).cast("int").alias("line_no"), F.concat(F.lit("null, "), F.col(count).cast("string")).alias("line"))
+    return total.unionByName(body).unionByName(tail)
 
 
 def write_count_report(counts: DataFrame, path: str, key: str = "country", count: str = "respondents") -> None:

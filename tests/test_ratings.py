@@ -126,7 +126,7 @@ def test_als_invariants_and_planted_structure(spark):
     lines = train.select(F.lit("train").alias("source"), "*").unionByName(
         pairs.select(F.lit("test").alias("source"), "user_id", "business_id", F.col("truth").alias("stars")))
     dictionary = R.rating_id_dictionary(lines)
-    model = A.fit_als(A.attach_ids(train, dictionary), rank=2, max_iter=18, reg=0.01, seed=8)
+    model = A.fit_on_training(train, dictionary, rank=2, max_iter=18, reg=0.01, seed=8)
     pred = A.predict_als(model, train, pairs, dictionary).persist()
     rows = pred.collect()
     assert len(rows) == len(test_rows)
