@@ -225,6 +225,14 @@ def fpgrowth(baskets: DataFrame, support: int, n_baskets: int | None = None) ->
         F.col("freq").cast("bigint").alias("support"))
 
 
+def order_itemsets(itemsets: DataFrame) -> DataFrame:
+    """Adds ``rank``: the position of each itemset within its size, by its sorted item list."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("size").orderBy("items")
+    return itemsets.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
 def frequent_itemsets(baskets: DataFrame, support: int, method: str = "son", max_size: int | None = None,
                       n_baskets: int | None = None) -> DataFrame:
     """Every itemset in at least ``support`` baskets by the chosen method."""

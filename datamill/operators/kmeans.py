@@ -153,6 +153,11 @@ def top_terms(weights: DataFrame, group: str, value: str, n: int = 10) -> DataFr
     return ranked.filter(F.col("rank") <= n).select(group, F.col("rank").cast("int").alias("rank"), "term", value)
 
 
+def wssse(assignment: DataFrame) -> DataFrame:
+    """Within-cluster sum of squared errors: one row, ``WSSSE``."""
+    return assignment.agg(F.coalesce(F.sum("distance_sq"), F.lit(0.0)).alias("WSSSE"))
+
+
 def cluster_summary(assignment: DataFrame, terms: DataFrame, k: int) -> DataFrame:
     """One row per cluster 1..k: size, error (sum of squared distances) and its top terms in rank order."""
     spark = assignment.sparkSession

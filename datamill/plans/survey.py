@@ -135,7 +135,8 @@ def salary_stats_csv_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     out = fresh_output_dir(spark, "salary-stats-csv")
     reports.write_stats_csv(salary_stats_by_country(spark, base_dir), out)
-    back = spark.read.csv(out, schema=STATS_CSV_SCHEMA, header=False, nullValue="")
+    back = spark.read.csv(out, schema=STATS_CSV_SCHEMA, header=False, nullValue="",
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return back.select(
         (F.monotonically_increasing_id() + 1).alias("row_no"),
         *back.columns,

@@ -47,11 +47,13 @@ def write_count_report(counts: DataFrame, path: str, key: str = "country", count
 def write_stats_csv(stats: DataFrame, path: str, key: str = "country", mode: str = "overwrite") -> None:
     """One headerless CSV file of the stats columns, rows in ascending binary key order.
 
-    Fields are quoted only where needed (names with commas); numbers are written
-    as Spark formats them.
+    Fields are quoted only where needed (names with commas); leading and
+    trailing spaces are kept, since 'X' and 'X ' are different countries;
+    numbers are written as Spark formats them.
     """
     (stats.orderBy(F.col(key).asc_nulls_last()).coalesce(1)
-     .write.mode(mode).option("header", "false").option("nullValue", "").csv(path))
+     .write.mode(mode).option("header", "false").option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def partition_report_lines(profiles: DataFrame) -> DataFrame:
@@ -71,7 +73,8 @@ def write_predictions(pred: DataFrame, path: str, mode: str = "overwrite") -> No
     name and no single task holds all rows.
     """
     (pred.select("user_id", "business_id", "stars").orderBy("user_id", "business_id")
-     .write.mode(mode).option("header", "true").csv(path))
+     .write.mode(mode).option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def evaluation_report_lines(report: DataFrame, edges: Sequence[float] = (1, 2, 3, 4)) -> DataFrame:
@@ -122,3 +125,18 @@ def write_cluster_report(summary: DataFrame, algorithm: str, path: str, mode: st
         ))).alias("clusters"),
     )
     report.coalesce(1).write.mode(mode).json(path)
+
+
+def write_partition_report(profiles: DataFrame, path: str) -> None:
+    """Write one line per layout (label, then rows per partition) as one text file."""
+    write_lines(partition_report_lines(profiles), path)
+
+
+def write_evaluation_report(report: DataFrame, path: str, edges: Sequence[float] = (1, 2, 3, 4)) -> None:
+    """Write the five error-bucket lines and the RMSE line as one text file."""
+    write_lines(evaluation_report_lines(report, edges), path)
+
+
+def write_itemset_report(itemsets: DataFrame, path: str) -> None:
+    """Write the itemset report (one line per size, each followed by a blank line)."""
+    write_lines(itemset_report_lines(itemsets), path)

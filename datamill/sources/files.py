@@ -19,7 +19,8 @@ def read_survey_csv(
     columns: Sequence[str] = ("country", "salary", "salary_type"),
 ) -> DataFrame:
     """Read a header CSV as strings and keep the named columns (by name, not position)."""
-    df = spark.read.csv(path, header=True, inferSchema=False, quote='"', escape='"', multiLine=False)
+    df = spark.read.csv(path, header=True, inferSchema=False, quote='"', escape='"', multiLine=False,
+                        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return df.select(*[F.col(f"`{c}`") for c in columns])
 
 

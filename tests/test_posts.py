@@ -11,6 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from datamill.functions.text import tokens
 from datamill.operators import posts as P
 from datamill.plans import posts as plans
 from datamill.sources import read_table
@@ -183,3 +184,19 @@ def test_stream_first_arrivals(spark, landing):
     settled_rows = settled.collect()
     assert {r[0] for r in settled_rows} <= emitted
     assert_same_rows(got.join(settled.select("post_id"), "post_id").collect(), settled_rows)
+
+
+def test_text_line_stream_counts_words(spark, tmp_path):
+    from datamill.sources.streams import read_text_stream
+
+    inbox = tmp_path / "lines"
+    inbox.mkdir()
+    (inbox / "a.txt").write_text("Promo promo x\n#a  b\n")
+    lines = read_text_stream(spark, "text", str(inbox))
+    words = lines.select("ts", F.explode(tokens(F.col("text"))).alias("word"))
+    counts = P.windowed_counts(words, "word", "ts", "20 seconds", "10 seconds")
+    q = (counts.writeStream.format("memory").queryName("line_words").outputMode("complete")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    per_word = {r[0]: r[1] for r in spark.table("line_words").groupBy("word").agg(F.sum("count")).collect()}
+    assert per_word == {"Promo": 2, "promo": 2, "x": 2, "#a": 2, "b": 2}

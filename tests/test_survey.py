@@ -22,6 +22,7 @@ ROWS = [
     ("A", "0", "Yearly"),
     ("B, Rep.", "9,000,000,000", "Yearly"),
     ("B, Rep.", None, "Yearly"),
+    ("A ", "10", "Yearly"),
 ]
 SCHEMA = "country string, salary string, salary_type string"
 
@@ -39,7 +40,8 @@ def test_worked_example_stats(spark):
     got = {r["country"]: tuple(r)[1:] for r in survey.salary_stats(df).collect()}
     assert got["A"] == (3, 0, 12000, 5733.5)
     assert got["B, Rep."] == (2, 2147483647, 2147483647, 9e9)
-    assert survey.total_count(survey.drop_sentinels(df)).first()[0] == 5
+    assert got["A "] == (1, 10, 10, 10.0)
+    assert survey.total_count(survey.drop_sentinels(df)).first()[0] == 6
 
 
 def test_unsaturated_range_keeps_large_values(spark):
@@ -124,7 +126,8 @@ def test_stats_csv_round_trip(spark, tmp_path):
     assert len(parts) == 1
     lines = parts[0].read_text().splitlines()
     assert lines[0].startswith("A,3,0,12000,5733.5")
-    assert lines[1].startswith('"B, Rep.",2,2147483647,2147483647')
+    assert lines[1].startswith("A ,1,10,10,10.0")
+    assert lines[2].startswith('"B, Rep.",2,2147483647,2147483647')
     back = spark.read.csv(out, schema=plans.STATS_CSV_SCHEMA)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, stats.collect()))
 
