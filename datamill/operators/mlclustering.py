@@ -39,11 +39,14 @@ def _squared_distance_udf(centers: np.ndarray):
 def fit_and_assign(features: DataFrame, algorithm: str, k: int = 8, max_iter: int = 20, seed: int = 42) -> DataFrame:
     """doc_id, cluster (1..k) and distance_sq to the cluster centre.
 
-    ``algorithm`` is ``kmeans`` (random initialisation) or ``bisecting``.
+    ``algorithm`` is ``kmeans`` (random initialisation) or ``bisecting``. With
+    fewer documents than ``k``, ``k`` drops to the number of documents.
     """
     from pyspark.ml.clustering import BisectingKMeans, KMeans
 
     features = features.persist()
+    # MLlib cannot start more centres than there are points.
+    k = max(1, min(k, features.count()))
     if algorithm == "kmeans":
         est = KMeans(k=k, maxIter=max_iter, seed=seed, initMode="random", featuresCol="features")
     elif algorithm == "bisecting":
