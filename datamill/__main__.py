@@ -54,6 +54,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("docs")
     p.add_argument("method", choices=["W", "T", "K", "B"])
     p.add_argument("out")
+    p = sub.add_parser("stream", help="start a feed stream over Parquet files landing in a folder")
+    p.add_argument("name", choices=["ingest", "first-arrivals", "tracked-phrases", "sliding-words",
+                                    "tumbling-hashtags", "hourly-hashtags", "event-time-hashtags",
+                                    "bounded-lateness-hashtags"])
+    p.add_argument("feed_dir")
+    p.add_argument("out")
+    p.add_argument("checkpoint")
+    p.add_argument("--phrases", help="Parquet table of tracked phrases (phrase_id, phrase)")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"datamill {args.command}").getOrCreate()
@@ -69,6 +77,11 @@ def main(argv: list[str] | None = None) -> None:
         itemsets.itemset_job(spark, args.lines, args.support, args.out, args.method)
     elif args.command == "cluster":
         clustering.clustering_job(spark, args.docs, args.method, args.out)
+    elif args.command == "stream":
+        from datamill.streaming import jobs
+
+        for q in jobs.start_named(spark, args.name, args.feed_dir, args.out, args.checkpoint, args.phrases):
+            q.awaitTermination()
 
 
 if __name__ == "__main__":

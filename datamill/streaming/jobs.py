@@ -180,3 +180,36 @@ def start_post_ingest(spark: SparkSession, feed: DataFrame, out_path: str, rejec
     good = start_to_files(P.valid_posts(feed), out_path, f"{checkpoint_root}/posts", "append", trigger)
     bad = start_to_files(P.rejected_posts(feed), rejected_path, f"{checkpoint_root}/rejected", "append", trigger)
     return [good, bad]
+
+
+# Streams that aggregate: written as per-batch upserts, keyed as listed.
+AGGREGATE_STREAMS = {
+    "sliding-words": (sliding_word_counts, ["window_start", "word"]),
+    "tumbling-hashtags": (tumbling_hashtag_counts, ["window_start", "hashtag"]),
+    "hourly-hashtags": (hourly_hashtag_counts, ["window_start", "hashtag"]),
+    "event-time-hashtags": (event_time_hashtag_counts, ["window_start", "hashtag"]),
+    "bounded-lateness-hashtags": (bounded_lateness_hashtag_counts, ["window_start", "hashtag"]),
+}
+
+
+def start_named(spark: SparkSession, name: str, feed_dir: str, out: str, checkpoint: str,
+                phrases_path: str | None = None, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start one of the feed streams by name, reading Parquet files that land in ``feed_dir``."""
+    feed = read_feed_stream(spark, feed_dir)
+    if name == "ingest":
+        return start_post_ingest(spark, feed, f"{out}/posts", f"{out}/rejected", checkpoint, trigger)
+    if name == "first-arrivals":
+        return [start_to_files(first_arrivals(feed), out, checkpoint, "append", trigger)]
+    if name == "tracked-phrases":
+        if phrases_path is None:
+            raise ValueError("tracked-phrases needs the phrase table")
+        phrases = P.collect_phrases(spark.read.parquet(phrases_path))
+        return [start_to_files(tracked_phrase_posts(feed, phrases), out, checkpoint, "append", trigger)]
+    build, keys = AGGREGATE_STREAMS[name]
+    return [start_upserts(build(feed), out, checkpoint, keys, trigger)]
+
+
+def top_hashtags_per_hour(spark: SparkSession, hourly_path: str, n: int = 10) -> DataFrame:
+    """The current top ``n`` hashtags per hour from the ``hourly-hashtags`` stream's output."""
+    counts = latest_values(spark, hourly_path, ["window_start", "hashtag"])
+    return P.top_per_window(counts, n)

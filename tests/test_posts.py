@@ -200,3 +200,15 @@ def test_text_line_stream_counts_words(spark, tmp_path):
     q.awaitTermination()
     per_word = {r[0]: r[1] for r in spark.table("line_words").groupBy("word").agg(F.sum("count")).collect()}
     assert per_word == {"Promo": 2, "promo": 2, "x": 2, "#a": 2, "b": 2}
+
+
+def test_named_streams_and_hourly_top(spark, landing):
+    root, staged, files, src = landing
+    run = tempfile.mkdtemp(prefix="datamill-run-", dir=root)
+    inbox = os.path.join(run, "inbox")
+    _land(staged, files, inbox)
+    out = os.path.join(run, "hourly")
+    for q in jobs.start_named(spark, "hourly-hashtags", inbox, out, os.path.join(run, "ck"), trigger={"availableNow": True}):
+        q.awaitTermination()
+    assert_same_rows(jobs.top_hashtags_per_hour(spark, out).collect(),
+                     plans.top_hashtags_per_hour(spark, scale_dir("sf0.001")).collect())
