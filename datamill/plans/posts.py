@@ -1,8 +1,12 @@
-"""Jobs over the feed of post records, in batch form.
-
-Each job applies the same transformations the streaming jobs in
-:mod:`datamill.streaming.jobs` apply to a ``readStream`` of the feed; run over
-the whole table, it gives the final result the stream converges to.
+"""Jobs over the feed of post records.
+
+The stream jobs (``post_ingest``, the windowed counts, ``tracked_phrase_posts``,
+``top_hashtags_per_hour``) run the Structured Streaming jobs of
+:mod:`datamill.streaming.jobs` over the feed table as a file stream, with a
+checkpoint and an exactly-once sink in a fresh folder, until all available
+rows are processed; they return what the sink holds. Each has a ``*_batch``
+twin applying the same transformations to a plain read of the table, which
+is the result the stream must converge to.
 """
 
 from __future__ import annotations
@@ -11,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datamill.operators import posts as P
-from datamill.sources import read_table
+from datamill.plans.scratch import fresh_output_dir
+from datamill.sources import read_table, table_path
+from datamill.streaming import jobs
 
 # Lateness admitted by the bounded event-time count, in seconds.
 LATENESS_BOUND_SECONDS = 3600
@@ -21,7 +27,7 @@ def _valid(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.valid_posts(read_table(spark, base_dir, "feed_posts"))
 
 
-def post_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def post_ingest_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every well-formed received post with text, parsed; re-deliveries included."""
     return _valid(spark, base_dir)
 
@@ -31,17 +37,17 @@ def rejected_post_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.rejected_posts(read_table(spark, base_dir, "feed_posts"))
 
 
-def sliding_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def sliding_word_counts_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Case-sensitive word counts in 20-second windows sliding every 10 seconds of arrival time."""
     return P.windowed_counts(P.words(_valid(spark, base_dir)), "word", "received_at", "20 seconds", "10 seconds")
 
 
-def tumbling_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def tumbling_hashtag_counts_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lower-cased hashtag counts in 10-second tumbling windows of arrival time."""
     return P.windowed_counts(P.hashtag_occurrences(_valid(spark, base_dir)), "hashtag", "received_at", "10 seconds")
 
 
-def tracked_phrase_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+def tracked_phrase_posts_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Received posts containing any tracked phrase (case-insensitive substring), with the phrase ids."""
     phrases = P.collect_phrases(read_table(spark, base_dir, "tracked_phrases"))
     return P.match_phrases(_valid(spark, base_dir), phrases)
@@ -52,7 +58,7 @@ def entity_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.entity_tag_counts(_valid(spark, base_dir))
 
 
-def top_hashtags_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_hashtags_per_hour_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most frequent lower-cased hashtags in each hour of arrival time."""
     hourly = P.windowed_counts(P.hashtag_occurrences(_valid(spark, base_dir)), "hashtag", "received_at", "1 hour")
     return P.top_per_window(hourly, 10)
@@ -63,14 +69,14 @@ def deduplicated_post_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.first_arrivals(_valid(spark, base_dir))
 
 
-def event_time_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def event_time_hashtag_counts_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly lower-cased hashtag counts by creation time, late arrivals counted in their true hour."""
     posts = _valid(spark, base_dir).filter(F.col("created_at").isNotNull())
     counts = P.windowed_counts(P.hashtag_occurrences(posts, "created_at"), "hashtag", "created_at", "1 hour")
     return counts.select("window_start", "hashtag", "count")
 
 
-def late_post_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def late_post_hashtag_counts_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly hashtag counts by creation time, admitting posts at most an hour late."""
     posts = P.within_lateness(_valid(spark, base_dir), LATENESS_BOUND_SECONDS)
     counts = P.windowed_counts(P.hashtag_occurrences(posts, "created_at"), "hashtag", "created_at", "1 hour")
@@ -149,3 +155,62 @@ REJECTED_POST_RECORDS_SQL = """
 SELECT post_id, received_at, payload FROM feed_posts
 WHERE NOT coalesce(CASE WHEN json_valid(payload)
                         THEN json_type(payload) = 'OBJECT' AND json_type(payload, '$.text') = 'VARCHAR' END, false)"""
+
+
+# ---------------------------------------------------------------------------
+# The same jobs as streams over the feed table.
+
+def _run_stream(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Run a named feed stream over ``base_dir``'s feed table until caught up; return its output folder."""
+    root = fresh_output_dir(spark, f"stream-{name}")
+    out = f"{root}/out"
+    started = jobs.start_named(spark, name, base_dir, out, f"{root}/checkpoint",
+                               phrases_path=table_path(base_dir, "tracked_phrases"),
+                               trigger={"availableNow": True}, glob="feed_posts.parquet")
+    for q in started:
+        q.awaitTermination()
+    return out
+
+
+def post_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream ingest: parsed posts as written by the exactly-once file sink (re-deliveries included)."""
+    out = _run_stream(spark, base_dir, "ingest")
+    return spark.read.parquet(f"{out}/posts").select(
+        "post_id", "received_at", "created_at", "screen_name", "text", "hashtags")
+
+
+def sliding_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream of word counts in 20-second windows sliding every 10 seconds; the final value of each."""
+    out = _run_stream(spark, base_dir, "sliding-words")
+    return jobs.latest_values(spark, out, ["window_start", "word"]).select("window_start", "window_end", "word", "count")
+
+
+def tumbling_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream of lower-cased hashtag counts in 10-second tumbling windows; the final value of each."""
+    out = _run_stream(spark, base_dir, "tumbling-hashtags")
+    return jobs.latest_values(spark, out, ["window_start", "hashtag"]).select(
+        "window_start", "window_end", "hashtag", "count")
+
+
+def tracked_phrase_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream of posts matching a tracked phrase, as written by the file sink."""
+    out = _run_stream(spark, base_dir, "tracked-phrases")
+    return spark.read.parquet(out).select("post_id", "received_at", "phrase_ids")
+
+
+def top_hashtags_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top ten hashtags per hour from the stream of hourly counts."""
+    out = _run_stream(spark, base_dir, "hourly-hashtags")
+    return jobs.top_hashtags_per_hour(spark, out, 10)
+
+
+def event_time_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream of hourly hashtag counts by creation time; the final value of each."""
+    out = _run_stream(spark, base_dir, "event-time-hashtags")
+    return jobs.latest_values(spark, out, ["window_start", "hashtag"]).select("window_start", "hashtag", "count")
+
+
+def late_post_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream of hourly hashtag counts by creation time, posts at most an hour late; final values."""
+    out = _run_stream(spark, base_dir, "bounded-lateness-hashtags")
+    return jobs.latest_values(spark, out, ["window_start", "hashtag"]).select("window_start", "hashtag", "count")

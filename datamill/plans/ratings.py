@@ -75,8 +75,8 @@ def item_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 heaviest-weighted businesses each requesting user rated, per requested pair."""
     clean = _clean(spark, base_dir)
     train = R.training(clean)
-    stats = R.item_stats(train)
-    nb = S.top_neighbors(R.requested_pairs(clean), R.center_ratings(train, stats), stats, 20)
+    stats = R.item_stats(train).persist()
+    nb = S.top_neighbors(R.requested_pairs(clean), R.center_ratings(train, stats).persist(), stats, 20)
     return nb.drop("neighbor_stars")
 
 

@@ -193,9 +193,10 @@ AGGREGATE_STREAMS = {
 
 
 def start_named(spark: SparkSession, name: str, feed_dir: str, out: str, checkpoint: str,
-                phrases_path: str | None = None, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Start one of the feed streams by name, reading Parquet files that land in ``feed_dir``."""
-    feed = read_feed_stream(spark, feed_dir)
+                phrases_path: str | None = None, trigger: dict | None = None,
+                glob: str = "*.parquet") -> list[StreamingQuery]:
+    """Start one of the feed streams by name, reading Parquet files matching ``glob`` in ``feed_dir``."""
+    feed = read_feed_stream(spark, feed_dir, glob)
     if name == "ingest":
         return start_post_ingest(spark, feed, f"{out}/posts", f"{out}/rejected", checkpoint, trigger)
     if name == "first-arrivals":

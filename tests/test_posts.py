@@ -137,8 +137,8 @@ def test_stream_aggregates_equal_batch(spark, landing):
     cases = [
         ("tumbling", jobs.tumbling_hashtag_counts(stream),
          P.windowed_counts(P.hashtag_occurrences(P.valid_posts(src)), "hashtag", "received_at", "10 seconds")),
-        ("event_time", jobs.event_time_hashtag_counts(stream), plans.event_time_hashtag_counts(spark, scale_dir("sf0.001"))),
-        ("late", jobs.bounded_lateness_hashtag_counts(stream), plans.late_post_hashtag_counts(spark, scale_dir("sf0.001"))),
+        ("event_time", jobs.event_time_hashtag_counts(stream), plans.event_time_hashtag_counts_batch(spark, scale_dir("sf0.001"))),
+        ("late", jobs.bounded_lateness_hashtag_counts(stream), plans.late_post_hashtag_counts_batch(spark, scale_dir("sf0.001"))),
     ]
     for name, streaming, batch in cases:
         q = (streaming.writeStream.format("memory").queryName(f"agg_{name}").outputMode("complete")
@@ -158,13 +158,13 @@ def test_stream_upserts_and_phrases(spark, landing):
                            ["window_start", "word"], {"availableNow": True})
     q.awaitTermination()
     got = jobs.latest_values(spark, out, ["window_start", "word"]).select("window_start", "window_end", "word", "count")
-    assert_same_rows(got.collect(), plans.sliding_word_counts(spark, scale_dir("sf0.001")).collect())
+    assert_same_rows(got.collect(), plans.sliding_word_counts_batch(spark, scale_dir("sf0.001")).collect())
     phrases = P.collect_phrases(read_table(spark, scale_dir("sf0.001"), "tracked_phrases"))
     q = jobs.start_to_files(jobs.tracked_phrase_posts(stream, phrases), os.path.join(run, "phr"),
                             os.path.join(run, "ck2"), trigger={"availableNow": True})
     q.awaitTermination()
     assert_same_rows(spark.read.parquet(os.path.join(run, "phr")).collect(),
-                     plans.tracked_phrase_posts(spark, scale_dir("sf0.001")).collect())
+                     plans.tracked_phrase_posts_batch(spark, scale_dir("sf0.001")).collect())
 
 
 def test_stream_first_arrivals(spark, landing):
@@ -211,4 +211,14 @@ def test_named_streams_and_hourly_top(spark, landing):
     for q in jobs.start_named(spark, "hourly-hashtags", inbox, out, os.path.join(run, "ck"), trigger={"availableNow": True}):
         q.awaitTermination()
     assert_same_rows(jobs.top_hashtags_per_hour(spark, out).collect(),
-                     plans.top_hashtags_per_hour(spark, scale_dir("sf0.001")).collect())
+                     plans.top_hashtags_per_hour_batch(spark, scale_dir("sf0.001")).collect())
+
+
+@pytest.mark.parametrize("name", ["post_ingest", "sliding_word_counts", "tumbling_hashtag_counts", "tracked_phrase_posts",
+                                  "top_hashtags_per_hour", "event_time_hashtag_counts", "late_post_hashtag_counts"])
+def test_stream_jobs_equal_batch_twins(spark, name):
+    base = scale_dir("sf0.01")
+    streamed = getattr(plans, name)(spark, base)
+    batch = getattr(plans, f"{name}_batch")(spark, base)
+    assert streamed.columns == batch.columns
+    assert_same_rows(streamed.collect(), batch.collect())
