@@ -11,3 +11,15 @@ on; the caller owns the SparkSession.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    # Functions of this package that run inside Spark tasks (Arrow UDFs, grouped
+    # and stateful pandas functions) travel with the task instead of being
+    # imported by name, so executors need no installed copy of the package.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

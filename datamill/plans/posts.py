@@ -64,7 +64,7 @@ def top_hashtags_per_hour_batch(spark: SparkSession, base_dir: str) -> DataFrame
     return P.top_per_window(hourly, 10)
 
 
-def deduplicated_post_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def deduplicated_post_stream_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """First arrival of each post id."""
     return P.first_arrivals(_valid(spark, base_dir))
 
@@ -160,16 +160,17 @@ WHERE NOT coalesce(CASE WHEN json_valid(payload)
 # ---------------------------------------------------------------------------
 # The same jobs as streams over the feed table.
 
-def _run_stream(spark: SparkSession, base_dir: str, name: str) -> str:
-    """Run a named feed stream over ``base_dir``'s feed table until caught up; return its output folder."""
+def _run_stream(spark: SparkSession, base_dir: str, name: str, with_checkpoint: bool = False):
+    """Run a named feed stream over ``base_dir``'s feed table until caught up; return its output
+    folder (and its checkpoint folder)."""
     root = fresh_output_dir(spark, f"stream-{name}")
-    out = f"{root}/out"
-    started = jobs.start_named(spark, name, base_dir, out, f"{root}/checkpoint",
+    out, checkpoint = f"{root}/out", f"{root}/checkpoint"
+    started = jobs.start_named(spark, name, base_dir, out, checkpoint,
                                phrases_path=table_path(base_dir, "tracked_phrases"),
                                trigger={"availableNow": True}, glob="feed_posts.parquet")
     for q in started:
         q.awaitTermination()
-    return out
+    return (out, checkpoint) if with_checkpoint else out
 
 
 def post_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -214,3 +215,11 @@ def late_post_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream of hourly hashtag counts by creation time, posts at most an hour late; final values."""
     out = _run_stream(spark, base_dir, "bounded-lateness-hashtags")
     return jobs.latest_values(spark, out, ["window_start", "hashtag"]).select("window_start", "hashtag", "count")
+
+
+def deduplicated_post_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream de-duplication: first arrivals emitted once their re-delivery window closed, plus
+    the posts whose window is still open, read from the stream's state in its checkpoint."""
+    out, checkpoint = _run_stream(spark, base_dir, "first-arrivals", with_checkpoint=True)
+    emitted = spark.read.parquet(out).select("post_id", "received_at", "text")
+    return emitted.unionByName(jobs.pending_first_arrivals(spark, checkpoint))

@@ -139,6 +139,15 @@ def first_arrivals(feed: DataFrame, jitter: str = ARRIVAL_JITTER) -> DataFrame:
     )
 
 
+def pending_first_arrivals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Posts the first-arrival stream still holds in state (their window has not closed yet),
+    read from its checkpoint with Spark's state data source."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key.post_id").alias("post_id"),
+                        F.timestamp_micros(F.col("value.groupState.first_us")).alias("received_at"),
+                        F.col("value.groupState.text").alias("text"))
+
+
 def start_to_files(df: DataFrame, path: str, checkpoint: str, output_mode: str = "append",
                    trigger: dict | None = None, fmt: str = "parquet", name: str | None = None) -> StreamingQuery:
     """Write a stream to files through a checkpoint folder (exactly-once file sink)."""

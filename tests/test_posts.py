@@ -215,7 +215,8 @@ def test_named_streams_and_hourly_top(spark, landing):
 
 
 @pytest.mark.parametrize("name", ["post_ingest", "sliding_word_counts", "tumbling_hashtag_counts", "tracked_phrase_posts",
-                                  "top_hashtags_per_hour", "event_time_hashtag_counts", "late_post_hashtag_counts"])
+                                  "top_hashtags_per_hour", "event_time_hashtag_counts", "late_post_hashtag_counts",
+                                  "deduplicated_post_stream"])
 def test_stream_jobs_equal_batch_twins(spark, name):
     base = scale_dir("sf0.01")
     streamed = getattr(plans, name)(spark, base)
