@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from datamill.config import cut_lineage
 from datamill.operators import kmeans as K
 from datamill.operators import mlclustering as M
 from datamill.operators import textfeatures as T
@@ -109,7 +110,8 @@ def clustering_job(spark: SparkSession, docs_path: str, method: str, out_path: s
     """
     from datamill.sources.files import read_documents
 
-    docs = read_documents(spark, docs_path).persist()
+    # Line ids come from the file split; checkpointing fixes them once for every later pass.
+    docs = cut_lineage(read_documents(spark, docs_path))
     if method in ("W", "T"):
         vectors = T.count_vectors(docs) if method == "W" else T.tfidf(docs)
         result = K.kmeans_lloyd(vectors, docs, LLOYD_K, LLOYD_ROUNDS)

@@ -53,7 +53,9 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One document per line, with a ``doc_id`` that is unique but not dense.
 
     ``monotonically_increasing_id`` depends on the file split, so callers that
-    reuse the ids across jobs should persist the result once.
+    reuse the ids across passes should checkpoint the result once
+    (:func:`datamill.config.cut_lineage`), which also keeps them stable if an
+    executor is lost.
     """
     return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("doc_id"), F.col("value").alias("text")

@@ -223,3 +223,16 @@ def test_stream_jobs_equal_batch_twins(spark, name):
     batch = getattr(plans, f"{name}_batch")(spark, base)
     assert streamed.columns == batch.columns
     assert_same_rows(streamed.collect(), batch.collect())
+
+
+def test_window_counts_survive_restart(spark, landing):
+    root, staged, files, src = landing
+    run = tempfile.mkdtemp(prefix="datamill-run-", dir=root)
+    inbox, out, ckpt = (os.path.join(run, x) for x in ("inbox", "out", "ckpt"))
+    for part in (files[:2], files[2:]):
+        _land(staged, part, inbox)
+        q = jobs.start_upserts(jobs.tumbling_hashtag_counts(jobs.read_feed_stream(spark, inbox)), out, ckpt,
+                               ["window_start", "hashtag"], {"availableNow": True})
+        q.awaitTermination()
+    got = jobs.latest_values(spark, out, ["window_start", "hashtag"]).select("window_start", "window_end", "hashtag", "count")
+    assert_same_rows(got.collect(), plans.tumbling_hashtag_counts_batch(spark, scale_dir("sf0.001")).collect())
