@@ -223,3 +223,18 @@ def top_hashtags_per_hour(spark: SparkSession, hourly_path: str, n: int = 10) ->
     """The current top ``n`` hashtags per hour from the ``hourly-hashtags`` stream's output."""
     counts = latest_values(spark, hourly_path, ["window_start", "hashtag"])
     return P.top_per_window(counts, n)
+
+
+def write_window_counts(counts: DataFrame, path: str, checkpoint: str, keys: Sequence[str] = ("window_start",),
+                        output_mode: str = "update", trigger: dict | None = None) -> StreamingQuery:
+    """Emit a stream of window counts every trigger (10 seconds by default).
+
+    ``update`` writes each batch's changed counts as idempotent per-batch
+    upserts (read back with :func:`latest_values`); ``append`` writes each
+    window once, when the watermark has closed it.
+    """
+    if output_mode == "update":
+        return start_upserts(counts, path, checkpoint, list(keys), trigger)
+    if output_mode == "append":
+        return start_to_files(counts, path, checkpoint, "append", trigger)
+    raise ValueError("output_mode must be 'update' or 'append'")

@@ -236,3 +236,19 @@ def test_window_counts_survive_restart(spark, landing):
         q.awaitTermination()
     got = jobs.latest_values(spark, out, ["window_start", "hashtag"]).select("window_start", "window_end", "hashtag", "count")
     assert_same_rows(got.collect(), plans.tumbling_hashtag_counts_batch(spark, scale_dir("sf0.001")).collect())
+
+
+def test_append_mode_emits_closed_windows_once(spark, landing):
+    root, staged, files, src = landing
+    run = tempfile.mkdtemp(prefix="datamill-run-", dir=root)
+    inbox, out = os.path.join(run, "inbox"), os.path.join(run, "out")
+    _land(staged, files, inbox)
+    q = jobs.write_window_counts(jobs.tumbling_hashtag_counts(jobs.read_feed_stream(spark, inbox, max_files_per_trigger=1)),
+                                 out, os.path.join(run, "ck"), output_mode="append", trigger={"availableNow": True})
+    q.awaitTermination()
+    got = spark.read.parquet(out)
+    batch = plans.tumbling_hashtag_counts_batch(spark, scale_dir("sf0.001"))
+    assert got.count() == got.select("window_start", "hashtag").distinct().count()
+    closed = batch.join(got.select("window_start").distinct(), "window_start", "left_semi")
+    assert_same_rows(got.collect(), closed.collect())
+    assert got.count() > 0.9 * batch.count()
