@@ -15,10 +15,10 @@ from datamill.operators import similarity as S
 from datamill.sinks import reports
 from datamill.sources import read_table
 
-# The fixed prior of the neighbourhood program's recorded output.
-RECORDED_PRIOR = 2.467648379465
-# Bucket edges the neighbourhood program cut its error histogram at.
-RECORDED_EDGES = (1.0, 1.8, 2.2, 2.5)
+# Fixed prior toward which the shrunk test-mean baseline pulls each business mean.
+SHRINK_PRIOR = 2.467648379465
+# Default cut points of the item-neighbourhood error histogram.
+CF_ERROR_EDGES = (1.0, 1.8, 2.2, 2.5)
 
 
 def _load(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -133,7 +133,7 @@ def item_cf_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.evaluate(_item_cf_scored(spark, base_dir))
 
 
-def item_cf_error_buckets(spark: SparkSession, base_dir: str, edges: Sequence[float] = RECORDED_EDGES) -> DataFrame:
+def item_cf_error_buckets(spark: SparkSession, base_dir: str, edges: Sequence[float] = CF_ERROR_EDGES) -> DataFrame:
     """Absolute-error histogram of the item-neighbourhood recommender for the given edges."""
     return E.error_buckets(_item_cf_scored(spark, base_dir), edges)
 
@@ -167,11 +167,15 @@ def recommender_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def reference_item_mean_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Recorded behaviour: test-set business mean shrunk halfway to a fixed prior (leaks labels)."""
+def test_mean_shrunk_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per test pair: the business's mean over the test file shrunk halfway to a fixed prior.
+
+    It scores the test file against itself, so it leaks the labels; it is kept
+    only as a point of comparison for the honest predictors.
+    """
     valid, _ = _load(spark, base_dir)
     test_lines = valid.filter(F.col("source") == "test")
-    return P.predict_shrunk_test_mean(test_lines, RECORDED_PRIOR)
+    return P.predict_shrunk_test_mean(test_lines, SHRINK_PRIOR)
 
 
 def recommender_job(spark: SparkSession, train_path: str, test_path: str, out_dir: str, model: str = "item_cf") -> DataFrame:
@@ -312,7 +316,7 @@ ITEM_CF_ERROR_BUCKETS_SQL = "WITH" + _NEIGHBOR_CTES + """, e AS (
 SELECT CAST(t.bucket AS INTEGER) AS bucket, CAST(t.lower AS DOUBLE) AS lower, CAST(t.upper AS DOUBLE) AS upper,
        CAST(coalesce(b.n, 0) AS BIGINT) AS pairs
 FROM t LEFT JOIN b USING (bucket)"""
-REFERENCE_ITEM_MEAN_PREDICTIONS_SQL = "WITH" + _BASE_CTES + """, tv AS (
+TEST_MEAN_SHRUNK_PREDICTIONS_SQL = "WITH" + _BASE_CTES + """, tv AS (
   SELECT * FROM valid WHERE source = 'test'
 ), m AS (
   SELECT business_id, avg(stars) AS m FROM tv GROUP BY business_id
