@@ -10,6 +10,7 @@ read off the document-frequency counts themselves.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,3 +91,26 @@ def hashed_features(docs: DataFrame, num_features: int = 1 << 20, idf: bool = Fa
         return tf.select("doc_id", F.col("tf").alias("features"))
     model = IDF(inputCol="tf", outputCol="features").fit(tf)
     return model.transform(tf).select("doc_id", "features")
+
+
+def _sparse_parts(features: pd.DataFrame) -> pd.DataFrame:
+    """Indices and values of ML vectors (Arrow hands them over as their struct form)."""
+    slots, values = [], []
+    for kind, idx, vals in zip(features["type"], features["indices"], features["values"]):
+        vals = [float(v) for v in vals]
+        if kind == 0:
+            slots.append([int(i) for i in idx])
+            values.append(vals)
+        else:
+            keep = [i for i, v in enumerate(vals) if v != 0.0]
+            slots.append(keep)
+            values.append([vals[i] for i in keep])
+    return pd.DataFrame({"slots": slots, "values": values})
+
+
+def vector_entries(df: DataFrame, key: str = "doc_id", vector: str = "features") -> DataFrame:
+    """Long form of a vector column: one row per non-zero entry (key, slot, value), never densified."""
+    split = F.pandas_udf(_sparse_parts, "slots array<int>, values array<double>")
+    parts = df.select(key, split(F.col(vector)).alias("_p"))
+    return parts.select(key, F.explode(F.arrays_zip(F.col("_p.slots"), F.col("_p.values"))).alias("_e")).select(
+        key, F.col("_e.slots").alias("slot"), F.col("_e.values").alias("value"))

@@ -49,8 +49,9 @@ def smoothed_tfidf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hashed_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw term counts in 2^20 hashed slots, as a sparse vector per review."""
-    return T.hashed_features(_docs(spark, base_dir), 1 << 20)
+    """Raw term counts in 2^20 hashed slots: one row per (review, non-empty slot) with its count."""
+    features = T.hashed_features(_docs(spark, base_dir), 1 << 20)
+    return T.vector_entries(features).select("doc_id", "slot", F.col("value").alias("count"))
 
 
 def approx_vocabulary_size(spark: SparkSession, base_dir: str) -> DataFrame:

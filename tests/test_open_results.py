@@ -66,11 +66,25 @@ def test_son_candidates_cover_result(spark):
 
 
 def test_hashed_counts_keep_every_token(spark):
+    from pyspark.ml.feature import HashingTF
+
     docs = read_table(spark, BASE, "review_docs")
     want = {r[0]: r[1] for r in docs.select("doc_id", F.size(tokens(F.col("text")))).collect()}
-    got = {r["doc_id"]: r["features"] for r in text.hashed_term_counts(spark, BASE).collect()}
-    assert set(got) == set(want)
-    assert all(v.size == 1 << 20 and int(sum(v.values)) == want[d] for d, v in got.items())
+    rows = text.hashed_term_counts(spark, BASE).collect()
+    got: dict = {}
+    for r in rows:
+        got[r["doc_id"]] = got.get(r["doc_id"], 0) + r["count"]
+        assert 0 <= r["slot"] < (1 << 20) and r["count"] >= 1
+    assert {d: int(c) for d, c in got.items()} == {d: n for d, n in want.items() if n > 0}
+    one = HashingTF(numFeatures=1 << 20, inputCol="words", outputCol="vec")
+    sample = docs.filter(F.length("text") > 0).first()
+    vec = one.transform(spark.createDataFrame([(tokens_list(sample["text"]),)], "words array<string>")).first()["vec"]
+    mine = {r["slot"]: r["count"] for r in rows if r["doc_id"] == sample["doc_id"]}
+    assert mine == {int(i): float(v) for i, v in zip(vec.indices, vec.values)}
+
+
+def tokens_list(text):
+    return [t for t in text.split(" ") if t]
 
 
 def test_approximate_counts_within_bounds(spark):
