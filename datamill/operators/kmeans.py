@@ -63,7 +63,11 @@ def assign_clusters(vectors: DataFrame, docs: DataFrame, centroids: DataFrame, k
     (its row count bounds the pivot's), else joined by a shuffle on the term.
     """
     cc, n_rows = centroid_stats(centroids) if stats is None else stats
-    wide = _centroid_columns(centroids, k)
+    return _assign_wide(vectors, docs, _centroid_columns(centroids, k), k, cc, n_rows)
+
+
+def _assign_wide(vectors: DataFrame, docs: DataFrame, wide: DataFrame, k: int,
+                 cc: dict[int, float], n_rows: int) -> DataFrame:
     wide = F.broadcast(wide) if n_rows <= BROADCAST_ROW_LIMIT else wide
     joined = vectors.join(wide, "term", "left")
     per_doc = joined.groupBy("doc_id").agg(
@@ -78,6 +82,45 @@ def assign_clusters(vectors: DataFrame, docs: DataFrame, centroids: DataFrame, k
     return all_docs.select("doc_id", best["cluster"].cast("int").alias("cluster"), best["d"].alias("distance_sq"))
 
 
+def _wide_stats(wide: DataFrame, k: int) -> tuple[dict[int, float], int]:
+    """Squared norm of each centroid and the number of pivoted rows, in one small job."""
+    row = wide.agg(F.count(F.lit(1)).alias("n"),
+                   *[F.coalesce(F.sum(F.col(f"_c{j}") * F.col(f"_c{j}")), F.lit(0.0)).alias(f"cc{j}")
+                     for j in range(1, k + 1)]).first()
+    return {j: float(row[f"cc{j}"]) for j in range(1, k + 1)}, int(row["n"])
+
+
+def _update_wide(vectors: DataFrame, assignment: DataFrame, old: DataFrame, k: int,
+                 sizes: dict[int, int]) -> DataFrame:
+    """Member means in pivoted form; columns of empty clusters are taken from ``old``."""
+    joined = vectors.join(assignment.select("doc_id", "cluster"), "doc_id")
+    cols = []
+    for j in range(1, k + 1):
+        m = sizes.get(j, 0)
+        total = F.sum(F.when(F.col("cluster") == j, F.col("weight")).otherwise(F.lit(0.0)))
+        cols.append((total / F.lit(float(m)) if m else F.lit(0.0)).alias(f"_c{j}"))
+    new = joined.groupBy("term").agg(*cols)
+    empty = [j for j in range(1, k + 1) if not sizes.get(j, 0)]
+    if empty:
+        prior = old.select("term", *[F.col(f"_c{j}").alias(f"_o{j}") for j in empty])
+        new = new.join(prior, "term", "full_outer").select(
+            "term", *[(F.coalesce(F.col(f"_o{j}"), F.lit(0.0)) if j in empty else F.coalesce(F.col(f"_c{j}"), F.lit(0.0))).alias(f"_c{j}")
+                      for j in range(1, k + 1)])
+    nonzero = None
+    for j in range(1, k + 1):
+        c = F.col(f"_c{j}") != 0
+        nonzero = c if nonzero is None else (nonzero | c)
+    return new.filter(nonzero)
+
+
+def _long_form(wide: DataFrame, k: int) -> DataFrame:
+    """cluster, term, weight rows (non-zero weights) of pivoted centroids."""
+    entries = F.array(*[F.struct(F.lit(j).alias("cluster"), F.col(f"_c{j}").alias("weight")) for j in range(1, k + 1)])
+    return wide.select("term", F.explode(entries).alias("_e")).select(
+        F.col("_e.cluster").cast("int").alias("cluster"), "term", F.col("_e.weight").alias("weight")).filter(
+        F.col("weight") != 0)
+
+
 def update_centroids(vectors: DataFrame, assignment: DataFrame, old: DataFrame,
                      sizes: dict[int, int] | None = None) -> DataFrame:
     """Mean vector of each cluster's members (absent terms count as 0); an empty cluster keeps ``old``.
@@ -120,13 +163,14 @@ def kmeans_lloyd(vectors: DataFrame, docs: DataFrame, k: int = 5, max_iter: int
     vectors = vectors.select("doc_id", "term", "weight").repartition("doc_id").persist()
     docs = docs.select("doc_id").repartition("doc_id").persist()
     seeds = seed_documents(docs, k, seed) if seeds is None else seeds
-    centroids = cut_lineage(seed_centroids(vectors, seeds))
-    stats = centroid_stats(centroids)
+    # Centroids stay pivoted (term, _c1.._ck) between rounds, so no round re-pivots them.
+    wide = cut_lineage(_centroid_columns(seed_centroids(vectors, seeds), k))
+    cc, n_rows = _wide_stats(wide, k)
     prev = None
     rounds = 0
     for _ in range(max_iter):
         rounds += 1
-        cur = assign_clusters(vectors, docs, centroids, k, stats)
+        cur = _assign_wide(vectors, docs, wide, k, cc, n_rows)
         if prev is not None:
             cur = cur.join(prev.select("doc_id", F.col("cluster").alias("_prev")), "doc_id")
         else:
@@ -138,10 +182,11 @@ def kmeans_lloyd(vectors: DataFrame, docs: DataFrame, k: int = 5, max_iter: int
         cur = cur.select("doc_id", "cluster", "distance_sq")
         if prev is not None and sum(int(r["c"]) for r in per) == 0:
             break
-        centroids = cut_lineage(update_centroids(vectors, cur, centroids, sizes))
-        stats = centroid_stats(centroids)
+        wide = cut_lineage(_update_wide(vectors, cur, wide, k, sizes))
+        cc, n_rows = _wide_stats(wide, k)
         prev = cur
-    final = cut_lineage(assign_clusters(vectors, docs, centroids, k, stats))
+    final = cut_lineage(_assign_wide(vectors, docs, wide, k, cc, n_rows))
+    centroids = cut_lineage(_long_form(wide, k))
     return LloydResult(final, centroids, rounds)
 
 
