@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 _SALT = "_salt"
 _NSALT = "_nsalt"
@@ -65,7 +66,9 @@ def split_hot_join(
     if hot is None:
         hot = hot_keys(big, keys, share, salts)
     hot = F.broadcast(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    # Any deterministic function of the row spreads a hot key; map columns cannot be hashed.
+    hashable = [f.name for f in big.schema.fields if not isinstance(f.dataType, MapType)] or keys
+    row_hash = F.xxhash64(*[F.col(c) for c in hashable])
     salted_big = big.join(hot, keys, "left").withColumn(
         _SALT, F.when(F.col(_NSALT).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(_NSALT))).cast("int")
     ).drop(_NSALT)
