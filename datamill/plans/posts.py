@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from datamill.operators import posts as P
 from datamill.plans.scratch import fresh_output_dir
 from datamill.sources import read_table, table_path
+from datamill.sources.tables import stream_location
 from datamill.streaming import jobs
 
 # Lateness admitted by the bounded event-time count, in seconds.
@@ -165,9 +166,10 @@ def _run_stream(spark: SparkSession, base_dir: str, name: str, with_checkpoint:
     folder (and its checkpoint folder)."""
     root = fresh_output_dir(spark, f"stream-{name}")
     out, checkpoint = f"{root}/out", f"{root}/checkpoint"
-    started = jobs.start_named(spark, name, base_dir, out, checkpoint,
+    feed_dir, glob = stream_location(spark, base_dir, "feed_posts")
+    started = jobs.start_named(spark, name, feed_dir, out, checkpoint,
                                phrases_path=table_path(base_dir, "tracked_phrases"),
-                               trigger={"availableNow": True}, glob="feed_posts.parquet")
+                               trigger={"availableNow": True}, glob=glob)
     for q in started:
         q.awaitTermination()
     return (out, checkpoint) if with_checkpoint else out

@@ -252,3 +252,12 @@ def test_append_mode_emits_closed_windows_once(spark, landing):
     closed = batch.join(got.select("window_start").distinct(), "window_start", "left_semi")
     assert_same_rows(got.collect(), closed.collect())
     assert got.count() > 0.9 * batch.count()
+
+
+def test_stream_jobs_read_a_table_stored_as_a_folder(spark, tmp_path):
+    base = str(tmp_path / "tables")
+    src = scale_dir("sf0.001")
+    read_table(spark, src, "feed_posts").repartition(3).write.parquet(os.path.join(base, "feed_posts.parquet"))
+    read_table(spark, src, "tracked_phrases").write.parquet(os.path.join(base, "tracked_phrases.parquet"))
+    assert_same_rows(plans.tracked_phrase_posts(spark, base).collect(), plans.tracked_phrase_posts_batch(spark, src).collect())
+    assert_same_rows(plans.post_ingest(spark, base).collect(), plans.post_ingest_batch(spark, src).collect())
