@@ -101,7 +101,7 @@ def basket_item_bucket_load(spark: SparkSession, base_dir: str, n: int = 64) ->
     lines = read_table(spark, base_dir, "basket_lines").select("item")
     load = partitions.hash_bucket_load(lines, "item", n, "lines")
     total = load.agg(F.sum("lines")).scalar()
-    return load.select("bucket", "lines", (F.col("lines") / total).alias("share"))
+    return load.select("bucket", "lines", F.try_divide(F.col("lines"), total).alias("share"))
 
 
 _BASKETS_SQL = """
