@@ -45,8 +45,11 @@ def fit_and_assign(features: DataFrame, algorithm: str, k: int = 8, max_iter: in
     from pyspark.ml.clustering import BisectingKMeans, KMeans
 
     features = features.persist()
+    n = features.count()
+    if n == 0:
+        return features.sparkSession.createDataFrame([], "doc_id bigint, cluster int, distance_sq double")
     # MLlib cannot start more centres than there are points.
-    k = max(1, min(k, features.count()))
+    k = max(1, min(k, n))
     if algorithm == "kmeans":
         est = KMeans(k=k, maxIter=max_iter, seed=seed, initMode="random", featuresCol="features")
     elif algorithm == "bisecting":

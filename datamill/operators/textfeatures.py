@@ -87,7 +87,7 @@ def hashed_features(docs: DataFrame, num_features: int = 1 << 20, idf: bool = Fa
 
     toks = docs.select("doc_id", tokens(F.col("text")).alias("tokens"))
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features).transform(toks)
-    if not idf:
+    if not idf or tf.isEmpty():
         return tf.select("doc_id", F.col("tf").alias("features"))
     model = IDF(inputCol="tf", outputCol="features").fit(tf)
     return model.transform(tf).select("doc_id", "features")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import os
 
 import pytest
 
@@ -29,3 +30,22 @@ def test_job_runs_on_odd_tables(spark, job):
     df = job(spark, scale_dir("odd"))
     rows = df.collect()
     assert df.columns and isinstance(rows, list)
+
+
+TABLES = ["survey_responses", "ratings_train", "ratings_test", "basket_lines", "review_docs", "feed_posts",
+          "tracked_phrases"]
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    """The same tables with their schemas and no rows."""
+    base = tmp_path_factory.mktemp("empty-tables")
+    for t in TABLES:
+        spark.read.parquet(os.path.join(scale_dir("sf0.001"), f"{t}.parquet")).limit(0).coalesce(1) \
+            .write.parquet(str(base / f"{t}.parquet"))
+    return str(base)
+
+
+@pytest.mark.parametrize("job", _jobs())
+def test_job_runs_on_empty_tables(spark, empty_dir, job):
+    assert isinstance(job(spark, empty_dir).collect(), list)
