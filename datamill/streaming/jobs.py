@@ -17,11 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from datamill.operators import posts as P
 
@@ -91,61 +89,30 @@ def tracked_phrase_posts(feed: DataFrame, phrases: Sequence[tuple[int, str]]) ->
     return P.match_phrases(parsed_posts(feed), phrases)
 
 
-def _first_arrival_state(key, batches, state):
-    """Keeps the earliest delivery of one post id; emits it when the re-delivery window has passed."""
-    if state.hasTimedOut:
-        first_us, text = state.get
-        state.remove()
-        yield pd.DataFrame({"post_id": [key[0]], "received_at": [pd.Timestamp(first_us, unit="us", tz="UTC")],
-                            "text": [text]})
-        return
-    best = state.get if state.exists else None
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        stamps = pd.to_datetime(pdf["received_at"], utc=True)
-        # Rows behind the watermark are late data; like Spark's own de-duplication, drop them.
-        keep = stamps.dt.as_unit("us").astype("int64") >= watermark_us
-        pdf, stamps = pdf[keep.values], stamps[keep.values]
-        if pdf.empty:
-            continue
-        i = int(stamps.values.argmin())
-        cand = (int(stamps.iloc[i].value // 1000), pdf["text"].iloc[i])
-        if best is None or cand[0] < best[0]:
-            best = cand
-    if best is not None:
-        state.update(best)
-        state.setTimeoutTimestamp(max(best[0] // 1000 + REDELIVERY_WINDOW_SECONDS * 1000, watermark_us // 1000 + 1))
-    yield pd.DataFrame({"post_id": pd.Series([], dtype="int64"),
-                        "received_at": pd.Series([], dtype="datetime64[us, UTC]"),
-                        "text": pd.Series([], dtype="object")})
-
-
 def first_arrivals(feed: DataFrame, jitter: str = ARRIVAL_JITTER) -> DataFrame:
-    """One row per post id with its earliest arrival, emitted once the re-delivery window has passed.
-
-    State per post id holds the earliest (received_at, text) seen; it is
-    released by an event-time timeout ten minutes after the first arrival, so
-    state stays bounded by the posts of the last ten minutes.
+    """One row per post id with its earliest arrival, emitted once its re-delivery window has closed.
+
+    Deliveries of one post id form a session window whose gap is just over the
+    ten-minute re-delivery bound, so every delivery of a post joins the same
+    session; the earliest (received_at, text) is kept with ``min`` over a
+    struct. In append mode a session is emitted once the watermark passes its
+    end, so state holds only the posts of roughly the last ten minutes, and
+    everything runs inside the JVM.
     """
+    gap = f"{REDELIVERY_WINDOW_SECONDS + 60} seconds"
     posts = parsed_posts(feed).select("post_id", "received_at", "text").withWatermark("received_at", jitter)
-    return posts.groupBy("post_id").applyInPandasWithState(
-        _first_arrival_state,
-        outputStructType="post_id bigint, received_at timestamp, text string",
-        stateStructType="first_us bigint, text string",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
+    sessions = posts.groupBy("post_id", F.session_window("received_at", gap)).agg(
+        F.min(F.struct("received_at", "text")).alias("first"))
+    return sessions.select("post_id", F.col("first.received_at").alias("received_at"), F.col("first.text").alias("text"))
 
 
 def pending_first_arrivals(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Posts the first-arrival stream still holds in state (their window has not closed yet),
-    read from its checkpoint with Spark's state data source."""
+    """Posts the first-arrival stream still holds in open sessions, read from its checkpoint
+    with Spark's state data source (the aggregate's buffer is the ``min`` struct)."""
     state = spark.read.format("statestore").load(checkpoint)
     return state.select(F.col("key.post_id").alias("post_id"),
-                        F.timestamp_micros(F.col("value.groupState.first_us")).alias("received_at"),
-                        F.col("value.groupState.text").alias("text"))
+                        F.col("value.min.received_at").alias("received_at"),
+                        F.col("value.min.text").alias("text"))
 
 
 def start_to_files(df: DataFrame, path: str, checkpoint: str, output_mode: str = "append",
