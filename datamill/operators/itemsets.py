@@ -192,12 +192,27 @@ def count_support(baskets: DataFrame, candidates: DataFrame, singles: DataFrame)
     return hits.groupBy("items").agg(F.count(F.lit(1)).alias("support"))
 
 
+# SON chunks hold at most this many baskets, so one task's local mining stays bounded.
+MAX_CHUNK_BASKETS = 200_000
+
+
 def son(baskets: DataFrame, support: int, n_baskets: int | None = None, chunk_baskets: int = 20000,
-        max_size: int | None = None) -> DataFrame:
-    """Exact frequent itemsets by SON: local candidates per chunk, then one global count."""
+        max_size: int | None = None, min_local_support: int = 5) -> DataFrame:
+    """Exact frequent itemsets by SON: local candidates per chunk, then one global count.
+
+    A chunk's threshold scales with its share of the baskets; below
+    ``min_local_support`` nearly every subset of a basket would become a local
+    candidate, so chunks are enlarged (up to ``MAX_CHUNK_BASKETS``) to keep the
+    threshold at that level, and when even that is not enough the level-wise
+    :func:`apriori`, which never enumerates a basket's subsets, is used instead.
+    """
     n_baskets = baskets.count() if n_baskets is None else n_baskets
     if support > n_baskets:
         return baskets.sparkSession.createDataFrame([], ITEMSET_SCHEMA)
+    needed = math.ceil(min_local_support * n_baskets / max(1, support))
+    chunk_baskets = max(chunk_baskets, min(needed, MAX_CHUNK_BASKETS))
+    if chunk_baskets < n_baskets and support * chunk_baskets / n_baskets < min_local_support:
+        return apriori(baskets, support, max_size)
     singles = frequent_items(baskets, support)
     singles = cut_lineage(singles)
     restricted = _restrict_to(baskets, singles)

@@ -79,7 +79,9 @@ def test_methods_match_brute_force(spark, seed):
     for method in ("son", "apriori", "fpgrowth"):
         assert as_dict(I.frequent_itemsets(frame, support, method, n_baskets=n)) == want, method
     # Small chunks force SON's first pass to run on many chunks at a low threshold.
-    assert as_dict(I.son(frame, support, n, chunk_baskets=20)) == want
+    assert as_dict(I.son(frame, support, n, chunk_baskets=20, min_local_support=1)) == want
+    # Low chunk thresholds switch to the level-wise method; the result is the same.
+    assert as_dict(I.son(frame, 2, n, min_local_support=50)) == brute_force(baskets, 2)
     pairs = {(r[0], r[1]): r[2] for r in I.pair_support(frame, support).collect()}
     singles = sorted(k[0] for k in want if len(k) == 1)
     assert set(pairs) == set(itertools.combinations(singles, 2))
