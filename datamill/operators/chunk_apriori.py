@@ -26,11 +26,19 @@ def chunk_frequent_itemsets(
     if not items:
         return []
     index = {item: k for k, item in enumerate(items)}
-    member = np.zeros((len(items), n), dtype=bool)
+    # Packed bitsets built directly (items x ceil(n/8) bytes), never a dense items x baskets matrix.
+    rows, cols = [], []
     for row, basket in enumerate(baskets):
-        cols = [index[i] for i in basket if i in index]
-        member[cols, row] = True
-    bits = np.packbits(member, axis=1)
+        for i in basket:
+            k = index.get(i)
+            if k is not None:
+                rows.append(k)
+                cols.append(row)
+    bits = np.zeros((len(items), (n + 7) // 8), dtype=np.uint8)
+    if rows:
+        r = np.asarray(rows, dtype=np.int64)
+        c = np.asarray(cols, dtype=np.int64)
+        np.bitwise_or.at(bits, (r, c >> 3), (np.uint8(128) >> (c & 7).astype(np.uint8)))
     level: dict[tuple[int, ...], np.ndarray] = {(k,): bits[k] for k in range(len(items))}
     found = list(level)
     size = 1
