@@ -16,6 +16,7 @@ from datamill.operators.ids import dense_ids
 from datamill.operators.skew import split_hot_join
 from datamill.sinks import reports
 
+# Invented rating matrix for the tests (users u1-u5, businesses A-E).
 TRAIN = [
     ("u1", "A", 5.0), ("u1", "B", 4.0), ("u1", "C", 5.0), ("u1", "E", 1.0),
     ("u2", "A", 3.0), ("u2", "B", 2.0),

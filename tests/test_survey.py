@@ -14,6 +14,7 @@ from datamill.sinks import reports
 from datamill.sources.files import read_survey_csv
 from tests.conftest import scale_dir
 
+# Invented survey rows for the tests, with sentinels, a null salary and a name with a comma.
 ROWS = [
     ("A", "1,000", "Monthly"),
     ("A", "100", "Weekly"),
@@ -134,6 +135,7 @@ def test_stats_csv_round_trip(spark, tmp_path):
 
 def test_survey_csv_reader_selects_by_name(spark, tmp_path):
     path = tmp_path / "survey.csv"
+    # Invented survey export for the test.
     path.write_text('Extra,country,salary_type,salary\n1,"Kestrel Islands, Republic of",Monthly,"1,500"\n2,A,NA,NA\n')
     df = read_survey_csv(spark, str(path))
     assert df.columns == ["country", "salary", "salary_type"]
