@@ -137,3 +137,11 @@ def test_als_invariants_and_planted_structure(spark):
     als_rmse = E.evaluate(pred).first()["rmse"]
     mean_rmse = E.evaluate(P.predict_item_mean(train, pairs)).first()["rmse"]
     assert als_rmse < mean_rmse
+
+
+def test_item_mean_with_prior_pseudo_ratings(spark, train, pairs):
+    got = {(r["user_id"], r["business_id"]): r["stars"] for r in P.predict_item_mean(train, pairs, prior=2.0).collect()}
+    # Business A: training ratings 5, 3, 1 plus three requested pairs at 2.0.
+    assert got[("u4", "A")] == pytest.approx((5 + 3 + 1 + 3 * 2.0) / 6)
+    # Business Z has no training rating, only pseudo-ratings: the mean is the prior itself.
+    assert got[("u4", "Z")] == pytest.approx(2.0)
