@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from datamill.config import cut_lineage, fits_broadcast
 from datamill.operators.chunk_apriori import chunk_frequent_itemsets
 from datamill.operators.ids import dense_ids
+from datamill.operators.skew import hot_from_counts, split_hot_join
 
 ITEMSET_SCHEMA = "items array<string>, size int, support bigint"
 
@@ -54,12 +55,19 @@ def frequent_items(baskets: DataFrame, support: int) -> DataFrame:
     return item_support(baskets).filter(F.col("support") >= support)
 
 
-def _restrict_to(baskets: DataFrame, items: DataFrame) -> DataFrame:
-    """Baskets with only the given items kept (arrays stay sorted); empty baskets dropped."""
+def restrict_to_items(baskets: DataFrame, items: DataFrame) -> DataFrame:
+    """Baskets with only the given items kept (arrays stay sorted); empty baskets dropped.
+
+    ``items`` holds distinct items with their basket ``support``; it is
+    broadcast when its counted size allows, otherwise the join splits the hot
+    items, read off that support.
+    """
     exploded = baskets.select("basket_id", F.explode("items").alias("item"))
     keep = items.select("item")
-    keep = F.broadcast(keep) if fits_broadcast(keep) else keep
-    kept = exploded.join(keep, "item", "left_semi")
+    if fits_broadcast(keep):
+        kept = exploded.join(F.broadcast(keep), "item", "left_semi")
+    else:
+        kept = split_hot_join(exploded, keep, "item", hot=hot_from_counts(items, ["item"], "support"))
     return kept.groupBy("basket_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
 
 
@@ -80,9 +88,9 @@ def _ordered_pairs(items: DataFrame) -> DataFrame:
 
 def pair_support(baskets: DataFrame, support: int) -> DataFrame:
     """Support of every unordered pair of frequent single items, including pairs below ``support``."""
-    singles = cut_lineage(frequent_items(baskets, support).select("item"))
+    singles = cut_lineage(frequent_items(baskets, support))
     all_pairs = _ordered_pairs(singles)
-    restricted = _restrict_to(baskets, singles)
+    restricted = restrict_to_items(baskets, singles)
     arr = F.col("items")
     nn = F.size(arr)
     pairs = F.flatten(F.transform(
@@ -124,7 +132,7 @@ def apriori(baskets: DataFrame, support: int, max_size: int | None = None) -> Da
     """
     singles = cut_lineage(frequent_items(baskets, support))
     levels = [singles.select(F.array("item").alias("items"), F.lit(1).alias("size"), "support")]
-    restricted = cut_lineage(_restrict_to(baskets, singles).repartition("basket_id"))
+    restricted = cut_lineage(restrict_to_items(baskets, singles).repartition("basket_id"))
     occ = restricted.select("basket_id", F.explode("items").alias("_x")).select("basket_id", F.array("_x").alias("set"))
     level = levels[0].select("items")
     k = 2
@@ -185,9 +193,12 @@ def count_support(baskets: DataFrame, candidates: DataFrame, singles: DataFrame)
     ranked = candidates.select("items", F.explode("items").alias("item")).join(singles, "item")
     key = ranked.groupBy("items").agg(F.min(F.struct("support", "item")).alias("_k")).select(
         "items", F.col("_k.item").alias("item"))
-    key = F.broadcast(key) if fits_broadcast(key) else key
     exploded = baskets.select(F.col("items").alias("basket_items"), F.explode("items").alias("item"))
-    hits = exploded.join(key, "item").filter(
+    if fits_broadcast(key):
+        joined = exploded.join(F.broadcast(key), "item")
+    else:
+        joined = split_hot_join(exploded, key, "item", hot=hot_from_counts(singles, ["item"], "support"))
+    hits = joined.filter(
         F.forall("items", lambda x: F.array_contains(F.col("basket_items"), x)))
     return hits.groupBy("items").agg(F.count(F.lit(1)).alias("support"))
 
@@ -215,7 +226,7 @@ def son(baskets: DataFrame, support: int, n_baskets: int | None = None, chunk_ba
         return apriori(baskets, support, max_size)
     singles = frequent_items(baskets, support)
     singles = cut_lineage(singles)
-    restricted = _restrict_to(baskets, singles)
+    restricted = restrict_to_items(baskets, singles)
     cands = cut_lineage(son_candidates(restricted, support, n_baskets, chunk_baskets, max_size))
     counted = count_support(restricted, cands.select("items"), singles)
     return counted.filter(F.col("support") >= support).select(

@@ -58,7 +58,7 @@ def son_local_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """SON pass 1: sets frequent in at least one chunk at the chunk's scaled threshold."""
     baskets, n, s = _baskets(spark, base_dir)
     singles = I.frequent_items(baskets, s)
-    return I.son_candidates(I._restrict_to(baskets, singles), s, n)
+    return I.son_candidates(I.restrict_to_items(baskets, singles), s, n)
 
 
 def itemset_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:

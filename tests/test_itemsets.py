@@ -99,3 +99,18 @@ def test_chunk_apriori_local():
     found = set(chunk_frequent_itemsets([["a", "b", "c"], ["a", "b"], ["a", "c"], ["a", "b", "c"]], 2))
     assert found == {("a",), ("b",), ("c",), ("a", "b"), ("a", "c"), ("b", "c"), ("a", "b", "c")}
     assert chunk_frequent_itemsets([], 1) == []
+
+
+def test_methods_without_broadcasts(spark, monkeypatch):
+    """Tables too large to broadcast take the shuffled, hot-key-splitting joins; results are unchanged."""
+    monkeypatch.setattr(I, "fits_broadcast", lambda df, limit=0: False)
+    rnd = random.Random(5)
+    baskets = [[rnd.choice("abcdefg") for _ in range(rnd.randint(1, 5))] + (["hot"] if i % 2 else [])
+               for i in range(120)]
+    frame = I.basket_sets(lines_frame(spark, baskets)).persist()
+    n = frame.count()
+    want = brute_force(baskets, 8)
+    for method in ("son", "apriori"):
+        assert as_dict(I.frequent_itemsets(frame, 8, method, n_baskets=n)) == want, method
+    pairs = {(r[0], r[1]): r[2] for r in I.pair_support(frame, 8).collect()}
+    assert all(s == sum(1 for x in baskets if a in x and b in x) for (a, b), s in pairs.items())
