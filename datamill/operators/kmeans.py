@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from datamill.config import BROADCAST_ROW_LIMIT, cut_lineage
+from datamill.operators.skew import hot_keys, split_hot_join
 
 # Seed of the hash order that picks the starting documents.
 DEFAULT_SEED = 20181031
@@ -67,9 +68,13 @@ def assign_clusters(vectors: DataFrame, docs: DataFrame, centroids: DataFrame, k
 
 
 def _assign_wide(vectors: DataFrame, docs: DataFrame, wide: DataFrame, k: int,
-                 cc: dict[int, float], n_rows: int) -> DataFrame:
-    wide = F.broadcast(wide) if n_rows <= BROADCAST_ROW_LIMIT else wide
-    joined = vectors.join(wide, "term", "left")
+                 cc: dict[int, float], n_rows: int, hot_terms: DataFrame | None = None) -> DataFrame:
+    if n_rows <= BROADCAST_ROW_LIMIT:
+        joined = vectors.join(F.broadcast(wide), "term", "left")
+    else:
+        # Centroids too large to ship: shuffle on the term, spreading terms found in many documents.
+        hot = hot_keys(vectors, ["term"]) if hot_terms is None else hot_terms
+        joined = split_hot_join(vectors, wide, "term", "left", hot=hot)
     per_doc = joined.groupBy("doc_id").agg(
         F.sum(F.col("weight") * F.col("weight")).alias("_xx"),
         *[F.sum(F.col("weight") * F.coalesce(F.col(f"_c{j}"), F.lit(0.0))).alias(f"_dot{j}") for j in range(1, k + 1)])

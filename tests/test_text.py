@@ -76,3 +76,12 @@ def test_library_clusters_and_errors(spark, algorithm):
     assert len({by_doc[i] for i in range(20)}) == 1 and len({by_doc[100 + i] for i in range(20)}) == 1
     assert by_doc[0] != by_doc[100]
     assert all(r["distance_sq"] >= 0 for r in a)
+
+
+def test_lloyd_without_broadcast_centroids(spark, docs, monkeypatch):
+    """Centroid tables above the broadcast bound are joined by a shuffle; the result is unchanged."""
+    seeds = spark.createDataFrame([(1, 0), (2, 2)], "cluster int, doc_id long")
+    small = K.kmeans_lloyd(T.count_vectors(docs), docs, k=2, max_iter=20, seeds=seeds)
+    monkeypatch.setattr(K, "BROADCAST_ROW_LIMIT", 0)
+    big = K.kmeans_lloyd(T.count_vectors(docs), docs, k=2, max_iter=20, seeds=seeds)
+    assert sorted(map(tuple, small.assignment.collect())) == sorted(map(tuple, big.assignment.collect()))
