@@ -137,8 +137,8 @@ def _levels_sql(max_level: int = 8, baskets_sql: str | None = None) -> str:
     """Frequent itemsets of sizes 1..max_level by joins of per-basket occurrences.
 
     Level k extends each basket's occurrences of frequent (k-1)-sets by a larger
-    item of the same basket. The test tables have no frequent set near the
-    limit, so the union is the complete answer there.
+    item of the same basket. The statement is complete for inputs whose largest
+    frequent set has at most ``max_level`` items; the jobs have no such limit.
     """
     parts = ["WITH" + (baskets_sql or _BASKETS_SQL) + """, fo AS (
   SELECT o.* FROM occ o JOIN singles USING (item)
