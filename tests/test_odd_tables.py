@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib
 import inspect
 import os
 
@@ -25,7 +26,18 @@ def _jobs():
     return out
 
 
-@pytest.mark.parametrize("job", _jobs())
+def _jobs_without_sql():
+    """Jobs with a SQL twin already run on the odd tables in test_sql_agreement."""
+    out = []
+    for p in _jobs():
+        fn = p.values[0]
+        mod = importlib.import_module(fn.__module__)
+        if not hasattr(mod, fn.__name__.upper() + "_SQL"):
+            out.append(p)
+    return out
+
+
+@pytest.mark.parametrize("job", _jobs_without_sql())
 def test_job_runs_on_odd_tables(spark, job):
     df = job(spark, scale_dir("odd"))
     rows = df.collect()
