@@ -62,6 +62,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("out")
     p.add_argument("checkpoint")
     p.add_argument("--phrases", help="Parquet table of tracked phrases (phrase_id, phrase)")
+    p.add_argument("--available-now", action="store_true",
+                   help="process what has landed, then stop (for scheduled catch-up runs)")
+    p.add_argument("--glob", default="*.parquet", help="file-name pattern of the feed files")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"datamill {args.command}").getOrCreate()
@@ -80,7 +83,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "stream":
         from datamill.streaming import jobs
 
-        for q in jobs.start_named(spark, args.name, args.feed_dir, args.out, args.checkpoint, args.phrases):
+        trigger = {"availableNow": True} if args.available_now else None
+        for q in jobs.start_named(spark, args.name, args.feed_dir, args.out, args.checkpoint, args.phrases,
+                                  trigger=trigger, glob=args.glob):
             q.awaitTermination()
 
 
