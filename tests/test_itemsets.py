@@ -114,3 +114,8 @@ def test_methods_without_broadcasts(spark, monkeypatch):
         assert as_dict(I.frequent_itemsets(frame, 8, method, n_baskets=n)) == want, method
     pairs = {(r[0], r[1]): r[2] for r in I.pair_support(frame, 8).collect()}
     assert all(s == sum(1 for x in baskets if a in x and b in x) for (a, b), s in pairs.items())
+
+
+def test_empty_result_gives_no_report_lines(spark):
+    baskets = I.basket_sets(lines_frame(spark, WORKED))
+    assert reports.itemset_report_lines(I.son(baskets, 6, 5)).count() == 0

@@ -147,3 +147,10 @@ def test_salary_stats_plan_has_one_aggregate_shuffle(spark):
     plan = plans.salary_stats_by_country(spark, scale_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BatchEvalPython" not in plan
+
+
+def test_mean_rounds_half_even_on_the_decimal_value(spark):
+    # Invented rows: means of exactly 2.675 and 2.665 in decimal.
+    df = spark.createDataFrame([("X", "2.675", "Yearly"), ("Y", "2.665", "Yearly"), ("Z", "1.005", "Yearly")], SCHEMA)
+    got = {r["country"]: r["avg_salary"] for r in survey.salary_stats(df).collect()}
+    assert got == {"X": 2.68, "Y": 2.66, "Z": 1.0}

@@ -85,3 +85,72 @@ def test_lloyd_without_broadcast_centroids(spark, docs, monkeypatch):
     monkeypatch.setattr(K, "BROADCAST_ROW_LIMIT", 0)
     big = K.kmeans_lloyd(T.count_vectors(docs), docs, k=2, max_iter=20, seeds=seeds)
     assert sorted(map(tuple, small.assignment.collect())) == sorted(map(tuple, big.assignment.collect()))
+
+
+def _lloyd_by_hand(texts, seed_ids, rounds=20):
+    """Plain-Python Lloyd on word counts: the brute-force statement of the job."""
+    from collections import Counter
+
+    vecs = {d: Counter(t for t in text.split(" ") if t) for d, text in texts}
+    cents = {j + 1: dict(vecs[d]) for j, d in enumerate(seed_ids)}
+
+    def dist(v, c):
+        keys = set(v) | set(c)
+        return sum((v.get(t, 0) - c.get(t, 0.0)) ** 2 for t in keys)
+
+    def assign():
+        return {d: min(cents, key=lambda j: (round(dist(v, cents[j]), 9), j)) for d, v in vecs.items()}
+
+    prev = None
+    for _ in range(rounds):
+        cur = assign()
+        if cur == prev:
+            break
+        for j in cents:
+            members = [d for d, c in cur.items() if c == j]
+            if members:
+                total = Counter()
+                for d in members:
+                    total.update(vecs[d])
+                cents[j] = {t: w / len(members) for t, w in total.items() if w}
+        prev = cur
+    return assign(), cents
+
+
+def test_emptied_cluster_keeps_its_centroid(spark):
+    # Two identical seed documents: in round one every document ties and goes to cluster 1,
+    # cluster 2 is empty and keeps its centroid, then wins its documents back.
+    texts = [(0, "a b"), (1, "a b"), (2, "a")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    vec = T.count_vectors(docs)
+    seeds = spark.createDataFrame([(1, 0), (2, 1)], "cluster int, doc_id long")
+    first = K.assign_clusters(vec, docs, K.seed_centroids(vec, seeds), 2)
+    assert {r["cluster"] for r in first.collect()} == {1}
+    kept = K.update_centroids(vec, first, K.seed_centroids(vec, seeds)).filter("cluster = 2").collect()
+    assert {(r["term"], r["weight"]) for r in kept} == {("a", 1.0), ("b", 1.0)}
+    res = K.kmeans_lloyd(vec, docs, k=2, max_iter=20, seeds=seeds)
+    want, _ = _lloyd_by_hand(texts, [0, 1])
+    assert {r["doc_id"]: r["cluster"] for r in res.assignment.collect()} == want
+
+
+def test_lloyd_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(9)
+    words = ["x", "y", "z", "w", "Q"]
+    texts = [(i, " ".join(rnd.choice(words) for _ in range(rnd.randint(0, 8)))) for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    seeds = spark.createDataFrame([(1, 3), (2, 17), (3, 25)], "cluster int, doc_id long")
+    res = K.kmeans_lloyd(T.count_vectors(docs), docs, k=3, max_iter=20, seeds=seeds)
+    want, cents = _lloyd_by_hand(texts, [3, 17, 25])
+    assert {r["doc_id"]: r["cluster"] for r in res.assignment.collect()} == want
+    got_cents = {(r["cluster"], r["term"]): r["weight"] for r in res.centroids.collect()}
+    assert got_cents == pytest.approx({(j, t): w for j, c in cents.items() for t, w in c.items()})
+
+
+def test_tokens_can_keep_empty_pieces(spark):
+    from datamill.functions.text import tokens
+
+    df = spark.createDataFrame([(" a  b ",)], "t string")
+    assert df.select(tokens(F.col("t"))).first()[0] == ["a", "b"]
+    assert df.select(tokens(F.col("t"), keep_empty=True)).first()[0] == ["", "a", "", "b", ""]
