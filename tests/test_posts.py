@@ -261,3 +261,17 @@ def test_stream_jobs_read_a_table_stored_as_a_folder(spark, tmp_path):
     read_table(spark, src, "tracked_phrases").write.parquet(os.path.join(base, "tracked_phrases.parquet"))
     assert_same_rows(plans.tracked_phrase_posts(spark, base).collect(), plans.tracked_phrase_posts_batch(spark, src).collect())
     assert_same_rows(plans.post_ingest(spark, base).collect(), plans.post_ingest_batch(spark, src).collect())
+
+
+def test_first_arrivals_survive_restart(spark, landing):
+    root, staged, files, src = landing
+    run = tempfile.mkdtemp(prefix="datamill-run-", dir=root)
+    inbox, out, ckpt = (os.path.join(run, x) for x in ("inbox", "out", "ckpt"))
+    for part in (files[:3], files[3:]):
+        _land(staged, part, inbox)
+        q = jobs.start_to_files(jobs.first_arrivals(jobs.read_feed_stream(spark, inbox)), out, ckpt,
+                                trigger={"availableNow": True})
+        q.awaitTermination()
+    got = spark.read.parquet(out).select("post_id", "received_at", "text").unionByName(
+        jobs.pending_first_arrivals(spark, ckpt))
+    assert_same_rows(got.collect(), P.first_arrivals(P.valid_posts(src)).collect())
