@@ -29,20 +29,37 @@ DEFAULT_SHARE = 0.01
 DEFAULT_SALTS = 16
 
 
+# Most sub-keys a quadratic hot key is split into.
+MAX_QUADRATIC_SALTS = 1024
+
+
 def hot_from_counts(counts: DataFrame, keys: Sequence[str], count_col: str,
-                    share: float = DEFAULT_SHARE, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Keys whose ``count_col`` is at least ``share`` of its total, with their sub-key count."""
+                    share: float = DEFAULT_SHARE, salts: int = DEFAULT_SALTS,
+                    pairs_per_task: float | None = None) -> DataFrame:
+    """Keys whose ``count_col`` is at least ``share`` of its total, with their sub-key count.
+
+    With ``pairs_per_task`` the key's work is taken as quadratic in its count
+    (a self-join on the key): only keys with more than ``pairs_per_task`` pairs
+    are split, into about ``count^2 / pairs_per_task`` sub-keys (at most
+    ``MAX_QUADRATIC_SALTS``).
+    """
     keys = list(keys)
     total = counts.agg(F.sum(count_col)).scalar()
     threshold = F.greatest(F.lit(1.0), total.cast("double") * F.lit(share))
-    return counts.filter(F.col(count_col) >= threshold).select(*keys, F.lit(salts).cast("int").alias(_NSALT))
+    n = F.col(count_col).cast("double")
+    hot = counts.filter(F.col(count_col) >= threshold)
+    if pairs_per_task is None:
+        return hot.select(*keys, F.lit(salts).cast("int").alias(_NSALT))
+    nsalt = F.least(F.lit(MAX_QUADRATIC_SALTS), F.ceil(n * n / F.lit(float(pairs_per_task))))
+    return hot.select(*keys, nsalt.cast("int").alias(_NSALT)).filter(F.col(_NSALT) >= 2)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], share: float = DEFAULT_SHARE, salts: int = DEFAULT_SALTS) -> DataFrame:
+def hot_keys(df: DataFrame, keys: Sequence[str], share: float = DEFAULT_SHARE, salts: int = DEFAULT_SALTS,
+             pairs_per_task: float | None = None) -> DataFrame:
     """Keys holding at least ``share`` of the rows of ``df`` (at most ``1 / share`` rows)."""
     keys = list(keys)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return hot_from_counts(counts, keys, "_n", share, salts)
+    return hot_from_counts(counts, keys, "_n", share, salts, pairs_per_task)
 
 
 def split_hot_join(

@@ -46,3 +46,13 @@ def test_hot_key_bucket_load_is_whole(spark):
         (F.col("id") % 50).cast("string")).alias("item"))
     load = partitions.hash_bucket_load(lines, "item", 64, "lines").collect()
     assert sum(r["lines"] for r in load) == 9000 and len(load) == 64
+
+
+def test_quadratic_keys_get_more_sub_keys(spark):
+    from datamill.operators.skew import hot_keys
+
+    df = spark.range(2000).select(F.when(F.col("id") < 1500, F.lit("heavy")).otherwise(
+        F.when(F.col("id") < 1700, F.lit("mid")).otherwise((F.col("id") % 7).cast("string"))).alias("u"))
+    hot = {r["u"]: r["_nsalt"] for r in hot_keys(df, ["u"], share=0.05, salts=2, pairs_per_task=50_000).collect()}
+    # heavy: 1500^2 / 50000 = 45 sub-keys; mid: 200^2 pairs fit in one task, so it stays whole.
+    assert hot == {"heavy": 45}
