@@ -139,8 +139,18 @@ def start_upserts(df: DataFrame, path: str, checkpoint: str, keys: Sequence[str]
     return w.trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL})).start()
 
 
-def latest_values(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The last written value of every key of an update-mode sink."""
+def latest_values(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
+    """The last written value of every key of an update-mode sink.
+
+    Before the first micro-batch the folder does not exist yet; with
+    ``schema`` (the sink's columns) that reads as an empty result.
+    """
+    from datamill.sources.tables import is_directory
+
+    if not is_directory(spark, path):
+        if schema is None:
+            raise FileNotFoundError(f"no micro-batch has been written to {path} yet")
+        return spark.createDataFrame([], schema)
     rows = spark.read.parquet(path)
     latest = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
     return rows.join(latest, list(keys) + ["batch"]).drop("batch")

@@ -275,3 +275,11 @@ def test_first_arrivals_survive_restart(spark, landing):
     got = spark.read.parquet(out).select("post_id", "received_at", "text").unionByName(
         jobs.pending_first_arrivals(spark, ckpt))
     assert_same_rows(got.collect(), P.first_arrivals(P.valid_posts(src)).collect())
+
+
+def test_latest_values_before_any_batch(spark, tmp_path):
+    empty = jobs.latest_values(spark, str(tmp_path / "nothing"), ["window_start", "word"],
+                               "window_start timestamp, window_end timestamp, word string, count bigint")
+    assert empty.count() == 0 and empty.columns == ["window_start", "window_end", "word", "count"]
+    with pytest.raises(FileNotFoundError):
+        jobs.latest_values(spark, str(tmp_path / "nothing"), ["window_start", "word"])
