@@ -198,7 +198,8 @@ def start_named(spark: SparkSession, name: str, feed_dir: str, out: str, checkpo
 
 def top_hashtags_per_hour(spark: SparkSession, hourly_path: str, n: int = 10) -> DataFrame:
     """The current top ``n`` hashtags per hour from the ``hourly-hashtags`` stream's output."""
-    counts = latest_values(spark, hourly_path, ["window_start", "hashtag"])
+    counts = latest_values(spark, hourly_path, ["window_start", "hashtag"],
+                           "window_start timestamp, window_end timestamp, hashtag string, count bigint")
     return P.top_per_window(counts, n)
 
 
