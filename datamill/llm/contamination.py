@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +24,13 @@ SHORTEST = 40  # characters; shorter items would be found in clean documents
 _MARKS = 1 << 24  # size of the table of marks that spares most document q-grams the shuffle
 _FOLD = np.full(256, 32, np.uint8)
 _FOLD[48:58] = np.arange(48, 58)
-_FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
+_FOLD[97:123] = np.arange(97, 123)
 _FOLD[128:] = np.arange(128, 256)
 
 
 def folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of all texts, A-Z lower-cased and every run of other ASCII marks made one space."""
-    flat, lengths = rolling.text_bytes(texts)
+    """Bytes of all texts in lower case, every run of ASCII other than letters and digits made one space."""
+    flat, lengths = rolling.text_bytes(pc.utf8_lower(texts))
     flat = _FOLD[flat]
     keep = flat != 32
     keep[1:] |= flat[:-1] != 32

@@ -19,7 +19,7 @@ from datamill.llm import rolling
 from datamill.llm.storage import written
 
 GRAM = 3  # words looked up together; shorter templates are looked up whole
-SHARE = 0.8  # of a template's words that make a notice
+SHARE = 0.8  # a notice holds more than this share of its template's words
 # Phrases that name a licence; they must stand word for word.
 PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
 # Opening words of common licence notices; they may be worded a little differently.
@@ -30,7 +30,7 @@ NOTICES = [
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
-    ("cc-by", "licensed under cc by"),
+    ("cc-by", "licensed under cc by 4 0"),
     ("cc-by", "licensed under a creative commons attribution"),
     ("cc-by-nc", "licensed under cc by nc"),
     ("cc-by-sa", "licensed under cc by sa"),
@@ -95,7 +95,7 @@ def scan_licences(documents: DataFrame, phrases: list[tuple[str, str]] = PHRASES
     """Licence phrases and notices in every document.
 
     ``phrases`` and ``notices`` are pairs of label and words. A phrase counts wherever its words stand
-    one after the other; a notice where at least 80% of its words do, up to two words added or left out
+    one after the other; a notice where over 80% of its words do, up to two words added or left out
     at a time. Returns ``doc_id``, ``n_words``, ``n_base`` (places of phrases), ``first_word`` and
     ``last_word`` (the first and last such place, in words from 0, or null), ``base_labels`` and ``labels``
     (distinct labels of phrases, and of phrases and notices; sorted, joined by commas) and ``score`` (the
@@ -121,7 +121,7 @@ def scan_licences(documents: DataFrame, phrases: list[tuple[str, str]] = PHRASES
                      .groupBy("doc_id", "template", "label", "exact", "words", "notice")
                      .agg(F.sum(F.col("votes") + F.col("size") - 1).alias("there"), F.min("diagonal").alias("at"))
                      .withColumn("share", F.least(F.lit(1.0), F.col("there") / F.col("words")))
-                     .where(F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(SHARE)))
+                     .where(F.when(F.col("exact"), F.col("share") == 1).otherwise(F.col("share") > SHARE)))
     at = F.when(F.col("exact"), F.col("at"))
     found = notices_found.groupBy("doc_id").agg(
         F.count(at).alias("n_base"), F.min(at).alias("first_word"), F.max(at).alias("last_word"),
