@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE = 1 << 21  # units handled at once; bounds a task's memory
+SLICE = 1 << 20  # units handled at once; bounds a task's memory
 WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 2**64)
