@@ -5,7 +5,7 @@ others, many universal hash functions give each set's minima; documents that agr
 a band meet in a bucket. There everyone is compared with one member drawn by chance, not with all,
 which joins most groups. Buckets that still hold several components are then cleared of documents
 with too many shingles of their own to be linked with anyone there, get a second round with another
-member, and only what is left after that is compared pair by pair. So groups of any size are found
+member, and only what is left after that is compared all with all, in blocks. So groups of any size are found
 whole without listing all their pairs.
 """
 
@@ -172,6 +172,63 @@ def _linkable(buckets: DataFrame, texts: DataFrame, size: int, percent: int) ->
     return written(sized.join(least, ["band", "value"]).where(possible).drop("own", "least"), "linkable")
 
 
+def _set_rows(size: int):
+    """The shingles of each document, cut to 32 bits."""
+    def set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in rolling.portions(whole, 1)):
+            sets, counts = shingle_sets(batch.column(1), size)
+            offsets = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32))
+            short = pa.array((sets >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, short)], names=["doc_id", "shingles"])
+
+    return set_rows
+
+
+def _cross(percent: int):
+    """Pairs of a group that lie in different components and share enough shingles."""
+    def cross(rows: pa.Table) -> pa.Table:
+        doc, component, size, part, low, high = (rows[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "part", "low", "high"))
+        shingles = rows["shingles"].combine_chunks()
+        owner = np.repeat(np.arange(len(doc)), shingles.value_lengths().to_numpy(zero_copy_only=False))
+        _, which, times = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        shared = times[which] > 1
+        owner, which = owner[shared], np.unique(which[shared], return_inverse=True)[1]
+        order = np.argsort(which)
+        owner, which = owner[order], which[order]
+        common = np.zeros((len(doc), len(doc)), np.float32)
+        for first in range(0, int(which[-1]) + 1 if len(which) else 0, 4096):  # some thousand shingles at a time
+            cut = slice(*np.searchsorted(which, [first, first + 4096]))
+            has = np.zeros((len(doc), 4096), np.float32)
+            has[owner[cut], which[cut] - first] = 1
+            common += has @ has.T
+        common += 1  # two shingles of a document may have become one in 32 bits; links are confirmed later
+        enough = 100 * common >= percent * (size[:, None] + size[None, :] - common)
+        enough &= (component[:, None] != component[None, :]) & (doc[:, None] < doc[None, :])
+        if len(doc) and low[0] != high[0]:
+            enough &= part[:, None] != part[None, :]
+        i, j = np.nonzero(enough)
+        return pa.table({"a": doc[i], "b": doc[j]})
+
+    return cross
+
+
+def _across(rest: DataFrame, texts: DataFrame, size: int, percent: int, block: int = 256) -> DataFrame:
+    """Candidate pairs among all documents of different components that share a bucket.
+
+    Buckets are dealt into blocks, and each two blocks of a bucket meet in one small group, where all sets
+    are compared as matrices. Only pairs that may be links leave it.
+    """
+    sets = (texts.join(rest.select("doc_id").distinct(), "doc_id").select("doc_id", "text")
+            .mapInArrow(_set_rows(size), "doc_id long, shingles array<int>"))
+    blocks = rest.groupBy("band", "value").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    dealt = (rest.join(blocks, ["band", "value"]).withColumn("part", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+             .join(sets, "doc_id")
+             .select("band", "value", "low", "high", "doc_id", "component", "n_shingles", "part", "shingles"))
+    return dealt.groupBy("band", "value", "low", "high").applyInArrow(_cross(percent), "a long, b long").distinct()
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by a shingle similarity of ``percent`` or more.
 
@@ -196,11 +253,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     rest = _linkable(_mixed(buckets, connected_components(links)), texts, shingle, percent)
     links = links.unionByName(_links(_meetings(rest, 2), classes, texts, shingle, percent))
     rest = _mixed(rest, connected_components(links))
-    other = rest.select("band", "value", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "n_shingles", "common")])
-    shared = F.least("common", "common_b")
-    pairs = (rest.join(other, ["band", "value"]).where("doc_id < doc_id_b and component <> component_b")
-             .where(100 * shared >= percent * (F.col("n_shingles") + F.col("n_shingles_b") - shared))
-             .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct())
+    pairs = _across(rest, texts, shingle, percent)
     links = links.unionByName(_links(pairs, classes, texts, shingle, percent))
     components = connected_components(links).withColumnRenamed("node", "first")
     named = (classes.select(*whole, F.col("doc_id").alias("first")).join(components, "first", "left")
