@@ -74,10 +74,10 @@ def banded_edits(item: np.ndarray, text: np.ndarray, most: int) -> int | None:
     """Least edits that turn ``item`` into some stretch of ``text``, or None if more than ``most``.
 
     The stretch may begin anywhere; ``text`` is only as much longer than ``item`` as its diagonal band
-    is wide, and alignments stay in that band.
+    is wide, and alignments stay in that band and ``most`` diagonals around it.
     """
-    width = max(1, len(text) - len(item) + 1 + most)
-    padded = np.r_[text.astype(np.int16), np.full(width + len(item), -1, np.int16)]
+    width = max(1, len(text) - len(item) + 1 + 2 * most)
+    padded = np.r_[np.full(most, -1, np.int16), text.astype(np.int16), np.full(width + len(item), -1, np.int16)]
     steps = np.arange(width)
     row = np.zeros(width, np.int64)  # cell c of row i: the item's first i characters end at text position i + c
     for i, char in enumerate(item.tolist()):
