@@ -11,12 +11,14 @@ from datamill.functions.hashing import hash_bucket
 def partition_profile(df: DataFrame, n: int | None = None, by: str | None = None) -> DataFrame:
     """Rows in each physical partition: as scanned, round-robin into ``n`` or hashed by ``by``.
 
-    The layout is Spark's real one (Murmur3 for ``by``); only per-partition
-    counts leave the executors.
+    The layout is Spark's real one. For ``by`` the rows stay where they are: they are counted per key,
+    and each key's partition follows from the hash that Spark partitions by.
     """
     if by is not None:
-        df = df.repartition(n or df.rdd.getNumPartitions(), by)
-    elif n is not None:
+        n = n or df.rdd.getNumPartitions()
+        per_key = df.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
+        return per_key.groupBy(F.pmod(F.hash(by), F.lit(n)).alias("partition")).agg(F.sum("_n").alias("rows"))
+    if n is not None:
         df = df.repartition(n)
     return df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
 

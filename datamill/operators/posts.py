@@ -15,40 +15,41 @@ from pyspark.sql import functions as F
 
 from datamill.functions.text import hashtags, tokens
 
-# The fields of a post record the jobs use; anything else in the JSON is ignored.
-POST_SCHEMA = (
-    "id bigint, created_at string, user struct<screen_name: string>, text string, "
-    "entities struct<hashtags: array<struct<text: string, indices: array<int>>>>, lang string, "
-    "_corrupt_record string"
-)
-
 # 'Mon Mar 02 10:00:00 +0000 2026' without the weekday, which Spark cannot parse.
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
 def parse_created_at(raw: Column) -> Column:
     """Timestamp of a record's created_at string; null when missing or unreadable."""
-    return F.try_to_timestamp(F.substring(raw, 5, 64), F.lit(CREATED_AT_FORMAT))
+    return F.try_to_timestamp(F.substr(raw, F.lit(5)), F.lit(CREATED_AT_FORMAT))
 
 
 def parse_posts(feed: DataFrame, payload: str = "payload") -> DataFrame:
-    """Parse each payload with a declared schema.
+    """Parse each payload, judging it by its text alone.
 
-    Adds ``valid`` (the payload is a well-formed JSON object with a non-null
-    ``text``), ``created_at``, ``screen_name``, ``text`` and ``entity_tags``
-    (the ``entities.hashtags[].text`` values, empty when absent). Malformed
-    records keep their raw payload so they can be set aside.
+    Adds ``valid`` (the payload is one well-formed JSON object whose ``text`` is a string),
+    ``created_at``, ``screen_name``, ``text`` and ``entity_tags`` (the ``entities.hashtags[].text``
+    values, empty when absent). Every other field is read on its own and is null where it is missing
+    or of another type. Invalid records keep their raw payload so they can be set aside.
     """
-    rec = F.from_json(F.col(payload), POST_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
-    parsed = feed.withColumn("_r", rec)
-    valid = F.col("_r").isNotNull() & F.col("_r._corrupt_record").isNull() & F.col("_r.text").isNotNull()
-    return parsed.select(
+    # In an array, a second record or trailing text can't hide behind the first.
+    record = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]")))
+
+    def value(path: str, kind: str = "string") -> Column:
+        return F.try_variant_get(F.col("_r"), path, kind)
+
+    def string(path: str) -> Column:
+        return F.when(F.schema_of_variant(value(path, "variant")) == "STRING", value(path))
+
+    tags = F.filter(F.transform(value("$[0].entities.hashtags", "array<variant>"), lambda h: F.try_variant_get(h, "$.text", "string")),
+                    lambda t: t.isNotNull())
+    return feed.withColumn("_r", record).select(
         *[c for c in feed.columns],
-        valid.alias("valid"),
-        parse_created_at(F.col("_r.created_at")).alias("created_at"),
-        F.col("_r.user.screen_name").alias("screen_name"),
-        F.col("_r.text").alias("text"),
-        F.coalesce(F.transform(F.col("_r.entities.hashtags"), lambda h: h["text"]), F.array().cast("array<string>")).alias("entity_tags"),
+        (string("$[0].text").isNotNull() & value("$[1]", "variant").isNull()).alias("valid"),
+        parse_created_at(string("$[0].created_at")).alias("created_at"),
+        string("$[0].user.screen_name").alias("screen_name"),
+        string("$[0].text").alias("text"),
+        F.coalesce(tags, F.array().cast("array<string>")).alias("entity_tags"),
     )
 
 

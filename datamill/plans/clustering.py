@@ -23,9 +23,9 @@ def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "review_docs").select("doc_id", "text")
 
 
-def seed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 5 starting documents of smallest md5('20181031:<doc_id>'), numbered 1..5."""
-    return K.seed_documents(_docs(spark, base_dir), LLOYD_K)
+def seed_documents(spark: SparkSession, base_dir: str, k: int = LLOYD_K, seed: int = K.DEFAULT_SEED) -> DataFrame:
+    """The ``k`` starting documents of smallest md5('<seed>:<doc_id>'), numbered from 1."""
+    return K.seed_documents(_docs(spark, base_dir), k, seed)
 
 
 def nearest_centroid_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,22 +84,22 @@ def _top_words(assignment: DataFrame, docs: DataFrame) -> DataFrame:
     return K.top_terms(totals, "cluster", "occurrences", 10).select("cluster", "rank", "term", "occurrences")
 
 
-def _library_report(spark: SparkSession, base_dir: str, algorithm: str) -> DataFrame:
+def _library_report(spark: SparkSession, base_dir: str, algorithm: str, slots: int) -> DataFrame:
     docs = _docs(spark, base_dir)
-    features = T.hashed_features(docs, LIBRARY_SLOTS, idf=True)
+    features = T.hashed_features(docs, slots, idf=True)
     assignment = M.fit_and_assign(features, algorithm, LIBRARY_K, LIBRARY_ITERATIONS, 42).persist()
     terms = _top_words(assignment, docs).select("cluster", "rank", "term")
     return K.cluster_summary(assignment, terms, LIBRARY_K)
 
 
-def hashed_kmeans_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def hashed_kmeans_report(spark: SparkSession, base_dir: str, slots: int = LIBRARY_SLOTS) -> DataFrame:
     """MLlib k-means (random start, k=8, seed 42) on hashed smoothed TF-IDF: size, error, commonest words."""
-    return _library_report(spark, base_dir, "kmeans")
+    return _library_report(spark, base_dir, "kmeans", slots)
 
 
-def bisecting_kmeans_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def bisecting_kmeans_report(spark: SparkSession, base_dir: str, slots: int = LIBRARY_SLOTS) -> DataFrame:
     """MLlib bisecting k-means (k=8, seed 42) on hashed smoothed TF-IDF: size, error, commonest words."""
-    return _library_report(spark, base_dir, "bisecting")
+    return _library_report(spark, base_dir, "bisecting", slots)
 
 
 def clustering_job(spark: SparkSession, docs_path: str, method: str, out_path: str) -> DataFrame:

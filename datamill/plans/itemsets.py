@@ -18,11 +18,11 @@ REVIEW_SUPPORT = 0.3
 HASHTAG_SUPPORT = 0.01
 
 
-def _baskets(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int, int]:
-    """Basket sets (cached), their number and the default support."""
+def _baskets(spark: SparkSession, base_dir: str, support: int | None = None) -> tuple[DataFrame, int, int]:
+    """Basket sets (cached), their number and ``support``, by default 3% of that number."""
     baskets = I.basket_sets(read_table(spark, base_dir, "basket_lines")).persist()
     n = baskets.count()
-    return baskets, n, I.default_support(n, BASKET_SUPPORT)
+    return baskets, n, support or I.default_support(n, BASKET_SUPPORT)
 
 
 def basket_sets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,27 +30,27 @@ def basket_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.basket_sets(read_table(spark, base_dir, "basket_lines"))
 
 
-def frequent_single_items(spark: SparkSession, base_dir: str) -> DataFrame:
+def frequent_single_items(spark: SparkSession, base_dir: str, support: int | None = None) -> DataFrame:
     """Items in at least ceil(3% of baskets) baskets."""
-    baskets, _, s = _baskets(spark, base_dir)
+    baskets, _, s = _baskets(spark, base_dir, support)
     return I.frequent_items(baskets, s)
 
 
-def frequent_item_pair_support(spark: SparkSession, base_dir: str) -> DataFrame:
+def frequent_item_pair_support(spark: SparkSession, base_dir: str, support: int | None = None) -> DataFrame:
     """Support of every pair of frequent single items, below the threshold included."""
-    baskets, _, s = _baskets(spark, base_dir)
+    baskets, _, s = _baskets(spark, base_dir, support)
     return I.pair_support(baskets, s)
 
 
-def son_frequent_itemsets(spark: SparkSession, base_dir: str) -> DataFrame:
+def son_frequent_itemsets(spark: SparkSession, base_dir: str, support: int | None = None) -> DataFrame:
     """All itemsets in at least ceil(3% of baskets) baskets, by SON."""
-    baskets, n, s = _baskets(spark, base_dir)
+    baskets, n, s = _baskets(spark, base_dir, support)
     return I.son(baskets, s, n)
 
 
-def apriori_itemsets_upto(spark: SparkSession, base_dir: str, max_size: int = 3) -> DataFrame:
+def apriori_itemsets_upto(spark: SparkSession, base_dir: str, max_size: int = 3, support: int | None = None) -> DataFrame:
     """Frequent itemsets of at most ``max_size`` items, level by level."""
-    baskets, _, s = _baskets(spark, base_dir)
+    baskets, _, s = _baskets(spark, base_dir, support)
     return I.apriori(baskets, s, max_size)
 
 
@@ -76,24 +76,24 @@ def itemset_job(spark: SparkSession, lines_path: str, support: int, out_path: st
     return found
 
 
-def review_word_itemsets(spark: SparkSession, base_dir: str) -> DataFrame:
+def review_word_itemsets(spark: SparkSession, base_dir: str, support: int | None = None) -> DataFrame:
     """Word sets in at least ceil(30%) of the non-empty reviews, each review a basket of its words."""
     docs = read_table(spark, base_dir, "review_docs")
     words = docs.select(F.col("doc_id").cast("string").alias("basket_id"),
                         F.array_sort(F.array_distinct(tokens(F.col("text")))).alias("items"))
     baskets = words.filter(F.size("items") > 0).persist()
     n = baskets.count()
-    return I.son(baskets, I.default_support(n, REVIEW_SUPPORT), n)
+    return I.son(baskets, support or I.default_support(n, REVIEW_SUPPORT), n)
 
 
-def hashtag_cooccurrence_itemsets(spark: SparkSession, base_dir: str) -> DataFrame:
+def hashtag_cooccurrence_itemsets(spark: SparkSession, base_dir: str, support: int | None = None) -> DataFrame:
     """Hashtag sets used together in at least ceil(1%) of the posts that carry tags."""
     posts = parse_posts(read_table(spark, base_dir, "feed_posts")).filter(F.col("valid"))
     tags = posts.select("post_id", F.explode(hashtags(F.col("text"))).alias("item"))
     baskets = tags.groupBy(F.col("post_id").cast("string").alias("basket_id")).agg(
         F.array_sort(F.collect_set("item")).alias("items")).persist()
     n = baskets.count()
-    return I.son(baskets, I.default_support(n, HASHTAG_SUPPORT), n)
+    return I.son(baskets, support or I.default_support(n, HASHTAG_SUPPORT), n)
 
 
 def basket_item_bucket_load(spark: SparkSession, base_dir: str, n: int = 64) -> DataFrame:

@@ -161,15 +161,14 @@ WHERE NOT coalesce(CASE WHEN json_valid(payload)
 # ---------------------------------------------------------------------------
 # The same jobs as streams over the feed table.
 
-# Columns of the update-mode sinks, for reading them before their first micro-batch.
+# Columns of the partial counts that the streams write.
 _WINDOW_WORDS = "window_start timestamp, window_end timestamp, word string, count bigint"
 _WINDOW_TAGS = "window_start timestamp, window_end timestamp, hashtag string, count bigint"
 _HOURLY_TAGS = "window_start timestamp, hashtag string, count bigint"
 
 
-def _run_stream(spark: SparkSession, base_dir: str, name: str, with_checkpoint: bool = False):
-    """Run a named feed stream over ``base_dir``'s feed table until caught up; return its output
-    folder (and its checkpoint folder)."""
+def _run_stream(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Run a named feed stream over ``base_dir``'s feed table until caught up; return its output folder."""
     root = fresh_output_dir(spark, f"stream-{name}")
     out, checkpoint = f"{root}/out", f"{root}/checkpoint"
     feed_dir, glob = stream_location(spark, base_dir, "feed_posts")
@@ -178,7 +177,7 @@ def _run_stream(spark: SparkSession, base_dir: str, name: str, with_checkpoint:
                                trigger={"availableNow": True}, glob=glob)
     for q in started:
         q.awaitTermination()
-    return (out, checkpoint) if with_checkpoint else out
+    return out
 
 
 def post_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,14 +190,14 @@ def post_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def sliding_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream of word counts in 20-second windows sliding every 10 seconds; the final value of each."""
     out = _run_stream(spark, base_dir, "sliding-words")
-    return jobs.latest_values(spark, out, ["window_start", "word"], _WINDOW_WORDS).select(
+    return jobs.total_counts(spark, out, _WINDOW_WORDS).select(
         "window_start", "window_end", "word", "count")
 
 
 def tumbling_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream of lower-cased hashtag counts in 10-second tumbling windows; the final value of each."""
     out = _run_stream(spark, base_dir, "tumbling-hashtags")
-    return jobs.latest_values(spark, out, ["window_start", "hashtag"], _WINDOW_TAGS).select(
+    return jobs.total_counts(spark, out, _WINDOW_TAGS).select(
         "window_start", "window_end", "hashtag", "count")
 
 
@@ -217,20 +216,17 @@ def top_hashtags_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 def event_time_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream of hourly hashtag counts by creation time; the final value of each."""
     out = _run_stream(spark, base_dir, "event-time-hashtags")
-    return jobs.latest_values(spark, out, ["window_start", "hashtag"], _HOURLY_TAGS).select(
+    return jobs.total_counts(spark, out, _HOURLY_TAGS).select(
         "window_start", "hashtag", "count")
 
 
 def late_post_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream of hourly hashtag counts by creation time, posts at most an hour late; final values."""
     out = _run_stream(spark, base_dir, "bounded-lateness-hashtags")
-    return jobs.latest_values(spark, out, ["window_start", "hashtag"], _HOURLY_TAGS).select(
+    return jobs.total_counts(spark, out, _HOURLY_TAGS).select(
         "window_start", "hashtag", "count")
 
 
 def deduplicated_post_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream de-duplication: first arrivals emitted once their re-delivery window closed, plus
-    the posts whose window is still open, read from the stream's state in its checkpoint."""
-    out, checkpoint = _run_stream(spark, base_dir, "first-arrivals", with_checkpoint=True)
-    emitted = spark.read.parquet(out).select("post_id", "received_at", "text")
-    return emitted.unionByName(jobs.pending_first_arrivals(spark, checkpoint))
+    """Stream de-duplication: the earliest arrival of each post id over all micro-batches."""
+    return jobs.earliest_arrivals(spark, _run_stream(spark, base_dir, "first-arrivals"))

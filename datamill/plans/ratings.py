@@ -247,7 +247,7 @@ _NEIGHBOR_CTES = _BASE_CTES + """, known AS (
   FROM cand LEFT JOIN s2 USING (i, j)
   JOIN n ni ON ni.business_id = cand.i JOIN n nj ON nj.business_id = cand.j
 ), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY user_id, i ORDER BY round(weight, 9) DESC, j ASC) AS rk FROM w
+  SELECT *, row_number() OVER (PARTITION BY user_id, i ORDER BY round(sign(weight) * pow(abs(weight), 0.4), 12) DESC, j ASC) AS rk FROM w
 ), nb AS (
   SELECT * FROM ranked WHERE rk <= 20
 ), cf AS (

@@ -6,39 +6,33 @@ too, e.g. ``spark.readStream.format("kafka")`` followed by a projection.
 Every job writes through a checkpoint folder, so a restarted job resumes where
 it stopped without losing or repeating rows.
 
-Aggregations use a watermark on their time column so that their state is
-dropped once a window can no longer change. ``output_mode='update'`` emits the
-changed counts at every trigger; ``'append'`` emits each window once, when it
-is final; ``'complete'`` re-emits everything and keeps all state, which only
-suits finite replays.
+Counts and first arrivals keep no state. Every micro-batch writes its own partial result to its own
+folder, and readers combine the folders. So nothing is ever too late, whatever the order in which
+files arrive, and a replayed batch only overwrites itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from datamill.operators import posts as P
+from datamill.sources.tables import is_directory
 
 FEED_SCHEMA = "post_id bigint, received_at timestamp, payload string"
 TRIGGER_INTERVAL = "10 seconds"
-# How far arrival stamps may run out of order; rows later than this behind the
-# newest stamp are too late for windows that have closed.
-ARRIVAL_JITTER = "1 minute"
-# Re-deliveries arrive at most this long after the first delivery.
-REDELIVERY_WINDOW_SECONDS = 600
+# Files per micro-batch, so that a backlog is worked off in bounded steps.
+FILES_PER_TRIGGER = 1000
 
 
 def read_feed_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A stream of received rows (post_id, received_at, payload) from Parquet files landing in ``folder``."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return (spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", glob)
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
 
 
 def parsed_posts(feed: DataFrame) -> DataFrame:
@@ -46,28 +40,27 @@ def parsed_posts(feed: DataFrame) -> DataFrame:
     return P.valid_posts(feed)
 
 
-def sliding_word_counts(feed: DataFrame, size: str = "20 seconds", slide: str = "10 seconds",
-                        jitter: str = ARRIVAL_JITTER) -> DataFrame:
+def sliding_word_counts(feed: DataFrame, size: str = "20 seconds", slide: str = "10 seconds") -> DataFrame:
     """Word counts in sliding windows of arrival time."""
-    posts = parsed_posts(feed).withWatermark("received_at", jitter)
+    posts = parsed_posts(feed)
     return P.windowed_counts(P.words(posts), "word", "received_at", size, slide)
 
 
-def tumbling_hashtag_counts(feed: DataFrame, size: str = "10 seconds", jitter: str = ARRIVAL_JITTER) -> DataFrame:
+def tumbling_hashtag_counts(feed: DataFrame, size: str = "10 seconds") -> DataFrame:
     """Lower-cased hashtag counts in tumbling windows of arrival time."""
-    posts = parsed_posts(feed).withWatermark("received_at", jitter)
+    posts = parsed_posts(feed)
     return P.windowed_counts(P.hashtag_occurrences(posts), "hashtag", "received_at", size)
 
 
-def hourly_hashtag_counts(feed: DataFrame, jitter: str = ARRIVAL_JITTER) -> DataFrame:
+def hourly_hashtag_counts(feed: DataFrame) -> DataFrame:
     """Lower-cased hashtag counts per hour of arrival time (input of the hourly top ten)."""
-    posts = parsed_posts(feed).withWatermark("received_at", jitter)
+    posts = parsed_posts(feed)
     return P.windowed_counts(P.hashtag_occurrences(posts), "hashtag", "received_at", "1 hour")
 
 
-def event_time_hashtag_counts(feed: DataFrame, lateness: str = "7 hours") -> DataFrame:
-    """Hourly hashtag counts by creation time; ``lateness`` must cover the latest arrival expected."""
-    posts = parsed_posts(feed).filter(F.col("created_at").isNotNull()).withWatermark("created_at", lateness)
+def event_time_hashtag_counts(feed: DataFrame) -> DataFrame:
+    """Hourly hashtag counts by creation time, however late a post arrives."""
+    posts = parsed_posts(feed).filter(F.col("created_at").isNotNull())
     counts = P.windowed_counts(P.hashtag_occurrences(posts, "created_at"), "hashtag", "created_at", "1 hour")
     return counts.select("window_start", "hashtag", "count")
 
@@ -76,10 +69,9 @@ def bounded_lateness_hashtag_counts(feed: DataFrame, bound_seconds: int = 3600)
     """Hourly hashtag counts by creation time, admitting posts at most ``bound_seconds`` late.
 
     The per-post bound decides admission, so the result does not depend on how
-    rows are grouped into micro-batches; the watermark only lets state go.
+    rows are grouped into micro-batches.
     """
-    posts = P.within_lateness(parsed_posts(feed), bound_seconds).withWatermark(
-        "created_at", f"{bound_seconds + 60} seconds")
+    posts = P.within_lateness(parsed_posts(feed), bound_seconds)
     counts = P.windowed_counts(P.hashtag_occurrences(posts, "created_at"), "hashtag", "created_at", "1 hour")
     return counts.select("window_start", "hashtag", "count")
 
@@ -89,30 +81,9 @@ def tracked_phrase_posts(feed: DataFrame, phrases: Sequence[tuple[int, str]]) ->
     return P.match_phrases(parsed_posts(feed), phrases)
 
 
-def first_arrivals(feed: DataFrame, jitter: str = ARRIVAL_JITTER) -> DataFrame:
-    """One row per post id with its earliest arrival, emitted once its re-delivery window has closed.
-
-    Deliveries of one post id form a session window whose gap is just over the
-    ten-minute re-delivery bound, so every delivery of a post joins the same
-    session; the earliest (received_at, text) is kept with ``min`` over a
-    struct. In append mode a session is emitted once the watermark passes its
-    end, so state holds only the posts of roughly the last ten minutes, and
-    everything runs inside the JVM.
-    """
-    gap = f"{REDELIVERY_WINDOW_SECONDS + 60} seconds"
-    posts = parsed_posts(feed).select("post_id", "received_at", "text").withWatermark("received_at", jitter)
-    sessions = posts.groupBy("post_id", F.session_window("received_at", gap)).agg(
-        F.min(F.struct("received_at", "text")).alias("first"))
-    return sessions.select("post_id", F.col("first.received_at").alias("received_at"), F.col("first.text").alias("text"))
-
-
-def pending_first_arrivals(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Posts the first-arrival stream still holds in open sessions, read from its checkpoint
-    with Spark's state data source (the aggregate's buffer is the ``min`` struct)."""
-    state = spark.read.format("statestore").load(checkpoint)
-    return state.select(F.col("key.post_id").alias("post_id"),
-                        F.col("value.min.received_at").alias("received_at"),
-                        F.col("value.min.text").alias("text"))
+def first_arrivals(feed: DataFrame) -> DataFrame:
+    """One row per post id with its earliest arrival."""
+    return P.first_arrivals(parsed_posts(feed))
 
 
 def start_to_files(df: DataFrame, path: str, checkpoint: str, output_mode: str = "append",
@@ -125,35 +96,35 @@ def start_to_files(df: DataFrame, path: str, checkpoint: str, output_mode: str =
     return w.start()
 
 
-def start_upserts(df: DataFrame, path: str, checkpoint: str, keys: Sequence[str],
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Write an aggregation in update mode: each micro-batch's changed rows go to their own
-    folder (``batch=<id>``, overwritten on replay, so a retried batch is not doubled).
+def write_partials(feed: DataFrame, summarize: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Write ``summarize`` of every micro-batch to its own folder (``batch=<id>``, overwritten on replay).
 
-    :func:`latest_values` reads the current value of every key back.
+    :func:`total_counts` and :func:`earliest_arrivals` combine the folders.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        summarize(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    w = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    w = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return w.trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL})).start()
 
 
-def latest_values(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """The last written value of every key of an update-mode sink.
-
-    Before the first micro-batch the folder does not exist yet; with
-    ``schema`` (the sink's columns) that reads as an empty result.
-    """
-    from datamill.sources.tables import is_directory
-
+def read_partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all micro-batches' folders; none before the first micro-batch."""
     if not is_directory(spark, path):
-        if schema is None:
-            raise FileNotFoundError(f"no micro-batch has been written to {path} yet")
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(path)
-    latest = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
-    return rows.join(latest, list(keys) + ["batch"]).drop("batch")
+    return spark.read.schema(schema).parquet(path).drop("batch")
+
+
+def total_counts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Counts over all micro-batches; ``schema`` names the key columns and ``count``."""
+    rows = read_partials(spark, path, schema)
+    return rows.groupBy(*[c for c in rows.columns if c != "count"]).agg(F.sum("count").alias("count"))
+
+
+def earliest_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """The first arrival of every post id over all micro-batches."""
+    return P.first_arrivals(read_partials(spark, path, "post_id bigint, received_at timestamp, text string"))
 
 
 def start_post_ingest(spark: SparkSession, feed: DataFrame, out_path: str, rejected_path: str, checkpoint_root: str,
@@ -168,13 +139,14 @@ def start_post_ingest(spark: SparkSession, feed: DataFrame, out_path: str, rejec
     return [good, bad]
 
 
-# Streams that aggregate: written as per-batch upserts, keyed as listed.
-AGGREGATE_STREAMS = {
-    "sliding-words": (sliding_word_counts, ["window_start", "word"]),
-    "tumbling-hashtags": (tumbling_hashtag_counts, ["window_start", "hashtag"]),
-    "hourly-hashtags": (hourly_hashtag_counts, ["window_start", "hashtag"]),
-    "event-time-hashtags": (event_time_hashtag_counts, ["window_start", "hashtag"]),
-    "bounded-lateness-hashtags": (bounded_lateness_hashtag_counts, ["window_start", "hashtag"]),
+# Streams whose micro-batches are summarized each on its own.
+PARTIAL_STREAMS = {
+    "sliding-words": sliding_word_counts,
+    "tumbling-hashtags": tumbling_hashtag_counts,
+    "hourly-hashtags": hourly_hashtag_counts,
+    "event-time-hashtags": event_time_hashtag_counts,
+    "bounded-lateness-hashtags": bounded_lateness_hashtag_counts,
+    "first-arrivals": first_arrivals,
 }
 
 
@@ -185,34 +157,15 @@ def start_named(spark: SparkSession, name: str, feed_dir: str, out: str, checkpo
     feed = read_feed_stream(spark, feed_dir, glob)
     if name == "ingest":
         return start_post_ingest(spark, feed, f"{out}/posts", f"{out}/rejected", checkpoint, trigger)
-    if name == "first-arrivals":
-        return [start_to_files(first_arrivals(feed), out, checkpoint, "append", trigger)]
     if name == "tracked-phrases":
         if phrases_path is None:
             raise ValueError("tracked-phrases needs the phrase table")
         phrases = P.collect_phrases(spark.read.parquet(phrases_path))
         return [start_to_files(tracked_phrase_posts(feed, phrases), out, checkpoint, "append", trigger)]
-    build, keys = AGGREGATE_STREAMS[name]
-    return [start_upserts(build(feed), out, checkpoint, keys, trigger)]
+    return [write_partials(feed, PARTIAL_STREAMS[name], out, checkpoint, trigger)]
 
 
 def top_hashtags_per_hour(spark: SparkSession, hourly_path: str, n: int = 10) -> DataFrame:
     """The current top ``n`` hashtags per hour from the ``hourly-hashtags`` stream's output."""
-    counts = latest_values(spark, hourly_path, ["window_start", "hashtag"],
-                           "window_start timestamp, window_end timestamp, hashtag string, count bigint")
+    counts = total_counts(spark, hourly_path, "window_start timestamp, window_end timestamp, hashtag string, count bigint")
     return P.top_per_window(counts, n)
-
-
-def write_window_counts(counts: DataFrame, path: str, checkpoint: str, keys: Sequence[str] = ("window_start",),
-                        output_mode: str = "update", trigger: dict | None = None) -> StreamingQuery:
-    """Emit a stream of window counts every trigger (10 seconds by default).
-
-    ``update`` writes each batch's changed counts as idempotent per-batch
-    upserts (read back with :func:`latest_values`); ``append`` writes each
-    window once, when the watermark has closed it.
-    """
-    if output_mode == "update":
-        return start_upserts(counts, path, checkpoint, list(keys), trigger)
-    if output_mode == "append":
-        return start_to_files(counts, path, checkpoint, "append", trigger)
-    raise ValueError("output_mode must be 'update' or 'append'")

@@ -71,7 +71,7 @@ def test_stream_command_catch_up(spark, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     for _ in range(2):  # the second run finds nothing new and adds nothing
         main(["stream", "tumbling-hashtags", base, out, ckpt, "--available-now", "--glob", "feed_posts.parquet"])
-    got = jobs.latest_values(spark, out, ["window_start", "hashtag"]).select("window_start", "window_end", "hashtag", "count")
+    got = jobs.total_counts(spark, out, "window_start timestamp, window_end timestamp, hashtag string, count bigint").select("window_start", "window_end", "hashtag", "count")
     want = posts.tumbling_hashtag_counts_batch(spark, base)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert os.path.isdir(os.path.join(ckpt, "offsets"))

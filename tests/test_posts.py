@@ -22,6 +22,10 @@ from tests.helpers import assert_same_rows
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0, tzinfo=dt.timezone.utc)
 
 
+WORDS = "window_start timestamp, window_end timestamp, word string, count bigint"
+TAGS = WORDS.replace("word", "hashtag")
+
+
 def record(i, text, created="Mon Mar 02 10:00:00 +0000 2026", tags=(), name="someone"):
     # Invented post records for the tests, shaped like the relay's JSON.
     rec = {"id": i, "created_at": created, "user": {"screen_name": name},
@@ -154,10 +158,9 @@ def test_stream_upserts_and_phrases(spark, landing):
     _land(staged, files, inbox)
     stream = jobs.read_feed_stream(spark, inbox, max_files_per_trigger=2)
     out = os.path.join(run, "sliding")
-    q = jobs.start_upserts(jobs.sliding_word_counts(stream), out, os.path.join(run, "ck1"),
-                           ["window_start", "word"], {"availableNow": True})
+    q = jobs.write_partials(stream, jobs.sliding_word_counts, out, os.path.join(run, "ck1"), {"availableNow": True})
     q.awaitTermination()
-    got = jobs.latest_values(spark, out, ["window_start", "word"]).select("window_start", "window_end", "word", "count")
+    got = jobs.total_counts(spark, out, WORDS).select("window_start", "window_end", "word", "count")
     assert_same_rows(got.collect(), plans.sliding_word_counts_batch(spark, scale_dir("sf0.001")).collect())
     phrases = P.collect_phrases(read_table(spark, scale_dir("sf0.001"), "tracked_phrases"))
     q = jobs.start_to_files(jobs.tracked_phrase_posts(stream, phrases), os.path.join(run, "phr"),
@@ -167,25 +170,6 @@ def test_stream_upserts_and_phrases(spark, landing):
                      plans.tracked_phrase_posts_batch(spark, scale_dir("sf0.001")).collect())
 
 
-def test_stream_first_arrivals(spark, landing):
-    root, staged, files, src = landing
-    run = tempfile.mkdtemp(prefix="datamill-run-", dir=root)
-    inbox = os.path.join(run, "inbox")
-    _land(staged, files, inbox)
-    q = jobs.start_to_files(jobs.first_arrivals(jobs.read_feed_stream(spark, inbox, max_files_per_trigger=1)),
-                            os.path.join(run, "first"), os.path.join(run, "ck"), trigger={"availableNow": True})
-    q.awaitTermination()
-    got = spark.read.parquet(os.path.join(run, "first"))
-    batch = P.first_arrivals(P.valid_posts(src))
-    latest = src.agg(F.max("received_at")).first()[0]
-    settled = batch.filter(F.col("received_at") < F.lit(latest - dt.timedelta(minutes=12)))
-    emitted = {r[0] for r in got.collect()}
-    assert got.count() == len(emitted)
-    settled_rows = settled.collect()
-    assert {r[0] for r in settled_rows} <= emitted
-    assert_same_rows(got.join(settled.select("post_id"), "post_id").collect(), settled_rows)
-
-
 def test_text_line_stream_counts_words(spark, tmp_path):
     from datamill.sources.streams import read_text_stream
 
@@ -225,33 +209,22 @@ def test_stream_jobs_equal_batch_twins(spark, name):
     assert_same_rows(streamed.collect(), batch.collect())
 
 
-def test_window_counts_survive_restart(spark, landing):
+@pytest.mark.parametrize("name, read, batch", [
+    ("tumbling-hashtags", lambda s, out: jobs.total_counts(s, out, TAGS), plans.tumbling_hashtag_counts_batch),
+    ("event-time-hashtags", lambda s, out: jobs.total_counts(s, out, TAGS.replace("window_end timestamp, ", "")),
+     plans.event_time_hashtag_counts_batch),
+    ("first-arrivals", jobs.earliest_arrivals, plans.deduplicated_post_stream_batch)])
+def test_streams_lose_nothing_newest_first_and_across_a_restart(spark, landing, name, read, batch):
     root, staged, files, src = landing
     run = tempfile.mkdtemp(prefix="datamill-run-", dir=root)
     inbox, out, ckpt = (os.path.join(run, x) for x in ("inbox", "out", "ckpt"))
-    for part in (files[:2], files[2:]):
+    newest_first = files[::-1]
+    for part in (newest_first[:3], newest_first[3:]):
         _land(staged, part, inbox)
-        q = jobs.start_upserts(jobs.tumbling_hashtag_counts(jobs.read_feed_stream(spark, inbox)), out, ckpt,
-                               ["window_start", "hashtag"], {"availableNow": True})
-        q.awaitTermination()
-    got = jobs.latest_values(spark, out, ["window_start", "hashtag"]).select("window_start", "window_end", "hashtag", "count")
-    assert_same_rows(got.collect(), plans.tumbling_hashtag_counts_batch(spark, scale_dir("sf0.001")).collect())
-
-
-def test_append_mode_emits_closed_windows_once(spark, landing):
-    root, staged, files, src = landing
-    run = tempfile.mkdtemp(prefix="datamill-run-", dir=root)
-    inbox, out = os.path.join(run, "inbox"), os.path.join(run, "out")
-    _land(staged, files, inbox)
-    q = jobs.write_window_counts(jobs.tumbling_hashtag_counts(jobs.read_feed_stream(spark, inbox, max_files_per_trigger=1)),
-                                 out, os.path.join(run, "ck"), output_mode="append", trigger={"availableNow": True})
-    q.awaitTermination()
-    got = spark.read.parquet(out)
-    batch = plans.tumbling_hashtag_counts_batch(spark, scale_dir("sf0.001"))
-    assert got.count() == got.select("window_start", "hashtag").distinct().count()
-    closed = batch.join(got.select("window_start").distinct(), "window_start", "left_semi")
-    assert_same_rows(got.collect(), closed.collect())
-    assert got.count() > 0.9 * batch.count()
+        feed = jobs.read_feed_stream(spark, inbox, max_files_per_trigger=1)
+        jobs.write_partials(feed, jobs.PARTIAL_STREAMS[name], out, ckpt, {"availableNow": True}).awaitTermination()
+    want = batch(spark, scale_dir("sf0.001"))
+    assert_same_rows(read(spark, out).select(*want.columns).collect(), want.collect())
 
 
 def test_stream_jobs_read_a_table_stored_as_a_folder(spark, tmp_path):
@@ -263,23 +236,19 @@ def test_stream_jobs_read_a_table_stored_as_a_folder(spark, tmp_path):
     assert_same_rows(plans.post_ingest(spark, base).collect(), plans.post_ingest_batch(spark, src).collect())
 
 
-def test_first_arrivals_survive_restart(spark, landing):
-    root, staged, files, src = landing
-    run = tempfile.mkdtemp(prefix="datamill-run-", dir=root)
-    inbox, out, ckpt = (os.path.join(run, x) for x in ("inbox", "out", "ckpt"))
-    for part in (files[:3], files[3:]):
-        _land(staged, part, inbox)
-        q = jobs.start_to_files(jobs.first_arrivals(jobs.read_feed_stream(spark, inbox)), out, ckpt,
-                                trigger={"availableNow": True})
-        q.awaitTermination()
-    got = spark.read.parquet(out).select("post_id", "received_at", "text").unionByName(
-        jobs.pending_first_arrivals(spark, ckpt))
-    assert_same_rows(got.collect(), P.first_arrivals(P.valid_posts(src)).collect())
+def test_counts_before_any_batch(spark, tmp_path):
+    empty = jobs.total_counts(spark, str(tmp_path / "nothing"), WORDS)
+    assert empty.count() == 0 and empty.columns == ["window_start", "window_end", "word", "count"]
 
 
-def test_latest_values_before_any_batch(spark, tmp_path):
-    empty = jobs.latest_values(spark, str(tmp_path / "nothing"), ["window_start", "word"],
-                               "window_start timestamp, window_end timestamp, word string, count bigint")
-    assert empty.count() == 0 and empty.columns == ["window_start", "window_end", "word", "count"]
-    with pytest.raises(FileNotFoundError):
-        jobs.latest_values(spark, str(tmp_path / "nothing"), ["window_start", "word"])
+def test_posts_are_judged_by_their_text_alone(spark):
+    # records made up for this test
+    good = ['{"text": "a"}', '{"text": "b", "id": "x", "user": 3}', '{"text": "c", "entities": {"hashtags": [{"text": "t", "indices": "z"}]}}',
+            ' {"text": ""} ']
+    bad = ['{"text": 5}', '{"text": {"a": 1}}', '{"text": null}', '{"id": 1}', '{"text": "a"} x', '{"text": "a"}{"text": "b"}',
+           '{"text": "a"}, {"text": "b"}', "{'text': 'a'}", '{"text": "a', '[{"text": "a"}]', '"text"', ""]
+    feed = spark.createDataFrame([(i, dt.datetime(2026, 3, 2), p) for i, p in enumerate(good + bad)],
+                                 "post_id long, received_at timestamp, payload string")
+    assert [r.text for r in P.valid_posts(feed).orderBy("post_id").collect()] == ["a", "b", "c", ""]
+    assert [r.payload for r in P.rejected_posts(feed).orderBy("post_id").collect()] == bad
+    assert P.valid_posts(feed).where("post_id = 2").first().hashtags == ["t"]
