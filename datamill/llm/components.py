@@ -23,6 +23,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(least.withColumnRenamed("least", "b")).distinct()
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other link; then nothing is left to do."""
+    ends = (edges.select(F.col("a").alias("node"), F.lit(1).alias("down"))
+            .unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("down"))))
+    links = ends.groupBy("node").agg(F.max("down").alias("down"), F.count("*").alias("n"))
+    return links.where("down = 1 and n > 1").count() == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest node reachable from each node that has a link.
 
@@ -32,10 +40,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     checkpoint folder; the number of steps grows with the logarithm of the longest path.
     """
     edges = edges.where("a <> b").select("a", "b").distinct()
-    before = None
     while True:
         edges = written(_small_star(_large_star(edges)), "components")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        if _only_stars(edges):
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
+
+
+def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components``, as :func:`connected_components` returns them, after adding ``links``."""
+    if links.isEmpty():
+        return components
+    known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.unionByName(links))

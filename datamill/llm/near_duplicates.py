@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from datamill.llm import rolling
-from datamill.llm.components import connected_components
+from datamill.llm.components import connected_components, merge_components
 from datamill.llm.storage import written
 
 BANDS, ROWS = 32, 6  # a pair of similarity 0.8 shares no band with a chance of 6 in 100,000
@@ -249,13 +249,12 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
         F.first("signature").alias("signature")), "classes")
     buckets = classes.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "value"))
-    links = _links(_meetings(buckets, 1), classes, texts, shingle, percent)
-    rest = _linkable(_mixed(buckets, connected_components(links)), texts, shingle, percent)
-    links = links.unionByName(_links(_meetings(rest, 2), classes, texts, shingle, percent))
-    rest = _mixed(rest, connected_components(links))
-    pairs = _across(rest, texts, shingle, percent)
-    links = links.unionByName(_links(pairs, classes, texts, shingle, percent))
-    components = connected_components(links).withColumnRenamed("node", "first")
+    components = connected_components(_links(_meetings(buckets, 1), classes, texts, shingle, percent))
+    rest = _linkable(_mixed(buckets, components), texts, shingle, percent)
+    components = merge_components(components, _links(_meetings(rest, 2), classes, texts, shingle, percent))
+    pairs = _across(_mixed(rest, components), texts, shingle, percent)
+    components = merge_components(components, _links(pairs, classes, texts, shingle, percent))
+    components = components.withColumnRenamed("node", "first")
     named = (classes.select(*whole, F.col("doc_id").alias("first")).join(components, "first", "left")
              .select(*whole, F.coalesce("component", "first").alias("component_id")))
     return (sketched.join(named, whole, "left")
