@@ -40,6 +40,9 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("country-report", help="survey CSV -> total-and-counts report")
     p.add_argument("survey_csv")
     p.add_argument("out")
+    for name in ("salary-stats", "country-report"):
+        sub.choices[name].add_argument("--columns", nargs=3, default=survey.SURVEY_COLUMNS,
+                                       metavar=("COUNTRY", "SALARY", "PERIOD"), help="the file's names of these columns")
     p = sub.add_parser("recommend", help="rating CSVs -> predictions CSV and error report")
     p.add_argument("train_csv")
     p.add_argument("test_csv")
@@ -54,10 +57,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("docs")
     p.add_argument("method", choices=["W", "T", "K", "B"])
     p.add_argument("out")
-    p = sub.add_parser("stream", help="start a feed stream over Parquet files landing in a folder")
+    p.add_argument("--clusters", type=int, help="number of clusters (5 for W and T, 8 for K and B)")
+    p.add_argument("--iterations", type=int, default=clustering.LLOYD_ROUNDS)
+    p = sub.add_parser("stream", help="start a stream over files landing in a folder: posts as Parquet, or text lines")
     p.add_argument("name", choices=["ingest", "first-arrivals", "tracked-phrases", "sliding-words",
                                     "tumbling-hashtags", "hourly-hashtags", "event-time-hashtags",
-                                    "bounded-lateness-hashtags"])
+                                    "bounded-lateness-hashtags", "line-words"])
     p.add_argument("feed_dir")
     p.add_argument("out")
     p.add_argument("checkpoint")
@@ -71,15 +76,15 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "table-job":
         table_jobs()[args.name](spark, args.base_dir).write.mode("overwrite").parquet(args.out)
     elif args.command == "salary-stats":
-        survey.salary_stats_job(spark, args.survey_csv, args.out)
+        survey.salary_stats_job(spark, args.survey_csv, args.out, args.columns)
     elif args.command == "country-report":
-        survey.country_response_report_job(spark, args.survey_csv, args.out)
+        survey.country_response_report_job(spark, args.survey_csv, args.out, args.columns)
     elif args.command == "recommend":
         ratings.recommender_job(spark, args.train_csv, args.test_csv, args.out_dir, args.model)
     elif args.command == "itemsets":
         itemsets.itemset_job(spark, args.lines, args.support, args.out, args.method)
     elif args.command == "cluster":
-        clustering.clustering_job(spark, args.docs, args.method, args.out)
+        clustering.clustering_job(spark, args.docs, args.method, args.out, args.clusters, args.iterations)
     elif args.command == "stream":
         from datamill.streaming import jobs
 

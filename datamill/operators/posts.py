@@ -7,9 +7,9 @@ in :mod:`datamill.streaming` only add sources, watermarks, triggers and sinks.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,60 +83,30 @@ def windowed_counts(events: DataFrame, key: str, time_col: str, size: str, slide
 
 
 def phrase_match_ids(text: Column, phrases: Sequence[tuple[int, str]]) -> Column:
-    """Sorted ids of the phrases whose lower-cased form occurs in the lower-cased text."""
-    low = F.lower(text)
-    hits = [F.when(F.contains(low, F.lower(F.lit(p))), F.lit(int(i))) for i, p in sorted(phrases)]
-    if not hits:
-        return F.array().cast("array<bigint>")
-    return F.array_sort(F.filter(F.array(*hits), lambda x: x.isNotNull())).cast("array<bigint>")
-
+    """Sorted ids of the phrases whose lower-cased form occurs in the lower-cased text.
 
-# Above this many tracked phrases the per-phrase expression gets too wide and
-# matching switches to an Aho-Corasick automaton in Arrow batches.
-EXPRESSION_PHRASE_LIMIT = 1000
+    The phrases are one constant array, so the expression stays as small for thousands of them.
+    """
+    low = F.lower(text)
+    tracked = F.from_json(F.lit(json.dumps([{"id": int(i), "phrase": p} for i, p in sorted(phrases)])),
+                          "array<struct<id: bigint, phrase: string>>")
+    return F.transform(F.filter(tracked, lambda p: F.contains(low, F.lower(p["phrase"]))), lambda p: p["id"])
 
 
 def collect_phrases(phrases: DataFrame, id_col: str = "phrase_id", text_col: str = "phrase") -> list[tuple[int, str]]:
-    """The tracked-phrase configuration as (id, phrase) pairs; it is a small, fixed table."""
-    rows = phrases.select(id_col, text_col).limit(1_000_000 + 1).collect()
+    """The tracked-phrase configuration as (id, phrase) pairs, without null phrases.
+
+    It is a table that people keep, of at most a million rows; a larger one is refused, never cut.
+    """
+    rows = phrases.select(id_col, text_col).dropna().limit(1_000_000 + 1).collect()
     if len(rows) > 1_000_000:
         raise ValueError("more than a million tracked phrases; split the configuration")
     return [(int(r[0]), str(r[1])) for r in rows]
 
 
-def _automaton_udf(phrases: Sequence[tuple[int, str]]):
-    import ahocorasick
-
-    by_text: dict[str, list[int]] = {}
-    for i, p in phrases:
-        by_text.setdefault(p.lower(), []).append(int(i))
-    automaton = ahocorasick.Automaton()
-    for text, ids in by_text.items():
-        automaton.add_word(text, ids)
-    automaton.make_automaton()
-
-    @F.pandas_udf("array<bigint>")
-    def match(texts: pd.Series) -> pd.Series:
-        out = []
-        for t in texts:
-            if t is None:
-                out.append([])
-                continue
-            found = set()
-            for _, ids in automaton.iter(t.lower()):
-                found.update(ids)
-            out.append(sorted(found))
-        return pd.Series(out)
-
-    return match
-
-
 def match_phrases(posts: DataFrame, phrases: Sequence[tuple[int, str]]) -> DataFrame:
     """Posts whose lower-cased text contains a lower-cased tracked phrase, with the matching ids."""
-    if len(phrases) <= EXPRESSION_PHRASE_LIMIT:
-        ids = phrase_match_ids(F.col("text"), phrases)
-    else:
-        ids = _automaton_udf(phrases)(F.col("text"))
+    ids = phrase_match_ids(F.col("text"), phrases)
     return posts.select("post_id", "received_at", ids.alias("phrase_ids")).filter(F.size("phrase_ids") > 0)
 
 

@@ -102,25 +102,28 @@ def bisecting_kmeans_report(spark: SparkSession, base_dir: str, slots: int = LIB
     return _library_report(spark, base_dir, "bisecting", slots)
 
 
-def clustering_job(spark: SparkSession, docs_path: str, method: str, out_path: str) -> DataFrame:
+def clustering_job(spark: SparkSession, docs_path: str, method: str, out_path: str, k: int | None = None,
+                   iterations: int = LLOYD_ROUNDS) -> DataFrame:
     """Whole job on a one-document-per-line file: cluster and write the JSON report.
 
     ``method`` is ``W`` (Lloyd on word counts), ``T`` (Lloyd on TF-IDF), ``K``
-    (MLlib k-means) or ``B`` (bisecting k-means).
+    (MLlib k-means) or ``B`` (bisecting k-means). ``k`` is 5 for the first two
+    and 8 for the others, unless given; ``iterations`` is the most rounds.
     """
     from datamill.sources.files import read_documents
 
+    k = k or (LLOYD_K if method in ("W", "T") else LIBRARY_K)
     # Line ids come from the file split; checkpointing fixes them once for every later pass.
     docs = cut_lineage(read_documents(spark, docs_path))
     if method in ("W", "T"):
         vectors = T.count_vectors(docs) if method == "W" else T.tfidf(docs)
-        result = K.kmeans_lloyd(vectors, docs, LLOYD_K, LLOYD_ROUNDS)
-        summary = K.cluster_summary(result.assignment, K.top_terms(result.centroids, "cluster", "weight", 10), LLOYD_K)
+        result = K.kmeans_lloyd(vectors, docs, k, iterations)
+        summary = K.cluster_summary(result.assignment, K.top_terms(result.centroids, "cluster", "weight", 10), k)
         name = "Lloyd k-means, " + ("word counts" if method == "W" else "TF-IDF")
     else:
         features = T.hashed_features(docs, LIBRARY_SLOTS, idf=True)
-        assignment = M.fit_and_assign(features, "kmeans" if method == "K" else "bisecting", LIBRARY_K)
-        summary = K.cluster_summary(assignment, _top_words(assignment, docs).select("cluster", "rank", "term"), LIBRARY_K)
+        assignment = M.fit_and_assign(features, "kmeans" if method == "K" else "bisecting", k, iterations)
+        summary = K.cluster_summary(assignment, _top_words(assignment, docs).select("cluster", "rank", "term"), k)
         name = "K-Means" if method == "K" else "Bisecting K-Means"
     reports.write_cluster_report(summary, name, out_path)
     return summary

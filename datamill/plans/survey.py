@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,11 +81,13 @@ SELECT CAST(row_number() OVER (ORDER BY grp, k) AS INTEGER) AS line_no, line FRO
 """
 
 
-def country_response_report_job(spark: SparkSession, survey_path: str, out_path: str) -> DataFrame:
+def country_response_report_job(spark: SparkSession, survey_path: str, out_path: str,
+                                columns: Sequence[str] = SURVEY_COLUMNS) -> DataFrame:
     """Whole count-by-country job on a survey CSV: read, filter, count, write the report."""
     from datamill.sources.files import read_survey_csv
 
-    counts = survey.count_by_key(survey.drop_sentinels(read_survey_csv(spark, survey_path)), "country", "respondents")
+    responses = read_survey_csv(spark, survey_path, columns)
+    counts = survey.count_by_key(survey.drop_sentinels(responses), "country", "respondents")
     reports.write_count_report(counts, out_path)
     return counts
 
@@ -114,11 +118,12 @@ FROM g
 """
 
 
-def salary_stats_job(spark: SparkSession, survey_path: str, out_path: str) -> DataFrame:
+def salary_stats_job(spark: SparkSession, survey_path: str, out_path: str,
+                     columns: Sequence[str] = SURVEY_COLUMNS) -> DataFrame:
     """Whole salary job on a survey CSV: statistics written as one headerless CSV file."""
     from datamill.sources.files import read_survey_csv
 
-    stats = survey.salary_stats(read_survey_csv(spark, survey_path, SURVEY_COLUMNS), "country")
+    stats = survey.salary_stats(read_survey_csv(spark, survey_path, columns), "country")
     reports.write_stats_csv(stats, out_path)
     return stats
 

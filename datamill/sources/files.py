@@ -18,10 +18,10 @@ def read_survey_csv(
     path: str,
     columns: Sequence[str] = ("country", "salary", "salary_type"),
 ) -> DataFrame:
-    """Read a header CSV as strings and keep the named columns (by name, not position)."""
+    """Read a header CSV as strings; ``columns`` names its country, salary and pay-period columns, in that order."""
     df = spark.read.csv(path, header=True, inferSchema=False, quote='"', escape='"', multiLine=False,
                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    return df.select(*[F.col(f"`{c}`") for c in columns])
+    return df.select(*[F.col(f"`{c}`").alias(name) for c, name in zip(columns, ("country", "salary", "salary_type"), strict=True)])
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:

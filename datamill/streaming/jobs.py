@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from datamill.functions.text import tokens
 from datamill.operators import posts as P
+from datamill.sources.streams import read_text_stream
 from datamill.sources.tables import is_directory
 
 FEED_SCHEMA = "post_id bigint, received_at timestamp, payload string"
@@ -150,10 +152,21 @@ PARTIAL_STREAMS = {
 }
 
 
+def line_word_counts(lines: DataFrame) -> DataFrame:
+    """Case-sensitive word counts of text lines (``text``)."""
+    return lines.select(F.explode(tokens(F.col("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
 def start_named(spark: SparkSession, name: str, feed_dir: str, out: str, checkpoint: str,
                 phrases_path: str | None = None, trigger: dict | None = None,
                 glob: str = "*.parquet") -> list[StreamingQuery]:
-    """Start one of the feed streams by name, reading Parquet files matching ``glob`` in ``feed_dir``."""
+    """Start one of the streams by name, reading files matching ``glob`` in ``feed_dir``.
+
+    They are Parquet files of the post feed or, for ``line-words``, plain text files.
+    """
+    if name == "line-words":
+        lines = read_text_stream(spark, "text", feed_dir, pathGlobFilter=glob, maxFilesPerTrigger=FILES_PER_TRIGGER)
+        return [write_partials(lines, line_word_counts, out, checkpoint, trigger)]
     feed = read_feed_stream(spark, feed_dir, glob)
     if name == "ingest":
         return start_post_ingest(spark, feed, f"{out}/posts", f"{out}/rejected", checkpoint, trigger)

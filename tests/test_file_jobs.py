@@ -24,6 +24,9 @@ def test_country_report_and_stats_from_csv(spark, tmp_path):
     lines = _text(tmp_path / "stats").splitlines()
     assert lines == ['"Kestrel Islands, Republic of",1,18000,18000,18000.0', "Norvania,1,5200,5200,5200.0",
                      "Norvania ,1,0,0,0.5"]
+    csv.write_text(csv.read_text().replace("country,salary,salary_type", "Country,Salary,SalaryType"))
+    main(["salary-stats", str(csv), str(tmp_path / "named"), "--columns", "Country", "Salary", "SalaryType"])
+    assert _text(tmp_path / "named").splitlines() == lines
 
 
 def test_recommend_from_csv(spark, tmp_path):
@@ -54,6 +57,8 @@ def test_itemsets_and_cluster_from_text(spark, tmp_path):
         report = json.loads(_text(tmp_path / f"c{method}"))
         assert sum(c["size"] for c in report["clusters"]) == 4
         assert abs(sum(c["error"] for c in report["clusters"]) - report["WSSSE"]) < 1e-9
+        main(["cluster", str(docs), method, str(tmp_path / f"two{method}"), "--clusters", "2", "--iterations", "3"])
+        assert len(json.loads(_text(tmp_path / f"two{method}"))["clusters"]) == 2
 
 
 def test_table_job_names():
@@ -75,3 +80,15 @@ def test_stream_command_catch_up(spark, tmp_path):
     want = posts.tumbling_hashtag_counts_batch(spark, base)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert os.path.isdir(os.path.join(ckpt, "offsets"))
+
+
+def test_stream_command_counts_words_of_text_lines(spark, tmp_path):
+    from datamill.streaming import jobs
+
+    inbox, out = tmp_path / "lines", str(tmp_path / "out")
+    inbox.mkdir()
+    for name, text in (("a.txt", "b a a\n"), ("b.txt", "a A\n\n")):  # the second file arrives after a restart
+        (inbox / name).write_text(text)
+        main(["stream", "line-words", str(inbox), out, str(tmp_path / "ck"), "--available-now", "--glob", "*.txt"])
+    counts = {r["word"]: r["count"] for r in jobs.total_counts(spark, out, "word string, count bigint").collect()}
+    assert counts == {"a": 3, "b": 1, "A": 1}

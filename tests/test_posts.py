@@ -83,9 +83,11 @@ def test_phrase_matching(spark):
             (3, T0, record(3, "rainy day")), (4, T0, record(4, "ÉTÉ CHAUD")), (5, T0, record(5, "nothing"))]
     got = {r[0]: list(r[2]) for r in P.match_phrases(P.valid_posts(feed(spark, rows)), phrases).collect()}
     assert got == {1: [1, 5], 2: [2], 4: [6]}
-    many = phrases + [(100 + i, f"zz{i}zz") for i in range(P.EXPRESSION_PHRASE_LIMIT)]
+    many = phrases + [(100 + i, f"zz{i}zz") for i in range(5000)]
     got2 = {r[0]: list(r[2]) for r in P.match_phrases(P.valid_posts(feed(spark, rows)), many).collect()}
     assert got2 == got
+    everywhere = P.match_phrases(P.valid_posts(feed(spark, rows)), [*many, (99, "")]).collect()
+    assert {r[0]: list(r[2]) for r in everywhere} == {i: got.get(i, []) + [99] for i in range(1, 6)}
 
 
 def test_first_arrivals(spark):

@@ -109,7 +109,7 @@ def test_split_hot_join_equals_plain_join(spark):
     big = spark.createDataFrame([("hot", i) for i in range(500)] + [(f"c{i}", i) for i in range(50)] + [(None, 1)], "k string, v long")
     other = spark.createDataFrame([("hot", "H"), ("c1", "x"), ("c2", "y")], "k string, w string")
     for how in ("inner", "left"):
-        a = sorted(map(tuple, split_hot_join(big, other, "k", how, share=0.1, salts=4).select("k", "v", "w").collect()), key=repr)
+        a = sorted(map(tuple, split_hot_join(big, other, "k", how, rows_per_task=125).select("k", "v", "w").collect()), key=repr)
         b = sorted(map(tuple, big.join(other, "k", how).select("k", "v", "w").collect()), key=repr)
         assert a == b
 

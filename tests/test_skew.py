@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from datamill.operators import partitions
-from datamill.operators.skew import hot_keys, split_hot_join
+from datamill.operators.skew import hot_keys, join_in_blocks, split_hot_join
 
 
 def test_hot_key_is_split_across_tasks(spark):
@@ -28,9 +28,9 @@ def _check_split(spark):
         F.col("id").alias("v"))
     other = spark.range(1000).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("k"), F.col("id").alias("w")) \
         .unionByName(spark.createDataFrame([("hot", -1)], "k string, w long"))
-    hot = {r["k"] for r in hot_keys(big, ["k"], share=0.01).collect()}
+    hot = {r["k"] for r in hot_keys(big, ["k"], rows_per_task=1000).collect()}
     assert hot == {"hot"}
-    joined = split_hot_join(big, other, "k", salts=16)
+    joined = split_hot_join(big, other, "k", rows_per_task=600)
     unsplit = big.join(other, "k").filter(F.col("k") == "hot").groupBy(F.spark_partition_id()).count().collect()
     assert len(unsplit) == 1
     assert joined.count() == n
@@ -48,11 +48,23 @@ def test_hot_key_bucket_load_is_whole(spark):
     assert sum(r["lines"] for r in load) == 9000 and len(load) == 64
 
 
-def test_quadratic_keys_get_more_sub_keys(spark):
-    from datamill.operators.skew import hot_keys
+def test_keys_are_split_by_rows_whatever_their_share(spark):
+    df = spark.range(30000).select(F.when(F.col("id") < 250, F.lit("small share")).otherwise(
+        (F.col("id") % 400).cast("string")).alias("k"), "id")
+    hot = {r["k"]: r["_nsalt"] for r in hot_keys(df, ["k"], rows_per_task=100).collect()}
+    assert hot == {"small share": 3}
 
-    df = spark.range(2000).select(F.when(F.col("id") < 1500, F.lit("heavy")).otherwise(
-        F.when(F.col("id") < 1700, F.lit("mid")).otherwise((F.col("id") % 7).cast("string"))).alias("u"))
-    hot = {r["u"]: r["_nsalt"] for r in hot_keys(df, ["u"], share=0.05, salts=2, pairs_per_task=50_000).collect()}
-    # heavy: 1500^2 / 50000 = 45 sub-keys; mid: 200^2 pairs fit in one task, so it stays whole.
-    assert hot == {"heavy": 45}
+
+def test_blocks_pair_every_row_once_and_bound_each_task(spark):
+    rows = spark.range(900).select(F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 200).cast("string")).alias("k"), "id")
+    counts = rows.groupBy("k").agg(F.count("*").alias("n"))
+    left, right = rows.withColumnRenamed("id", "a"), rows.withColumnRenamed("id", "b")
+    met = join_in_blocks(left, right, "k", counts, "n", block_rows=50)
+    assert sorted(map(tuple, met.select("k", "a", "b").collect())) == sorted(map(tuple, left.join(right, "k").collect()))
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tasks = met.where("k = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    assert sum(r["count"] for r in tasks) == 300 * 300
