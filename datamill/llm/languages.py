@@ -198,14 +198,17 @@ def fit_language_models(labelled: DataFrame, sample: int = 2000, sequences: int
                         tolerance: float = 0.5) -> tuple[LanguageModels, dict[str, float]]:
     """Models of the languages in ``labelled`` (``text``, ``lang``), and each one's rejection limit.
 
-    At most ``sample`` whole texts per language are counted, chosen by their hash, and at most the
+    At most ``sample`` different whole texts per language are counted, chosen by their hash, and at most the
     ``sequences`` most frequent character sequences per language are kept; these bound the model,
     whatever the size of the table. The limit lies the share ``tolerance`` of the way from the sample's
     mean cross-entropy to that of letters drawn at random. Rows with a null or empty text or a null language are left out.
     """
     first = Window.partitionBy("lang").orderBy("by_chance", "text")
-    texts = (labelled.where("lang is not null and text is not null and text != ''").select("lang", "text")
-             .withColumn("by_chance", F.xxhash64("text"))
+    usable = labelled.where("lang is not null and text is not null and text != ''").select("lang", "text")
+    sizes = F.broadcast(usable.groupBy("lang").agg(F.count("*").alias("rows")))  # one row per language
+    # only some thousand texts of a language, however large, are sorted in one task
+    texts = (usable.withColumn("by_chance", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53).join(sizes, "lang")
+             .where(F.col("by_chance") * F.col("rows") < 4 * sample).select("lang", "text", "by_chance").distinct()
              .withColumn("place", F.row_number().over(first)).where(F.col("place") <= sample).select("lang", "text"))
     frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "key")
     counts = (texts.mapInArrow(_count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
