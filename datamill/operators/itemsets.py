@@ -251,6 +251,23 @@ def fpgrowth(baskets: DataFrame, support: int, n_baskets: int | None = None) ->
         F.col("freq").cast("bigint").alias("support"))
 
 
+def association_rules(itemsets: DataFrame, n_baskets: int, confidence: float = 0.5) -> DataFrame:
+    """Rules 'baskets with the antecedent also hold the consequent' of at least ``confidence``.
+
+    ``itemsets`` (items, size, support) holds every frequent set of ``n_baskets`` baskets. As all parts
+    of a frequent set are frequent, the counts of both sides of a rule are looked up there and no
+    basket is read again. Returns antecedent (sorted), consequent, support, confidence and lift.
+    """
+    known = itemsets.select(F.col("items").alias("antecedent"), F.col("support").alias("_with_antecedent"))
+    single = itemsets.filter(F.col("size") == 1).select(F.get("items", F.lit(0)).alias("consequent"), F.col("support").alias("_with_consequent"))
+    split = itemsets.filter(F.col("size") > 1).select("items", "support", F.explode("items").alias("consequent"))
+    rules = split.select(F.filter("items", lambda x: x != F.col("consequent")).alias("antecedent"), "consequent", "support")
+    share = F.col("support") / F.col("_with_antecedent")
+    return rules.join(known, "antecedent").join(single, "consequent").filter(share >= confidence).select(
+        "antecedent", "consequent", "support", share.alias("confidence"),
+        (share * n_baskets / F.col("_with_consequent")).alias("lift"))
+
+
 def order_itemsets(itemsets: DataFrame) -> DataFrame:
     """Adds ``rank``: the position of each itemset within its size, by its sorted item list."""
     from pyspark.sql import Window

@@ -185,13 +185,15 @@ def kmeans_lloyd(vectors: DataFrame, docs: DataFrame, k: int = 5, max_iter: int
         per = cur.groupBy("cluster").agg(F.count(F.lit(1)).alias("m"), F.count_if("_changed").alias("c")).collect()
         sizes = {int(r["cluster"]): int(r["m"]) for r in per}
         cur = cur.select("doc_id", "cluster", "distance_sq")
-        if prev is not None and sum(int(r["c"]) for r in per) == 0:
+        if sum(int(r["c"]) for r in per) == 0:
             break
         wide = cut_lineage(_update_wide(vectors, cur, wide, k, sizes))
         cc, n_rows = _wide_stats(wide, k)
         prev = cur
     final = cut_lineage(_assign_wide(vectors, docs, wide, k, cc, n_rows))
     centroids = cut_lineage(_long_form(wide, k))
+    vectors.unpersist()
+    docs.unpersist()
     return LloydResult(final, centroids, rounds)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from datamill.functions.text import hashtags, tokens
@@ -125,14 +125,27 @@ def first_arrivals(posts: DataFrame) -> DataFrame:
 
 def top_per_window(counts: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` largest counts per window_start, ties by hashtag ascending."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("window_start").orderBy(F.col("count").desc(), F.col("hashtag").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w))
     return ranked.filter(F.col("rank") <= n).select(
         "window_start", F.col("rank").cast("int").alias("rank"), "hashtag", "count")
 
 
+def rising_per_hour(hourly: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` hashtags of each hour whose count grew most over the hour before, ties by hashtag ascending.
+
+    Each hour's counts are also taken off the next hour, so one aggregate gives every rise.
+    """
+    now = hourly.select("window_start", "hashtag", "count", F.col("count").alias("rise"))
+    before = hourly.select((F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_start"), "hashtag",
+                           F.lit(0).cast("bigint").alias("count"), (-F.col("count")).alias("rise"))
+    risen = now.unionByName(before).groupBy("window_start", "hashtag").agg(
+        F.sum("count").alias("count"), F.sum("rise").alias("rise")).filter(F.col("rise") > 0)
+    w = Window.partitionBy("window_start").orderBy(F.col("rise").desc(), F.col("hashtag").asc())
+    return risen.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n).select(
+        "window_start", F.col("rank").cast("int").alias("rank"), "hashtag", "count", "rise")
+
+
 def within_lateness(posts: DataFrame, bound_seconds: int) -> DataFrame:
     """Posts with a creation time that arrived at most ``bound_seconds`` after it."""
     lag = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("created_at"))

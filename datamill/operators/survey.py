@@ -23,6 +23,7 @@ from datamill.functions.salary import (
     truncate_saturated_int,
     truncate_toward_zero,
 )
+from datamill.functions.text import caseless
 
 
 def drop_sentinels(df: DataFrame, col: str = "salary", values: Sequence[str] = SENTINEL_SALARIES) -> DataFrame:
@@ -108,3 +109,14 @@ def salary_quantiles(
     q = F.percentile_approx("annual_salary", list(probabilities), accuracy)
     agg = annual.groupBy(key).agg(q.alias("_q"))
     return agg.select(key, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def merge_spellings(counts: DataFrame, key: str, count: str) -> DataFrame:
+    """Sum the counts of keys that differ only in case, outer white space or Unicode form.
+
+    Each group goes by its commonest spelling (ties: the first in binary order); ``spellings`` is their number.
+    """
+    commonest = F.struct(-F.col(count), F.col(key))
+    named = counts.withColumn("_name", caseless(F.col(key)))
+    return named.groupBy("_name").agg(F.min_by(key, commonest).alias(key), F.count(key).alias("spellings"),
+                                      F.sum(count).alias(count)).drop("_name")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +70,21 @@ def lloyd_kmeans_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _lloyd_report(spark, base_dir, "counts")
 
 
+def cluster_count_sweep(spark: SparkSession, base_dir: str, counts: Sequence[int] = (2, 3, 5, 8, 13),
+                        iterations: int = LLOYD_ROUNDS) -> DataFrame:
+    """Total error of seeded TF-IDF Lloyd k-means for several cluster counts, to choose one by."""
+    docs = _docs(spark, base_dir)
+    vectors = cut_lineage(T.tfidf(docs))
+    n = docs.count()
+    rows = []
+    for k in counts:
+        result = K.kmeans_lloyd(vectors, docs, max(1, min(k, n)), iterations)
+        clusters = result.assignment.groupBy("cluster").agg(F.count("*").alias("size"), F.sum("distance_sq").alias("error"))
+        rows.append(clusters.agg(F.coalesce(F.sum("error"), F.lit(0.0)).alias("wssse"), F.coalesce(F.max("size"), F.lit(0)).alias("largest"))
+                    .select(F.lit(k).alias("k"), F.lit(result.rounds).alias("rounds"), "wssse", "largest"))
+    return reduce(DataFrame.unionByName, rows)
+
+
 def lloyd_document_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final TF-IDF Lloyd cluster and squared distance of every review."""
     return _lloyd(spark, base_dir, "tfidf")[0].assignment

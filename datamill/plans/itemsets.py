@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from datamill.config import cut_lineage
 from datamill.functions.text import hashtags, tokens
 from datamill.operators import itemsets as I
 from datamill.operators import partitions
@@ -48,6 +49,12 @@ def son_frequent_itemsets(spark: SparkSession, base_dir: str, support: int | Non
     return I.son(baskets, s, n)
 
 
+def association_rules(spark: SparkSession, base_dir: str, confidence: float = 0.5, support: int | None = None) -> DataFrame:
+    """Rules between items of frequent sets, with support, confidence and lift."""
+    baskets, n, s = _baskets(spark, base_dir, support)
+    return I.association_rules(cut_lineage(I.son(baskets, s, n)), n, confidence)
+
+
 def apriori_itemsets_upto(spark: SparkSession, base_dir: str, max_size: int = 3, support: int | None = None) -> DataFrame:
     """Frequent itemsets of at most ``max_size`` items, level by level."""
     baskets, _, s = _baskets(spark, base_dir, support)
@@ -192,6 +199,16 @@ SELECT items, CAST(size AS INTEGER) AS size, CAST(n AS BIGINT) AS support FROM a
 SON_FREQUENT_ITEMSETS_SQL = _LEVELS_SQL + """
 SELECT items, CAST(size AS INTEGER) AS size, CAST(n AS BIGINT) AS support FROM allsets"""
 
+ASSOCIATION_RULES_SQL = _LEVELS_SQL + """, split AS (
+  SELECT items, n, unnest(items) AS consequent FROM allsets WHERE size > 1
+), rules AS (
+  SELECT list_filter(items, lambda x: x <> consequent) AS antecedent, consequent, n FROM split
+)
+SELECT r.antecedent, r.consequent, CAST(r.n AS BIGINT) AS support, r.n / a.n AS confidence,
+       r.n / a.n * (SELECT b FROM nb) / c.n AS lift
+FROM rules r JOIN allsets a ON a.items = r.antecedent JOIN allsets c ON c.items = [r.consequent]
+WHERE r.n / a.n >= 0.5"""
+
 APRIORI_ITEMSETS_UPTO_SQL = _LEVELS_SQL + """
 SELECT items, CAST(size AS INTEGER) AS size, CAST(n AS BIGINT) AS support FROM allsets WHERE size <= 3"""
 

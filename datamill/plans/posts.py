@@ -134,6 +134,16 @@ SELECT window_start, CAST(rk AS INTEGER) AS rank, hashtag, CAST(n AS BIGINT) AS
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n DESC, hashtag ASC) AS rk FROM hourly)
 WHERE rk <= 10"""
 
+RISING_HASHTAGS_SQL = "WITH" + _VALID_SQL + """, hourly AS (
+  SELECT date_trunc('hour', received_at) AS h, hashtag, count(*) AS n FROM tags GROUP BY 1, 2
+), risen AS (
+  SELECT a.h, a.hashtag, a.n, a.n - coalesce(b.n, 0) AS rise
+  FROM hourly a LEFT JOIN hourly b ON b.hashtag = a.hashtag AND b.h = a.h - INTERVAL 1 HOUR
+)
+SELECT h AS window_start, CAST(rk AS INTEGER) AS rank, hashtag, CAST(n AS BIGINT) AS count, CAST(rise AS BIGINT) AS rise FROM (
+  SELECT *, row_number() OVER (PARTITION BY h ORDER BY rise DESC, hashtag ASC) AS rk FROM risen WHERE rise > 0)
+WHERE rk <= 10"""
+
 DEDUPLICATED_POST_STREAM_SQL = "WITH" + _VALID_SQL + """
 SELECT post_id, min(received_at) AS received_at, arg_min(text, received_at) AS text FROM posts GROUP BY post_id"""
 
@@ -213,6 +223,11 @@ def top_hashtags_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.top_hashtags_per_hour(spark, out, 10)
 
 
+def rising_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten hashtags per hour that grew most over the hour before, from the stream of hourly counts."""
+    return jobs.rising_hashtags(spark, _run_stream(spark, base_dir, "hourly-hashtags"), 10)
+
+
 def event_time_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream of hourly hashtag counts by creation time; the final value of each."""
     out = _run_stream(spark, base_dir, "event-time-hashtags")

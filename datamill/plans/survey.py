@@ -60,6 +60,22 @@ GROUP BY country
 """
 
 
+def merged_country_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid respondents per country, its spellings merged under the commonest one."""
+    return survey.merge_spellings(country_response_counts(spark, base_dir), "country", "respondents")
+
+
+MERGED_COUNTRY_COUNTS_SQL = """
+WITH counts AS (
+  SELECT country, count(*) AS n FROM survey_responses
+  WHERE salary IS NULL OR salary NOT IN ('NA', '0') GROUP BY country
+)
+SELECT first(country ORDER BY n DESC, country) AS country, CAST(count(country) AS BIGINT) AS spellings,
+       CAST(sum(n) AS BIGINT) AS respondents
+FROM counts GROUP BY nfc_normalize(lower(nfc_normalize(trim(country))))
+"""
+
+
 def country_count_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The count-by-country report as numbered lines: total, then quoted countries in binary order."""
     return reports.count_report_lines(country_response_counts(spark, base_dir))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a (line_no, line) frame as one text file in line order."""
-    (lines.orderBy("line_no").coalesce(1).select("line").write.mode(mode).text(path))
+    (lines.repartition(1).sortWithinPartitions("line_no").select("line").write.mode(mode).text(path))
 
 
 def count_report_lines(counts: DataFrame, key: str = "country", count: str = "respondents") -> DataFrame:
@@ -51,7 +51,7 @@ def write_stats_csv(stats: DataFrame, path: str, key: str = "country", mode: str
     trailing spaces are kept, since 'X' and 'X ' are different countries;
     numbers are written as Spark formats them.
     """
-    (stats.orderBy(F.col(key).asc_nulls_last()).coalesce(1)
+    (stats.repartition(1).sortWithinPartitions(F.col(key).asc_nulls_last())
      .write.mode(mode).option("header", "false").option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 

@@ -178,7 +178,14 @@ def start_named(spark: SparkSession, name: str, feed_dir: str, out: str, checkpo
     return [write_partials(feed, PARTIAL_STREAMS[name], out, checkpoint, trigger)]
 
 
+_HOURLY = "window_start timestamp, window_end timestamp, hashtag string, count bigint"
+
+
 def top_hashtags_per_hour(spark: SparkSession, hourly_path: str, n: int = 10) -> DataFrame:
     """The current top ``n`` hashtags per hour from the ``hourly-hashtags`` stream's output."""
-    counts = total_counts(spark, hourly_path, "window_start timestamp, window_end timestamp, hashtag string, count bigint")
-    return P.top_per_window(counts, n)
+    return P.top_per_window(total_counts(spark, hourly_path, _HOURLY), n)
+
+
+def rising_hashtags(spark: SparkSession, hourly_path: str, n: int = 10) -> DataFrame:
+    """The ``n`` fastest-growing hashtags per hour from the ``hourly-hashtags`` stream's output."""
+    return P.rising_per_hour(total_counts(spark, hourly_path, _HOURLY), n)
