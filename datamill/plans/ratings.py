@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from datamill.config import cut_lineage
+from datamill.functions.hashing import hash_bucket
 from datamill.operators import als as A
 from datamill.operators import evaluation as E
 from datamill.operators import ratings as R
@@ -148,6 +151,28 @@ def als_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.evaluate(_als_scored(spark, base_dir))
 
 
+def als_parameter_search(spark: SparkSession, base_dir: str, ranks: Sequence[int] = (2, 5, 10),
+                         regularisations: Sequence[float] = (0.1, 0.3)) -> DataFrame:
+    """Error of the ALS recommender per rank and regularisation on a fifth of the training ratings, the best marked.
+
+    The fifth is picked by a hash of the pair and kept out of every fit and mean.
+    """
+    held_out = hash_bucket(F.concat(R.USER, F.lit(":"), R.ITEM), 5) == 0
+    ratings = _clean(spark, base_dir).filter(F.col("source") == "train")
+    dealt = cut_lineage(ratings.withColumn("source", F.when(held_out, "test").otherwise("train")))
+    train, pairs, dictionary = R.training(dealt), R.requested_pairs(dealt), cut_lineage(R.rating_id_dictionary(dealt))
+    rows = []
+    for rank in ranks:
+        for reg in regularisations:
+            model = A.fit_on_training(train, dictionary, rank=rank, reg=reg)
+            error = E.evaluate(A.predict_als(model, train, pairs, dictionary))
+            rows.append(error.select(F.lit(rank).alias("rank"), F.lit(float(reg)).alias("regularisation"), "pairs", "rmse"))
+    errors = cut_lineage(reduce(DataFrame.unionByName, rows))
+    best = errors.orderBy(F.col("rmse").asc_nulls_last(), "rank", F.desc("regularisation")).first()
+    chosen = (F.col("rank") == best["rank"]) & (F.col("regularisation") == best["regularisation"])
+    return errors.withColumn("best", chosen)
+
+
 def als_factor_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rank-2 latent factors of every training user and business."""
     valid, _ = _load(spark, base_dir)

@@ -9,7 +9,7 @@ import pytest
 from datamill.operators.itemsets import association_rules, fpgrowth
 from datamill.operators.posts import rising_per_hour
 from datamill.operators.survey import merge_spellings
-from datamill.plans import clustering
+from datamill.plans import clustering, ratings
 from tests.conftest import scale_dir
 
 
@@ -62,3 +62,10 @@ def test_sweep_with_more_clusters_than_documents(spark, tmp_path):
     path = str(tmp_path / "review_docs.parquet")
     spark.createDataFrame([(1, "a b"), (2, "c d")], "doc_id bigint, text string").write.parquet(path)
     assert [tuple(r) for r in clustering.cluster_count_sweep(spark, str(tmp_path), [1, 9]).orderBy("k").collect()][1] == (9, 2, 0.0, 1)
+
+
+def test_parameter_search_marks_the_lowest_error(spark):
+    rows = ratings.als_parameter_search(spark, scale_dir("sf0.001"), [1, 2], [0.1, 0.3]).collect()
+    assert {(r["rank"], r.regularisation) for r in rows} == {(1, 0.1), (1, 0.3), (2, 0.1), (2, 0.3)}
+    assert len({r.pairs for r in rows}) == 1 and rows[0].pairs > 0
+    assert [r.rmse for r in rows if r.best] == [min(r.rmse for r in rows)]
