@@ -205,10 +205,12 @@ def fit_language_models(labelled: DataFrame, sample: int = 2000, sequences: int
     """
     first = Window.partitionBy("lang").orderBy("by_chance", "text")
     usable = labelled.where("lang is not null and text is not null and text != ''").select("lang", "text")
-    sizes = F.broadcast(usable.groupBy("lang").agg(F.count("*").alias("rows")))  # one row per language
-    # only some thousand texts of a language, however large, are sorted in one task
+    # one row per language; copies don't count, as they leave the sample later
+    sizes = F.broadcast(usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("different")))
+    # only some thousand texts of a language, however large, are sorted in one task: four times the sample and
+    # some more, so that neither chance nor the error of the estimate leaves fewer texts than the sample takes
     texts = (usable.withColumn("by_chance", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53).join(sizes, "lang")
-             .where(F.col("by_chance") * F.col("rows") < 4 * sample).select("lang", "text", "by_chance").distinct()
+             .where(F.col("by_chance") * F.col("different") < 4 * sample + 50).select("lang", "text", "by_chance").distinct()
              .withColumn("place", F.row_number().over(first)).where(F.col("place") <= sample).select("lang", "text"))
     frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "key")
     counts = (texts.mapInArrow(_count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))

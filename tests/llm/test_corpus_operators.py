@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from datamill.llm.components import connected_components
 from datamill.llm.contamination import banded_edits, find_benchmark_items
-from datamill.llm.languages import identify_languages
+from datamill.llm.languages import fit_language_models, identify_languages
 from datamill.llm.licences import scan_licences
 from datamill.llm.near_duplicates import near_duplicates
 from datamill.llm.neighbors import nearest_neighbors
@@ -146,6 +146,17 @@ def test_languages_of_held_out_texts(spark, data_dir):
     assert {r.language.lang for r in identify_languages(odd, documents.limit(0)).collect()} == {"und"}
 
 
+def test_copies_of_one_text_leave_the_language_sample_whole(spark):
+    texts = [chr(0x4E00 + i) * 6 for i in range(60)]  # made up, each with a letter of its own
+    once = spark.createDataFrame([(t, "aa") for t in texts] + [("some other words", "bb")], "text string, lang string")
+    copies = spark.range(30_000).select(F.lit(texts[0]).alias("text"), F.lit("aa").alias("lang"))
+    want, want_limits = fit_language_models(once, sample=60)
+    model, limits = fit_language_models(once.unionByName(copies), sample=60)
+    assert model.languages == ["aa", "bb"] and len(model.seen[0]) > 60
+    assert all(np.array_equal(a, b) for a, b in zip(model.seen, want.seen))
+    assert limits == pytest.approx(want_limits)
+
+
 def test_packing_is_an_exact_round_trip(spark):
     rng = random.Random(6)
     words = ["The", "naïve", "ÉTÉ", "don't", "(x)", "3.14", "...", "<|endoftext|>", "日本", "Σας", "a,b", "é", "'s", "*'s", "end."]
