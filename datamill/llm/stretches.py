@@ -28,7 +28,7 @@ from datamill.llm.storage import written
 
 Units = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]  # texts -> flat units, units per text
 
-_BLOCKS = "seed long, content int, doc_id long, start int, count int"
+_BLOCKS = "seed long, content long, doc_id long, start int, count int"
 _FOUND = "seed int, doc_id long, start int, count int, repeated boolean"
 
 
@@ -63,7 +63,7 @@ def _blocks(units: Units, length: int, seed: int):
                 content = rolling.stretch_hashes(prefix, start, start + count - 1 + length)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes[chosen[runs]].view(np.int64)),
-                     pa.array((content >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                     pa.array(content.view(np.int64)),
                      pa.array(ids[doc[piece[runs]]]),
                      pa.array((start - offset[piece[runs]] + low[piece[runs]]).astype(np.int32)),
                      pa.array(count.astype(np.int32))],
@@ -84,15 +84,16 @@ def _compare(within: bool):
                  pa.array(repeated)], names=["seed", "doc_id", "start", "count", "repeated"])
 
         held = None  # the last content's first block, while no other content with its seed was seen
-        last = None  # seed and content of the last row, and the document in which that content began
+        last = None  # seed, content and count of the last row, and the document in which that content began
         for batch in batches:
             if not batch.num_rows:
                 continue
             seed, content, doc, start, count = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
             new_seed = np.r_[last is None or seed[0] != last[0], seed[1:] != seed[:-1]]
-            new = new_seed | np.r_[last is None or content[0] != last[1], content[1:] != content[:-1]]
+            new = new_seed | np.r_[last is None or (content[0], count[0]) != last[1:3],
+                                   (content[1:] != content[:-1]) | (count[1:] != count[:-1])]
             begins = np.maximum.accumulate(np.where(new, np.arange(len(seed)), -1))
-            first_doc = doc[begins] if last is None else np.where(begins < 0, last[2], doc[begins])
+            first_doc = doc[begins] if last is None else np.where(begins < 0, last[3], doc[begins])
             repeated = ~new if within else doc > first_doc
             firsts = np.flatnonzero(new)
             if held is not None and len(firsts):
@@ -108,7 +109,7 @@ def _compare(within: bool):
             shared |= ~new & ~repeated  # the same content again in its first document
             if len(firsts) and not shared[firsts[-1]]:
                 held = tuple(x[firsts[-1]: firsts[-1] + 1] for x in (seed, doc, start, count))
-            last = (seed[-1], content[-1], first_doc[-1])
+            last = (seed[-1], content[-1], count[-1], first_doc[-1])
             keep = np.flatnonzero(repeated | shared)
             if len(keep):
                 yield rows(seed[keep], doc[keep], start[keep], count[keep], repeated[keep])
@@ -149,7 +150,7 @@ def repeated_stretches(texts: DataFrame, units: Units, length: int, seed: int, w
     stretches from ``start`` on. Earlier means in a smaller ``doc_id`` or, if ``within`` is true,
     also further up in the same document.
     """
-    order = ["seed", "content", "doc_id", "start"]
+    order = ["seed", "content", "count", "doc_id", "start"]
     blocks = texts.mapInArrow(_blocks(units, length, seed), _BLOCKS)
     found = written(blocks.repartitionByRange(*order).sortWithinPartitions(*order)
                     .mapInArrow(_compare(within), _FOUND), "blocks")

@@ -64,6 +64,16 @@ def test_strings_that_started_earlier_go(documents):
     assert got == want
 
 
+def test_texts_that_share_less_than_a_passage_stay_whole(spark):
+    # made-up texts, chosen because half of the bits of their hashes agree
+    words = [f"the eight words that both of these texts share {n} a b c" for n in (179967, 206138, 144936, 348254)]
+    strings = [f"These are the forty-four bytes that both texts share {n}" for n in ("0055162", "0149286")]
+    passages = remove_repeated_passages(spark.createDataFrame(list(enumerate(words)), "doc_id long, text string"), 12)
+    assert {r.doc_id: r.kept_text for r in passages.collect()} == dict(enumerate(words))
+    cut = remove_repeated_strings(spark.createDataFrame(list(enumerate(strings)), "doc_id long, text string"), 60)
+    assert {r.doc_id: bytes(r.kept_bytes).decode() for r in cut.collect()} == dict(enumerate(strings))
+
+
 def test_line_windows_that_occurred_before_go(documents):
     seen, want = set(), {}
     for doc, text, *_ in _texts():
