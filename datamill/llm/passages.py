@@ -1,9 +1,8 @@
-"""Remove long passages that already stand in another document (seed and extend, on words).
+"""Remove long passages that already stand in another document (hashed windows of words).
 
-Anchors are winnowed seeds of ``SEED`` words: every passage of ``length`` words elects one, and
-equal passages elect the same. Documents meet on equal anchors; around each anchor the match is
-extended both ways, over every passage of the threshold length that holds the anchor, and the
-passages found join up to maximal repeats.
+Every passage of ``length`` words elects one of the runs of ``SEED`` words in it, and equal passages
+elect the same. Passages that share such a seed are compared by their hashes (see ``stretches``); those
+that an earlier document holds join up to the longest stretches both have.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from datamill.llm.rolling import word_hashes
 from datamill.llm.stretches import repeated_stretches
 
-SEED = 8  # words in an anchor; any value up to the passage length gives the same result
+SEED = 8  # words in a seed; any value up to the passage length gives the same result
 
 
 def covered(length: int, spans: list[dict] | None, stretch: int) -> np.ndarray:
