@@ -114,13 +114,17 @@ def scan_licences(documents: DataFrame, phrases: list[tuple[str, str]] = PHRASES
     votes = (scanned.select("doc_id", F.explode("hits").alias("hit")).select("doc_id", "hit.*").join(templates, ["run", "size"])
              .withColumn("diagonal", F.col("at") - F.col("item_at"))
              .groupBy("doc_id", "template", "label", "exact", "words", "size", "diagonal")
-             .agg(F.count("*").alias("votes")))
+             .agg(F.collect_set("item_at").alias("votes")))
     near = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(near) > 2, F.lit(True)) | F.col("exact")
+    item_at = F.col("item_at")
+    # words on several diagonals, as around a repeated piece, count once
     notices_found = (votes.withColumn("notice", F.sum(apart.cast("int")).over(near))
+                     .withColumn("item_at", F.explode("votes"))
+                     .withColumn("word", F.explode(F.sequence(item_at, (item_at + F.col("size") - 1).cast("int"))))
                      .groupBy("doc_id", "template", "label", "exact", "words", "notice")
-                     .agg(F.sum(F.col("votes") + F.col("size") - 1).alias("there"), F.min("diagonal").alias("at"))
-                     .withColumn("share", F.least(F.lit(1.0), F.col("there") / F.col("words")))
+                     .agg(F.size(F.collect_set("word")).alias("there"), F.min("diagonal").alias("at"))
+                     .withColumn("share", F.col("there") / F.col("words"))
                      .where(F.when(F.col("exact"), F.col("share") == 1).otherwise(F.col("share") > SHARE)))
     at = F.when(F.col("exact"), F.col("at"))
     found = notices_found.groupBy("doc_id").agg(

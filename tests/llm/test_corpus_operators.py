@@ -134,6 +134,11 @@ def test_licence_phrases_and_reworded_notices(spark):
                    6: (7, 0, None, None, "", "cc-by-nc")}
 
 
+def test_repeated_words_of_a_notice_count_once(spark):
+    row = scan_licences(_documents(spark, ["licensed under CC; under CC BY-SA"]), [], [("cc-by-nc", "licensed under cc by nc")]).first()
+    assert (row.labels, row.score) == ("", 0.0)
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     documents = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
     held_out = F.col("doc_id") % 5 == 0
