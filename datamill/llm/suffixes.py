@@ -1,12 +1,8 @@
-"""Remove byte strings that already occurred (longest-previous-factor arrays).
-
-The longest previous factor of a position is the longest string starting there that also starts
-earlier. It is found in suffix order: of all earlier positions, the nearest ones before and after
-share the longest prefix. To decide whether that factor reaches ``length`` bytes, suffixes need only
-be ordered by their first ``length`` bytes. Here they are ordered by a fingerprint of these bytes
-and then by position: strings that are equal so far are neighbours, the previous smaller position is
-the row before, and the next smaller one never has an equal prefix. So one distributed sort gives
-the array, cut off at ``length``.
+"""Remove byte strings that already occurred (hashed windows of bytes).
+
+A string of ``length`` bytes goes if it starts earlier as well. To find such strings no suffix array
+is needed: every window of ``length`` bytes is hashed, neighbouring windows that elect the same seed
+travel as one block, and equal blocks and windows are found by sorting their hashes (see ``stretches``).
 """
 
 from __future__ import annotations
@@ -22,7 +18,7 @@ from datamill.llm.passages import covered
 from datamill.llm.rolling import text_bytes
 from datamill.llm.stretches import repeated_stretches
 
-SEED = 44  # bytes in the string by which suffixes are sampled; any value up to length gives the same result
+SEED = 44  # bytes in the string by which windows are grouped; any value up to length gives the same result
 
 
 def _cut(length: int):
