@@ -15,7 +15,10 @@ from datamill.llm.near_duplicates import near_duplicates
 from datamill.llm.neighbors import nearest_neighbors
 from datamill.llm.packing import pack_documents
 from datamill.llm.passages import remove_repeated_passages
+from datamill.llm.storage import fresh_folder
 from datamill.llm.suffixes import remove_repeated_strings
+from datamill.llm.token_alignment import align_tokenizers, weigh_links
+from datamill.llm.warc import read_archives, resolve_revisits, write_archives
 from datamill.sources.tables import read_table
 
 
@@ -74,3 +77,23 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without runs of three lines that occurred before, with line counts."""
     return remove_repeated_lines(read_table(spark, base_dir, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, links judged by the whole corpus.
+
+    Both tokenizers are found in the folder that TOKENIZER_DIR names.
+    """
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokenizers(read_table(spark, base_dir, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages written to archives that hold every payload once, and what the archives say about them."""
+    pages = read_table(spark, base_dir, "pages")
+    path = fresh_folder(pages, "archives")
+    write_archives(pages, path)
+    return resolve_revisits(read_archives(spark, path))
