@@ -58,12 +58,14 @@ def _unchunked(body: Column) -> Column:
     return F.reduce(steps, F.struct(F.lit(1).alias("at"), F.lit(b"").alias("out")), add)["out"]
 
 
-def write_archives(pages: DataFrame, path: str, least: int = 100, date: datetime | None = None) -> None:
+def write_archives(pages: DataFrame, path: str, least: int = 100, date: datetime | None = None,
+                   compression: str = "none") -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to archives in the new folder ``path``.
 
     Of rows with equal payloads of at least ``least`` bytes, the one with the smallest ``page_id`` becomes a
     ``response``, the others ``revisit`` records that refer to it; shorter payloads are all stored. The payload is
     ``html`` in UTF-8, null as empty. Every record gets a new header; ``date`` (default: now) is its WARC-Date.
+    With ``compression`` (``gzip``, say) archives are smaller, but each is then read by one task.
 
     Repeated rows give repeated records with the same record id. Rows without ``page_id`` are stored whole and never
     referred to; a null ``url`` gives a record without target. Other columns are ignored.
@@ -75,8 +77,10 @@ def write_archives(pages: DataFrame, path: str, least: int = 100, date: datetime
     headers = written(rows.where((F.col("size") >= least) & F.col("page_id").isNotNull()).select("page_id", "url", "digest"), "page-headers")
     firsts = (headers.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("first"), F.count("*").alias("n"))
               .where(F.col("n") > 1))
-    revisits = (split_hot_join(headers, firsts.select("digest", "first"), "digest", hot=hot_from_counts(firsts, ["digest"], "n"))
-                .where(F.col("page_id") > F.col("first.page_id")).select("page_id", "digest", "first").dropDuplicates(["page_id", "digest"]))
+    # written first, so that Spark knows its size and moves the payloads only if it is large
+    revisits = written(split_hot_join(headers, firsts.select("digest", "first"), "digest", hot=hot_from_counts(firsts, ["digest"], "n"))
+                       .where(F.col("page_id") > F.col("first.page_id")).select("page_id", "digest", "first")
+                       .dropDuplicates(["page_id", "digest"]), "revisits")
     first = F.col("first")
     is_revisit = first.isNotNull()
     # a payload must not hold what separates records, nor complete it with the lines around it
@@ -96,7 +100,7 @@ def write_archives(pages: DataFrame, path: str, least: int = 100, date: datetime
         Content_Length=F.octet_length("block").cast("string"))
     (rows.join(revisits, ["page_id", "digest"], "left").withColumn("block", block)
      .select(F.concat(F.lit(VERSION + "\r\n"), header, F.lit(_END), "block").alias("value"))
-     .write.option("lineSep", _END).text(path))
+     .write.option("lineSep", _END).text(path, compression=compression))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

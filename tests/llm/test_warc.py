@@ -66,6 +66,13 @@ def test_archives_of_other_writers(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_compressed_archives(spark, tmp_path):
+    path = str(tmp_path / "zipped")
+    write_archives(spark.createDataFrame([(1, "u", LONG), (2, "v", LONG)], "page_id long, url string, html string"), path, compression="gzip")
+    assert list((tmp_path / "zipped").glob("*.gz"))
+    assert {(r.page_id, r.refers_to) for r in resolve_revisits(read_archives(spark, path)).collect()} == {(1, None), (2, 1)}
+
+
 def test_no_pages(spark, tmp_path):
     path = str(tmp_path / "none")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
