@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from datamill.llm.rolling import portions
 from datamill.llm.storage import written
 
-STRETCHES = 200_000  # aligned stretches a task keeps; more only costs aligning them again
+STRETCHES = 150_000  # aligned stretches a task keeps; more only costs aligning them again
+PORTION = 1 << 18  # bytes of text aligned at once; bounds a task's memory
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -173,7 +174,7 @@ class _Aligner:
 def _align(byte_level: Broadcast, pieces: Broadcast, kind: str):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = None
-        for batch in (part for whole in batches for part in portions(whole, 1)):
+        for batch in (part for whole in batches for part in portions(whole, 1, PORTION)):
             aligner = aligner or _Aligner(byte_level.value, pieces.value, kind)
             a, b, groups, text, linked, n = zip(*aligner.align(
                 [_BETWEEN_WORDS.split(t) if t else [] for t in batch.column(1).to_pylist()]))
