@@ -32,20 +32,22 @@ def parse_posts(feed: DataFrame, payload: str = "payload") -> DataFrame:
     values, empty when absent). Every other field is read on its own and is null where it is missing
     or of another type. Invalid records keep their raw payload so they can be set aside.
     """
-    # In an array, a second record or trailing text can't hide behind the first.
+    # The parser stops at the end of a value and ignores what follows. Text that ends neither an array nor an object
+    # around it, nor adds to the array, is exactly one value.
     record = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]")))
+    closed = F.try_parse_json(F.concat(F.lit('{"record":'), F.col(payload), F.lit("}"))).isNotNull()
 
     def value(path: str, kind: str = "string") -> Column:
         return F.try_variant_get(F.col("_r"), path, kind)
 
-    def string(path: str) -> Column:
-        return F.when(F.schema_of_variant(value(path, "variant")) == "STRING", value(path))
+    def string(path: str, of: Column | None = None) -> Column:
+        of = F.col("_r") if of is None else of
+        return F.when(F.schema_of_variant(F.try_variant_get(of, path, "variant")) == "STRING", F.try_variant_get(of, path, "string"))
 
-    tags = F.filter(F.transform(value("$[0].entities.hashtags", "array<variant>"), lambda h: F.try_variant_get(h, "$.text", "string")),
-                    lambda t: t.isNotNull())
+    tags = F.filter(F.transform(value("$[0].entities.hashtags", "array<variant>"), lambda h: string("$.text", h)), lambda t: t.isNotNull())
     return feed.withColumn("_r", record).select(
         *[c for c in feed.columns],
-        (string("$[0].text").isNotNull() & value("$[1]", "variant").isNull()).alias("valid"),
+        (string("$[0].text").isNotNull() & value("$[1]", "variant").isNull() & closed).alias("valid"),
         parse_created_at(string("$[0].created_at")).alias("created_at"),
         string("$[0].user.screen_name").alias("screen_name"),
         string("$[0].text").alias("text"),

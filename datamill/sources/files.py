@@ -7,21 +7,63 @@ tables, so every operator works on either.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files with a header, as text columns; quoted fields may span lines.
+
+    Spark's own reader takes such a file whole, in one task. Here all lines are read in parallel, and only those of
+    records that span lines are gathered. A line with an odd number of quotes opens such a record or closes it, so
+    the number of these lines in the blocks before tells where a block of the file begins.
+
+    A quote within a quoted field is doubled. An empty field is null, a quoted empty one is empty text. Lines end in a
+    line feed, with or without a carriage return; empty lines are skipped. All files have the first one's columns, and
+    fields that a record lacks are null. After a quote that is never closed, the rest of the file is one record.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), "value", (quotes % 2).alias("odd"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd")).select(  # a row for each block
+        "file", "block", F.coalesce(F.sum("odd").over(earlier), F.lit(0)).alias("before"))
+    above = Window.partitionBy("file", "block").orderBy("line")
+    turns = F.col("before") + F.sum("odd").over(above) - F.col("odd")
+    placed = lines.join(blocks, ["file", "block"]).select(
+        "file", "block", "line", "value", "odd", turns.alias("turns"), ((F.col("block") == 0) & (F.row_number().over(above) == 1)).alias("header"))
+    alone = (F.col("turns") % 2 == 0) & (F.col("odd") == 0)
+    parts = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
+    spanning = placed.where(~alone).groupBy("file", F.floor(F.col("turns") / 2)).agg(
+        F.array_join(F.transform(parts, lambda part: part["value"]), "\n").alias("value"), F.max("header").alias("header"))
+    records = placed.where(alone).select("value", "header").unionByName(spanning.select("value", "header")).where(~F.col("header"))
+    columns = spark.read.csv(path, header=True, multiLine=True, escape='"').columns
+    # whatever text stands for null must not be a field's own
+    options = {"escape": '"', "multiLine": "true", "nullValue": uuid.uuid4().hex,
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    record = F.regexp_replace("value", "\r$", "")
+    fields = F.from_csv(record, F.lit(", ".join(f"_{i} string" for i in range(len(columns)))), options)
+    return records.where(record != "").select(fields.alias("r")).select(
+        *[F.col(f"r._{i}").alias(name) for i, name in enumerate(columns)])
+
+
 def read_survey_csv(
     spark: SparkSession,
     path: str,
     columns: Sequence[str] = ("country", "salary", "salary_type"),
+    respondent: str | None = None,
 ) -> DataFrame:
-    """Read a header CSV as strings; ``columns`` names its country, salary and pay-period columns, in that order."""
-    df = spark.read.csv(path, header=True, inferSchema=False, quote='"', escape='"', multiLine=False,
-                        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    return df.select(*[F.col(f"`{c}`").alias(name) for c, name in zip(columns, ("country", "salary", "salary_type"), strict=True)])
+    """Read a survey export by its header; ``columns`` names its country, salary and pay-period columns, in that order.
+
+    With ``respondent``, the name of its id column, the ids come first as ``respondent_id``.
+    """
+    df = read_csv_records(spark, path)
+    ids = [F.col(f"`{respondent}`").cast("bigint").alias("respondent_id")] if respondent else []
+    return df.select(*ids, *[F.col(f"`{c}`").alias(name) for c, name in zip(columns, ("country", "salary", "salary_type"), strict=True)])
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -25,6 +25,15 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that Spark finished writing; none if there is no such path."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(hpath, "*/_SUCCESS"))
+    return [status.getPath().getParent().getName() for status in found or []]
+
+
 def stream_location(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
     """Folder and file-name pattern under which a file stream finds table ``name``'s files.
 

@@ -8,7 +8,8 @@ it stopped without losing or repeating rows.
 
 Counts and first arrivals keep no state. Every micro-batch writes its own partial result to its own
 folder, and readers combine the folders. So nothing is ever too late, whatever the order in which
-files arrive, and a replayed batch only overwrites itself.
+files arrive, and a replayed batch only overwrites itself. Now and then the results so far are merged
+into one folder, so reading them doesn't take longer as the stream goes on.
 """
 
 from __future__ import annotations
@@ -18,16 +19,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from datamill.functions.text import tokens
 from datamill.operators import posts as P
 from datamill.sources.streams import read_text_stream
-from datamill.sources.tables import is_directory
+from datamill.sources.tables import complete_folders
 
 FEED_SCHEMA = "post_id bigint, received_at timestamp, payload string"
 TRIGGER_INTERVAL = "10 seconds"
 # Files per micro-batch, so that a backlog is worked off in bounded steps.
 FILES_PER_TRIGGER = 1000
+# Micro-batches whose partial results are read one by one before they are merged.
+MERGE_EVERY = 100
+# Length and slide of the windows over text lines, in seconds.
+LINE_WINDOW = (20, 10)
 
 
 def read_feed_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -98,30 +104,49 @@ def start_to_files(df: DataFrame, path: str, checkpoint: str, output_mode: str =
     return w.start()
 
 
+def sum_counts(partials: DataFrame) -> DataFrame:
+    """Partial counts added up; every column but ``count`` is a key."""
+    return partials.groupBy(*[c for c in partials.columns if c != "count"]).agg(F.sum("count").alias("count"))
+
+
 def write_partials(feed: DataFrame, summarize: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
-                   trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, combine: Callable[[DataFrame], DataFrame] = sum_counts,
+                   merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Write ``summarize`` of every micro-batch to its own folder (``batch=<id>``, overwritten on replay).
 
-    :func:`total_counts` and :func:`earliest_arrivals` combine the folders.
+    Before every ``merge_every``-th micro-batch, ``combine`` merges all that came before into one folder
+    (``merged=<id of the next>``), so that readers open only that folder and the few since. A micro-batch starts
+    only after the earlier ones are complete, so the merged rows are the same however often it is repeated. Folders that
+    were merged stay, for readers that began before; they may be removed once no such reader runs.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        summarize(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        spark = batch.sparkSession
+        rows = summarize(batch)
+        if batch_id and batch_id % merge_every == 0 and f"merged={batch_id}" not in complete_folders(spark, path):
+            combine(read_partials(spark, path, rows.schema, batch_id)).write.mode("overwrite").parquet(f"{path}/merged={batch_id}")
+        rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     w = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return w.trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL})).start()
 
 
-def read_partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of all micro-batches' folders; none before the first micro-batch."""
-    if not is_directory(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).drop("batch")
+def read_partials(spark: SparkSession, path: str, schema: str | StructType, before: int | None = None) -> DataFrame:
+    """The rows of the last merged folder and of the micro-batches since; none before the first micro-batch.
+
+    With ``before``, only micro-batches with smaller ids count.
+    """
+    found = [(kind, int(number)) for kind, _, number in (name.partition("=") for name in complete_folders(spark, path)) if number.isdigit()]
+    if before is not None:
+        found = [(kind, number) for kind, number in found if number < before]
+    merged = max((number for kind, number in found if kind == "merged"), default=0)
+    folders = [f"{path}/{kind}={number}" for kind, number in found
+               if (number == merged if kind == "merged" else number >= merged)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def total_counts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Counts over all micro-batches; ``schema`` names the key columns and ``count``."""
-    rows = read_partials(spark, path, schema)
-    return rows.groupBy(*[c for c in rows.columns if c != "count"]).agg(F.sum("count").alias("count"))
+    return sum_counts(read_partials(spark, path, schema))
 
 
 def earliest_arrivals(spark: SparkSession, path: str) -> DataFrame:
@@ -153,8 +178,29 @@ PARTIAL_STREAMS = {
 
 
 def line_word_counts(lines: DataFrame) -> DataFrame:
-    """Case-sensitive word counts of text lines (``text``)."""
-    return lines.select(F.explode(tokens(F.col("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    """Case-sensitive word counts of text lines (``ts``, ``text``) in the windows that ``LINE_WINDOW`` names.
+
+    Lines carry no time of their own; ``ts`` is their arrival, which a replayed micro-batch keeps.
+    """
+    words = lines.select("ts", F.explode(tokens(F.col("text"))).alias("word"))
+    return P.windowed_counts(words, "word", "ts", f"{LINE_WINDOW[0]} seconds", f"{LINE_WINDOW[1]} seconds")
+
+
+_LINE_WORDS = "window_start timestamp, window_end timestamp, word string, count bigint"
+
+
+def latest_line_words(spark: SparkSession, path: str) -> DataFrame:
+    """Word counts of the latest window of the ``line-words`` stream: the last 20 seconds of arrival, every 10 seconds."""
+    counts = read_partials(spark, path, _LINE_WORDS)
+    # the last line to arrive lies in two windows; the one that ends first is the one that its arrival completes
+    ends = F.max("window_end") - F.expr(f"INTERVAL {LINE_WINDOW[1]} SECONDS")
+    return sum_counts(counts.filter(F.col("window_end") == counts.agg(ends).scalar()))
+
+
+def total_line_words(spark: SparkSession, path: str) -> DataFrame:
+    """Occurrences of every word in the whole ``line-words`` stream; windows that don't overlap hold each once."""
+    apart = F.unix_seconds("window_start") % LINE_WINDOW[0] == 0
+    return sum_counts(read_partials(spark, path, _LINE_WORDS).filter(apart).select("word", "count"))
 
 
 def start_named(spark: SparkSession, name: str, feed_dir: str, out: str, checkpoint: str,
@@ -175,7 +221,8 @@ def start_named(spark: SparkSession, name: str, feed_dir: str, out: str, checkpo
             raise ValueError("tracked-phrases needs the phrase table")
         phrases = P.collect_phrases(spark.read.parquet(phrases_path))
         return [start_to_files(tracked_phrase_posts(feed, phrases), out, checkpoint, "append", trigger)]
-    return [write_partials(feed, PARTIAL_STREAMS[name], out, checkpoint, trigger)]
+    combine = P.first_arrivals if name == "first-arrivals" else sum_counts
+    return [write_partials(feed, PARTIAL_STREAMS[name], out, checkpoint, trigger, combine)]
 
 
 _HOURLY = "window_start timestamp, window_end timestamp, hashtag string, count bigint"

@@ -90,5 +90,7 @@ def test_stream_command_counts_words_of_text_lines(spark, tmp_path):
     for name, text in (("a.txt", "b a a\n"), ("b.txt", "a A\n\n")):  # the second file arrives after a restart
         (inbox / name).write_text(text)
         main(["stream", "line-words", str(inbox), out, str(tmp_path / "ck"), "--available-now", "--glob", "*.txt"])
-    counts = {r["word"]: r["count"] for r in jobs.total_counts(spark, out, "word string, count bigint").collect()}
-    assert counts == {"a": 3, "b": 1, "A": 1}
+    assert {r["word"]: r["count"] for r in jobs.total_line_words(spark, out).collect()} == {"a": 3, "b": 1, "A": 1}
+    latest = jobs.latest_line_words(spark, out).collect()
+    assert {r["word"]: r["count"] for r in latest}["A"] == 1
+    assert {(r["window_end"] - r["window_start"]).total_seconds() for r in latest} == {20.0}

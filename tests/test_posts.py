@@ -224,7 +224,8 @@ def test_streams_lose_nothing_newest_first_and_across_a_restart(spark, landing,
     for part in (newest_first[:3], newest_first[3:]):
         _land(staged, part, inbox)
         feed = jobs.read_feed_stream(spark, inbox, max_files_per_trigger=1)
-        jobs.write_partials(feed, jobs.PARTIAL_STREAMS[name], out, ckpt, {"availableNow": True}).awaitTermination()
+        jobs.write_partials(feed, jobs.PARTIAL_STREAMS[name], out, ckpt, {"availableNow": True},
+                            P.first_arrivals if name == "first-arrivals" else jobs.sum_counts, merge_every=2).awaitTermination()
     want = batch(spark, scale_dir("sf0.001"))
     assert_same_rows(read(spark, out).select(*want.columns).collect(), want.collect())
 
@@ -238,6 +239,24 @@ def test_stream_jobs_read_a_table_stored_as_a_folder(spark, tmp_path):
     assert_same_rows(plans.post_ingest(spark, base).collect(), plans.post_ingest_batch(spark, src).collect())
 
 
+def test_partial_results_are_merged_and_read_once(spark, tmp_path):
+    inbox, out, schema = tmp_path / "lines", str(tmp_path / "out"), "word string, count bigint"
+
+    def count(lines):
+        return lines.groupBy(F.col("value").alias("word")).agg(F.count("*").alias("count"))
+
+    inbox.mkdir()
+    for i in range(7):
+        (inbox / f"{i}.txt").write_text(f"a\n{i % 2}\n")
+        stream = spark.readStream.text(str(inbox))
+        jobs.write_partials(stream, count, out, str(tmp_path / "ck"), {"availableNow": True}, merge_every=3).awaitTermination()
+    assert {p.name for p in (tmp_path / "out").iterdir()} == {*(f"batch={i}" for i in range(7)), "merged=3", "merged=6"}
+    rows = jobs.read_partials(spark, out, schema)
+    assert {f.rsplit("/", 2)[-2] for f in rows.inputFiles()} == {"merged=6", "batch=6"}
+    assert {tuple(r) for r in jobs.total_counts(spark, out, schema).collect()} == {("a", 7), ("0", 4), ("1", 3)}
+    assert {tuple(r) for r in jobs.sum_counts(jobs.read_partials(spark, out, schema, before=3)).collect()} == {("a", 3), ("0", 2), ("1", 1)}
+
+
 def test_counts_before_any_batch(spark, tmp_path):
     empty = jobs.total_counts(spark, str(tmp_path / "nothing"), WORDS)
     assert empty.count() == 0 and empty.columns == ["window_start", "window_end", "word", "count"]
@@ -245,10 +264,12 @@ def test_counts_before_any_batch(spark, tmp_path):
 
 def test_posts_are_judged_by_their_text_alone(spark):
     # records made up for this test
-    good = ['{"text": "a"}', '{"text": "b", "id": "x", "user": 3}', '{"text": "c", "entities": {"hashtags": [{"text": "t", "indices": "z"}]}}',
+    good = ['{"text": "a"}', '{"text": "b", "id": "x", "user": 3}',
+            '{"text": "c", "entities": {"hashtags": [{"text": "t", "indices": "z"}, {"text": 5}, 6]}}',
             ' {"text": ""} ']
     bad = ['{"text": 5}', '{"text": {"a": 1}}', '{"text": null}', '{"id": 1}', '{"text": "a"} x', '{"text": "a"}{"text": "b"}',
-           '{"text": "a"}, {"text": "b"}', "{'text': 'a'}", '{"text": "a', '[{"text": "a"}]', '"text"', ""]
+           '{"text": "a"}, {"text": "b"}', '{"text": "a"}],[1', '{"text": "a"}, "x": {"text": "b"}', '{"text": "a"}}', '{"text": "a"}, null',
+           '{"text": "a", "x": 1, "x": 2}', "{'text': 'a'}", '{"text": "a', '[{"text": "a"}]', '"text"', ""]
     feed = spark.createDataFrame([(i, dt.datetime(2026, 3, 2), p) for i, p in enumerate(good + bad)],
                                  "post_id long, received_at timestamp, payload string")
     assert [r.text for r in P.valid_posts(feed).orderBy("post_id").collect()] == ["a", "b", "c", ""]
