@@ -48,6 +48,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("test_csv")
     p.add_argument("out_dir")
     p.add_argument("--model", choices=["item_mean", "item_cf", "als"], default="item_cf")
+    p = sub.add_parser("evaluate", help="predictions CSV of any recommender, test CSV -> error report and missing pairs")
+    p.add_argument("predictions_csv")
+    p.add_argument("test_csv")
+    p.add_argument("out_dir")
     p = sub.add_parser("itemsets", help="basket,item lines -> frequent itemset report")
     p.add_argument("lines")
     p.add_argument("support", type=int)
@@ -81,6 +85,8 @@ def main(argv: list[str] | None = None) -> None:
         survey.country_response_report_job(spark, args.survey_csv, args.out, args.columns)
     elif args.command == "recommend":
         ratings.recommender_job(spark, args.train_csv, args.test_csv, args.out_dir, args.model)
+    elif args.command == "evaluate":
+        ratings.evaluation_job(spark, args.predictions_csv, args.test_csv, args.out_dir)
     elif args.command == "itemsets":
         itemsets.itemset_job(spark, args.lines, args.support, args.out, args.method)
     elif args.command == "cluster":

@@ -145,12 +145,6 @@ def update_centroids(vectors: DataFrame, assignment: DataFrame, old: DataFrame,
     return new.unionByName(kept).filter(F.col("weight") != 0)
 
 
-def changed_assignments(prev: DataFrame, cur: DataFrame) -> int:
-    """Number of documents whose cluster differs between two assignments."""
-    return prev.select("doc_id", F.col("cluster").alias("_p")).join(cur.select("doc_id", "cluster"), "doc_id").filter(
-        F.col("_p") != F.col("cluster")).count()
-
-
 @dataclass
 class LloydResult:
     assignment: DataFrame  # doc_id, cluster, distance_sq to the final centroids

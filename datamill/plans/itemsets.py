@@ -79,7 +79,7 @@ def itemset_job(spark: SparkSession, lines_path: str, support: int, out_path: st
 
     baskets = I.basket_sets(read_basket_lines(spark, lines_path)).persist()
     found = I.frequent_itemsets(baskets, support, method, n_baskets=baskets.count())
-    reports.write_lines(reports.itemset_report_lines(found), out_path)
+    reports.write_itemset_report(found, out_path)
     return found
 
 

@@ -15,6 +15,7 @@ from datamill.operators import evaluation as E
 from datamill.operators import ratings as R
 from datamill.operators import recommend as P
 from datamill.operators import similarity as S
+from datamill.plans.scratch import fresh_output_dir
 from datamill.sinks import reports
 from datamill.sources import read_table
 
@@ -181,6 +182,56 @@ def als_factor_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.factor_table(A.fit_on_training(train, dictionary), dictionary)
 
 
+def top_businesses_per_user(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For every training user, the ``k`` unrated businesses that the ALS recommender scores highest, from the written table."""
+    valid = _load(spark, base_dir)[0].filter(F.col("source") == "train")
+    train = cut_lineage(R.training(R.clean_ratings(valid)))
+    dictionary = cut_lineage(R.rating_id_dictionary(valid))
+    best = A.top_unrated(A.fit_on_training(train, dictionary), train, dictionary, k)
+    out = fresh_output_dir(spark, "recommendations")
+    best.write.parquet(out)
+    return spark.read.schema(best.schema).parquet(out)
+
+
+def recommendation_hit_rates(spark: SparkSession, base_dir: str, k: int = 10, least: float = 4.0) -> DataFrame:
+    """How many businesses that users later rated ``least`` or better were among their ``k`` recommendations.
+
+    Lists of the ALS recommender are compared with lists of the most popular businesses.
+    """
+    clean = cut_lineage(_clean(spark, base_dir))
+    train = R.training(clean)
+    liked = cut_lineage(P.liked_pairs(train, R.requested_pairs(clean), least))
+    hits = {"als": top_businesses_per_user(spark, base_dir, k).select(R.USER, R.ITEM).join(liked, [R.USER, R.ITEM]),
+            "popular": P.popular_hits(train, liked, k)}
+    totals = liked.agg(F.count_distinct(R.USER).alias("users"), F.count("*").alias("liked"))
+    rows = [totals.join(found.agg(F.count("*").alias("hits"))).select(F.lit(model).alias("model"), "users", "liked", "hits")
+            for model, found in hits.items()]
+    return rows[0].unionByName(rows[1]).withColumn("recall", F.try_divide(F.col("hits"), F.col("liked")))
+
+
+RECOMMENDATION_HITS_OF_POPULAR_SQL = """
+WITH lines AS (
+  SELECT 'train' AS source, * FROM ratings_train UNION ALL SELECT 'test', * FROM ratings_test
+), clean AS (
+  SELECT source, user_id, business_id, avg(stars) AS stars FROM lines
+  WHERE stars IS NOT NULL AND NOT (user_id = 'user_id' AND business_id = 'business_id') GROUP BY ALL
+), train AS (SELECT * FROM clean WHERE source = 'train'
+), liked AS (
+  SELECT user_id, business_id FROM clean WHERE source = 'test' AND stars >= 4
+  AND user_id IN (SELECT user_id FROM train) AND business_id IN (SELECT business_id FROM train)
+  AND (user_id, business_id) NOT IN (SELECT (user_id, business_id) FROM train)
+), popular AS (SELECT business_id, count(*) AS raters FROM train GROUP BY business_id
+), lists AS (
+  SELECT u.user_id, p.business_id FROM (SELECT DISTINCT user_id FROM liked) u CROSS JOIN popular p
+  WHERE NOT EXISTS (SELECT 1 FROM train t WHERE t.user_id = u.user_id AND t.business_id = p.business_id)
+  QUALIFY row_number() OVER (PARTITION BY u.user_id ORDER BY p.raters DESC, p.business_id) <= 10
+)
+SELECT 'popular' AS model, count(DISTINCT user_id) AS users, count(*) AS liked,
+       count_if((user_id, business_id) IN (SELECT (user_id, business_id) FROM lists)) AS hits,
+       count_if((user_id, business_id) IN (SELECT (user_id, business_id) FROM lists)) / nullif(count(*), 0) AS recall
+FROM liked"""
+
+
 def recommender_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test RMSE of the three recommenders on the same requested pairs."""
     clean = _clean(spark, base_dir)
@@ -221,11 +272,28 @@ def recommender_job(spark: SparkSession, train_path: str, test_path: str, out_di
         raise ValueError(f"unknown model {model!r}")
     scored = scored.persist()
     reports.write_predictions(scored, f"{out_dir}/predictions")
-    reports.write_lines(reports.evaluation_report_lines(E.evaluate(scored)), f"{out_dir}/evaluation")
+    reports.write_evaluation_report(E.evaluate(scored), f"{out_dir}/evaluation")
     R.quarantine_counts(quarantined).write.mode("overwrite").json(f"{out_dir}/quarantine")
     return scored
 
 
+def evaluation_job(spark: SparkSession, predictions_path: str, test_path: str, out_dir: str) -> DataFrame:
+    """Judge a predictions CSV, of whatever recommender, by a test file.
+
+    Writes the error report and, as ``missing``, the requested pairs without a usable prediction. A pair that is
+    predicted more than once counts with the mean.
+    """
+    from datamill.sources.files import read_ratings_csv
+
+    predicted, asked = read_ratings_csv(spark, predictions_path), read_ratings_csv(spark, test_path)
+    pairs = R.requested_pairs(R.clean_ratings(R.load_rating_files(asked.limit(0), asked)[0])).persist()
+    usable = E.drop_undefined(predicted).groupBy(R.USER, R.ITEM).agg(F.avg(R.STARS).alias(R.STARS)).persist()
+    report = E.evaluate(E.score_predictions(pairs, usable))
+    reports.write_evaluation_report(report, f"{out_dir}/evaluation")
+    E.unscored_pairs(pairs, usable).select(R.USER, R.ITEM).write.mode("overwrite").csv(f"{out_dir}/missing", header=True)
+    return report
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results.
 

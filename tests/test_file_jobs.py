@@ -45,6 +45,17 @@ def test_recommend_from_csv(spark, tmp_path):
         assert len(report) == 6 and report[-1].startswith("RMSE: ")
 
 
+def test_evaluate_predictions_of_another_recommender(spark, tmp_path):
+    # Invented predictions for the test: one is missing, one no number, one given twice.
+    (tmp_path / "p.csv").write_text("user_id,business_id,stars\nu1,A,3\nu2,A,NaN\nu3,B,4\nu3,B,5\nu9,Z,1\n")
+    (tmp_path / "t.csv").write_text("user_id,business_id,stars\nu1,A,5\nu2,A,4\nu3,B,4.5\nu4,C,1\nu4,C,\n")
+    main(["evaluate", str(tmp_path / "p.csv"), str(tmp_path / "t.csv"), str(tmp_path / "out")])
+    report = _text(tmp_path / "out" / "evaluation").splitlines()
+    assert [line.rsplit(" ", 1)[1] for line in report[:5]] == ["1", "0", "1", "0", "0"]
+    assert report[5] == f"RMSE: {2 ** 0.5}"
+    assert {line for line in _text(tmp_path / "out" / "missing").splitlines()} == {"user_id,business_id", "u2,A", "u4,C"}
+
+
 def test_itemsets_and_cluster_from_text(spark, tmp_path):
     lines = tmp_path / "baskets.txt"
     lines.write_text("\n".join(f"b{i},{x},extra" for i, b in enumerate(["abc", "aba", "ac", "abc", "d"]) for x in b) + "\n")
