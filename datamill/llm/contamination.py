@@ -20,7 +20,7 @@ from datamill.llm.storage import written
 
 GRAM = 12
 EDITS = 0.05  # edits allowed for each character of an item
-SHORTEST = 40  # characters; shorter items would be found in clean documents
+EXACT = 40  # characters; shorter items must stand word for word, as clean documents hold something like them
 _MARKS = 1 << 24  # size of the table of marks that spares most document q-grams the shuffle
 _FOLD = np.full(256, 32, np.uint8)
 _FOLD[48:58] = np.arange(48, 58)
@@ -29,13 +29,18 @@ _FOLD[128:] = np.arange(128, 256)
 
 
 def folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of all texts in lower case, every run of ASCII other than letters and digits made one space."""
+    """Bytes of all texts in lower case, every run of ASCII other than letters and digits made one space, none at either end."""
     flat, lengths = rolling.text_bytes(pc.utf8_lower(texts))
     flat = _FOLD[flat]
-    keep = flat != 32
-    keep[1:] |= flat[:-1] != 32
-    ends = np.cumsum(lengths)
-    return flat[keep], np.diff(np.r_[0, np.r_[0, np.cumsum(keep)][ends]])
+    before = np.r_[np.uint8(32), flat[:-1]] if len(flat) else flat
+    before[(np.cumsum(lengths) - lengths)[lengths > 0]] = 32  # each text is folded alone
+    keep = (flat != 32) | (before != 32)
+    flat, lengths = flat[keep], np.diff(np.r_[0, np.r_[0, np.cumsum(keep)][np.cumsum(lengths)]])
+    some = np.flatnonzero(lengths)
+    last = np.cumsum(lengths)[some] - 1
+    open_ended = flat[last] == 32
+    lengths[some[open_ended]] -= 1
+    return np.delete(flat, last[open_ended]), lengths
 
 
 def _grams(flat: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,15 +49,13 @@ def _grams(flat: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarra
     text = np.repeat(np.arange(len(lengths)), many)
     at = np.arange(len(text)) - (np.cumsum(many) - many)[text]
     place = at + (np.cumsum(lengths) - lengths)[text]
-    return rolling.stretch_hashes(rolling.prefix_hashes(flat), place, place + GRAM), text, at
+    return rolling.hashes_at(flat, place, place + GRAM), text, at
 
 
 def _item_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (part for whole in batches for part in rolling.portions(whole, 1)):
         flat, lengths = folded(batch.column(1))
         gram, text, at = _grams(flat, lengths)
-        keep = lengths[text] >= SHORTEST
-        gram, text, at = gram[keep], text[keep], at[keep]
         yield pa.RecordBatch.from_arrays(
             [pa.array(gram.view(np.int64)), batch.column(0).take(pa.array(text)), pa.array(at.astype(np.int32)),
              pa.array(lengths[text].astype(np.int32))], names=["gram", "item_id", "item_at", "length"])
@@ -97,10 +100,15 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best: dict = {}
             for region in regions:
                 item, _ = folded(pa.array([region["item"]], pa.string()))
-                most = int(EDITS * len(item))
+                exact = len(item) < EXACT
+                most = 0 if exact else int(EDITS * len(item))
                 low = max(0, region["band"] * (most + 1) - most)
-                window = flat[low: max(0, (region["band"] + 2) * (most + 1) + len(item) + most)]
-                edits = 0 if item.tobytes() in window.tobytes() else banded_edits(item, window, most)
+                high = max(0, (region["band"] + 2) * (most + 1) + len(item) + most)
+                if exact:  # on word borders
+                    edits = 0 if b" %b " % item.tobytes() in b" %b " % flat[max(0, low - 1): high + 1].tobytes() else None
+                else:
+                    window = flat[low:high]
+                    edits = 0 if item.tobytes() in window.tobytes() else banded_edits(item, window, most)
                 if edits is not None:
                     best[region["item_id"]] = min(edits, best.get(region["item_id"], edits))
             rows += [(doc, item, edits) for item, edits in best.items()]
@@ -125,7 +133,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     marks[marked.distinct().toArrow()["mark"].to_numpy()] = True  # at most one entry for each mark
     texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     # edits shift diagonals by as many; bands are twice as wide and overlap by half
-    width = F.floor(F.col("length") * EDITS) + 1
+    width = F.when(F.col("length") < EXACT, 1).otherwise(F.floor(F.col("length") * EDITS) + 1)
     band = F.floor((F.col("at") - F.col("item_at")) / F.col("width"))
     shared = (texts.mapInArrow(_document_grams(marks), "gram long, doc_id long, at int").join(index, "gram")
               .withColumn("width", width).withColumn("band", F.explode(F.array(band, band - 1)))

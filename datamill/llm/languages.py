@@ -20,6 +20,7 @@ from datamill.llm.rolling import mix
 
 ORDER = 4  # characters, each packed into 16 bits
 DISCOUNT = 0.75
+PIECE = 1 << 17  # characters handled at once; bounds a task's memory
 _MASKS = [np.uint64((1 << (16 * k)) - 1) for k in range(ORDER + 1)]
 _16 = np.uint64(16)
 
@@ -38,7 +39,7 @@ def _folding() -> np.ndarray:
 def _sequences(texts: list[str], fold: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each character with the three before it, as packed keys; its text; each text's letters.
 
-    Runs of other characters count as one space, and every text begins after a space.
+    Runs of other characters count as one space. Every text begins after spaces, whatever text stands before it.
     """
     codes = fold[np.frombuffer(("\n" + "\n".join(texts)).encode("utf-32-le", "replace"), np.uint32)]
     text = np.repeat(np.arange(len(texts)), np.array([len(t) + 1 for t in texts], np.int64))
@@ -48,26 +49,33 @@ def _sequences(texts: list[str], fold: np.ndarray) -> tuple[np.ndarray, np.ndarr
     keep[np.flatnonzero(np.diff(text, prepend=-1))] = True
     letters = np.bincount(text[~space], minlength=len(texts))
     codes, text = codes[keep].astype(np.uint64), text[keep]
-    padded = np.r_[np.full(ORDER - 1, 32, np.uint64), codes]
-    keys = np.zeros(len(codes), np.uint64)
-    for i in range(ORDER):
-        keys = (keys << _16) | padded[i: i + len(codes)]
+    keys = codes.copy()
+    for back in range(1, ORDER):
+        before = np.full(len(codes), 32, np.uint64)
+        same = text[back:] == text[:-back]
+        before[back:][same] = codes[:-back][same]
+        keys |= before << np.uint64(16 * back)
     inner = np.r_[False, text[1:] == text[:-1]] if len(text) else np.zeros(0, bool)  # not the opening space
     return keys[inner], text[inner], letters
 
 
-def _parts(texts: pa.Array, size: int = 1 << 20) -> Iterator[list[str]]:
+def _pieces(texts: pa.Array) -> Iterator[tuple[list[int], list[str]]]:
+    """Runs of about ``PIECE`` characters, with the row of each text; longer texts are cut, each piece a text to the models."""
+    rows: list[int] = []
     group: list[str] = []
     held = 0
-    for text in texts.to_pylist():
-        text = text or ""
-        if group and held + len(text) > size:
-            yield group
-            group, held = [], 0
-        group.append(text)
-        held += len(text)
+    for row, text in enumerate(texts):
+        text = text.as_py() or ""
+        for start in range(0, len(text), PIECE):
+            piece = text[start: start + PIECE]
+            if held + len(piece) > PIECE:
+                yield rows, group
+                rows, group, held = [], [], 0
+            rows.append(row)
+            group.append(piece)
+            held += len(piece)
     if group:
-        yield group
+        yield rows, group
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +83,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         langs = np.array(batch.column(0).to_pylist(), object)
         for lang in dict.fromkeys(langs.tolist()):
-            for texts in _parts(batch.column(1).filter(pa.array(langs == lang))):
+            for _, texts in _pieces(batch.column(1).filter(pa.array(langs == lang))):
                 keys, count = np.unique(_sequences(texts, fold)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(count)],
@@ -154,14 +162,18 @@ class LanguageModels:
                                    else -np.log(max(2, len(self.seen[0]))))
         return out
 
-    def entropies(self, texts: list[str], fold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def entropies(self, texts: pa.Array, fold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Nats per character of each text in each language, and the letters of each text."""
-        keys, text, letters = _sequences(texts, fold)
-        total = np.zeros((len(texts), len(self.languages)))
-        if len(keys):
-            starts = np.flatnonzero(np.diff(text, prepend=-1))
-            total[text[starts]] = -np.add.reduceat(self.log_probabilities(keys), starts, axis=0, dtype=float)
-        return total / np.maximum(np.bincount(text, minlength=len(texts)), 1)[:, None], letters
+        total, characters, letters = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+        for rows, pieces in _pieces(texts):
+            keys, piece, some = _sequences(pieces, fold)
+            np.add.at(letters, rows, some)
+            if len(keys):
+                np.add.at(characters, rows, np.bincount(piece, minlength=len(pieces)))
+                starts = np.flatnonzero(np.diff(piece, prepend=-1))
+                nats = -np.add.reduceat(self.log_probabilities(keys), starts, axis=0, dtype=float)
+                np.add.at(total, np.array(rows)[piece[starts]], nats)
+        return total / np.maximum(characters, 1)[:, None], letters
 
 
 def _identify(model: LanguageModels, limits: dict[str, float]):
@@ -172,19 +184,16 @@ def _identify(model: LanguageModels, limits: dict[str, float]):
     def identify(texts: pa.Array) -> pa.Array:
         if not folding:
             folding.append(_folding())
-        out = []
-        for part in _parts(texts):
-            if not model.languages:
-                out += [("und", None, 0.0, True)] * len(part)
-                continue
-            nats, letters = model.entropies(part, folding[0])
+        out = [("und", None, 0.0, True)] * len(texts)
+        if model.languages and len(texts):
+            nats, letters = model.entropies(texts, folding[0])
             best = nats.argmin(axis=1)
-            least = nats[np.arange(len(part)), best]
+            least = nats[np.arange(len(texts)), best]
             # odds of the languages given as many characters as there are, up to a short sentence
             score = 1 / np.exp((least[:, None] - nats) * np.minimum(letters, 40)[:, None]).sum(axis=1)
-            for i, n, s, some in zip(best.tolist(), least.tolist(), score.tolist(), (letters > 0).tolist()):
-                lang = model.languages[i]
-                out.append((lang, n, s, n > limits.get(lang, np.inf)) if some else ("und", None, 0.0, True))
+            for row in np.flatnonzero(letters).tolist():
+                lang, n = model.languages[best[row]], float(least[row])
+                out[row] = lang, n, float(score[row]), n > limits.get(lang, np.inf)
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), shape)], fields=list(shape)
                                           ) if out else pa.array([], shape)
 

@@ -46,7 +46,7 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     flat, lengths = rolling.text_bytes(texts)
     flat = _FOLD[flat]
     start, end, counts = rolling.word_bounds(flat, lengths, _SEPARATES)
-    return rolling.stretch_hashes(rolling.prefix_hashes(flat), start, end), counts
+    return rolling.hashes_at(flat, start, end), counts
 
 
 def _runs(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,7 +55,7 @@ def _runs(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray,
     text = np.repeat(np.arange(len(counts)), many)
     at = np.arange(len(text)) - (np.cumsum(many) - many)[text]
     place = at + (np.cumsum(counts) - counts)[text]
-    return rolling.stretch_hashes(rolling.prefix_hashes(words), place, place + size), text, at
+    return rolling.hashes_at(words, place, place + size), text, at
 
 
 def template_positions(templates: list[tuple[str, str, bool]]) -> list[tuple]:

@@ -25,7 +25,7 @@ def _windows(size: int):
             start = np.arange(len(doc)) - (np.cumsum(many) - many)[doc]
             at = first[doc] + start
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rolling.stretch_hashes(rolling.prefix_hashes(lines), at, at + size).view(np.int64)),
+                [pa.array(rolling.hashes_at(lines, at, at + size).view(np.int64)),
                  pa.array((lines[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                  batch.column(0).take(pa.array(doc)), pa.array(start.astype(np.int32))],
                 names=["key", "salt", "doc_id", "start"])

@@ -37,11 +37,11 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     flat, lengths = rolling.text_bytes(texts)
     flat = _LOWER[flat]
     start, end, counts = rolling.word_bounds(flat, lengths, rolling.WHITE_SPACE)
-    words = rolling.prefix_hashes(rolling.stretch_hashes(rolling.prefix_hashes(flat), start, end))
+    words = rolling.hashes_at(flat, start, end)
     many = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     text = np.repeat(np.arange(len(counts)), many)
     at = np.arange(len(text)) - (np.cumsum(many) - many)[text] + (np.cumsum(counts) - counts)[text]
-    shingles = rolling.stretch_hashes(words, at, at + np.minimum(counts, size)[text])
+    shingles = rolling.hashes_at(words, at, at + np.minimum(counts, size)[text])
     order = np.lexsort((shingles, text))
     shingles, text = shingles[order], text[order]
     new = np.ones(len(text), bool)

@@ -68,22 +68,19 @@ class WordIds(dict):
 
     The tokenizer drops white space, so each word is encoded on its own and only once. Words of
     Latin letters go straight to its vocabulary model: lower-cased, they are what its normalising
-    and splitting steps would leave. Sent to the executors as a broadcast variable (the tokenizer's
-    file), it fills there, and later tasks find the words of earlier ones.
+    and splitting steps would leave. With ``plain``, the strings of special tokens are plain text.
     """
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, plain: bool = False):
         super().__init__()
-        self.file = tokenizer
+        self.file, self.plain = tokenizer, plain
         self.model = None
 
-    def __reduce__(self):
-        return WordIds, (self.file,)
-
     def _load(self) -> None:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(self.file)
+        self.tokenizer.encode_special_tokens = self.plain
         self.model = self.tokenizer.model
         symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         letters = [c for c in map(chr, range(0x250)) if c.isalpha()]
@@ -105,6 +102,17 @@ class WordIds(dict):
         return ids
 
 
+def kept_word_ids(sent: dict) -> WordIds:
+    """``WordIds`` for what was broadcast: ``file`` (the tokenizer) and ``plain``.
+
+    It is kept there, so later tasks of an executor find the words of earlier ones. What is sent holds only text, as
+    executors have no copy of this package.
+    """
+    if "ids" not in sent:
+        sent["ids"] = WordIds(sent["file"], sent["plain"])
+    return sent["ids"]
+
+
 def _pack(words: Broadcast, end_id: int, length: int):
     end = np.array([end_id], "<u4").tobytes()
 
@@ -124,7 +132,7 @@ def _pack(words: Broadcast, end_id: int, length: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        word_ids = words.value.__getitem__
+        word_ids = kept_word_ids(words.value).__getitem__
         sequence = TaskContext.get().partitionId() << 40
         held: list = []
         waiting = 0
@@ -175,7 +183,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int = 2, l
     null ``doc_id`` is carried through. Other columns are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        words = documents.sparkSession.sparkContext.broadcast(WordIds(file.read()))
+        words = documents.sparkSession.sparkContext.broadcast({"file": file.read(), "plain": False})
     return (documents.select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(_curve_places, "doc_id long, text string, place long")
             .repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")

@@ -1,8 +1,8 @@
 """Documents as flat numpy arrays: bytes, words, and hashes of any stretch of them.
 
 ``prefix_hashes`` takes a flat array of units (bytes or word hashes); ``stretch_hashes`` then gives
-the hash of any stretch of it in constant time. Equal stretches have equal hashes wherever they
-stand, in every slice and on every machine.
+the hash of any stretch of it in constant time. ``hashes_at`` does both, a slice at a time. Equal
+stretches have equal hashes wherever they stand, in every slice and on every machine.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE = 1 << 20  # units handled at once; bounds a task's memory
+SLICE = 1 << 18  # units handled at once; bounds a task's memory
 WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 2**64)
@@ -22,11 +22,15 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def _powers_of(base: int, n: int) -> np.ndarray:
-    if base not in _powers or len(_powers[base]) < n:
-        steps = np.full(max(n, SLICE + 1), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.cumprod(steps)
-    return _powers[base]
+    """The first ``n`` powers or more; only those for two slices are kept, whatever a task meets."""
+    if base in _powers and len(_powers[base]) >= n:
+        return _powers[base]
+    steps = np.full(max(n, 2 * SLICE + 2), base, np.uint64)
+    steps[0] = 1
+    powers = np.cumprod(steps)
+    if len(powers) == 2 * SLICE + 2:
+        _powers[base] = powers
+    return powers
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -52,6 +56,20 @@ def stretch_hashes(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np
     return mix((prefix[end] - prefix[start]) * _powers_of(_INVERSE, len(prefix))[start])
 
 
+def hashes_at(units: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each stretch ``[start, end)`` of ``units``, with working memory for a slice, not for all of them."""
+    if len(units) <= 2 * SLICE:
+        return stretch_hashes(prefix_hashes(units), start, end)
+    out = np.zeros(len(start), np.uint64)
+    place = start // SLICE
+    order = np.argsort(place, kind="stable")
+    for some in np.split(order, np.flatnonzero(np.diff(place[order])) + 1):
+        if len(some):
+            low, high = start[some].min(), end[some].max()
+            out[some] = stretch_hashes(prefix_hashes(units[low:high]), start[some] - low, end[some] - low)
+    return out
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in one array, and each text's length; null counts as empty."""
     texts = pc.fill_null(texts, "")
@@ -87,7 +105,7 @@ def word_hashes(texts: pa.Array, separates: np.ndarray = WHITE_SPACE) -> tuple[n
     """A 64-bit hash of every word of all texts, and the number of words of each text."""
     flat, lengths = text_bytes(texts)
     start, end, counts = word_bounds(flat, lengths, separates)
-    return stretch_hashes(prefix_hashes(flat), start, end), counts
+    return hashes_at(flat, start, end), counts
 
 
 def portions(batch: pa.RecordBatch, column: int, size: int = SLICE) -> Iterator[pa.RecordBatch]:

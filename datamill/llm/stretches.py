@@ -130,11 +130,10 @@ def _stretches(units: Units, length: int):
             doc = np.repeat(np.arange(len(ids)), blocks.value_lengths().to_numpy(zero_copy_only=False))
             inner = blocks.flatten()
             seed, start, count = (inner.field(i).to_numpy(zero_copy_only=False) for i in range(3))
-            prefix = rolling.prefix_hashes(flat)
             block = np.repeat(np.arange(len(count)), count)
             at = np.arange(len(block)) - (np.cumsum(count) - count)[block] + start[block]
             place = at + offset[doc[block]]
-            key = rolling.stretch_hashes(prefix, place, place + length).view(np.int64)
+            key = rolling.hashes_at(flat, place, place + length).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key), pa.array(seed[block]), pa.array(ids[doc[block]]), pa.array(at.astype(np.int32))],
                 names=["key", "salt", "doc_id", "start"])

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from datamill.llm.components import connected_components
 from datamill.llm.contamination import banded_edits, find_benchmark_items
-from datamill.llm.languages import fit_language_models, identify_languages
+from datamill.llm.languages import LanguageModels, _folding, _identify, _sequences, fit_language_models, identify_languages
 from datamill.llm.licences import scan_licences
 from datamill.llm.near_duplicates import near_duplicates
 from datamill.llm.neighbors import nearest_neighbors
@@ -28,6 +30,31 @@ def _documents(spark, texts):
     return spark.createDataFrame([(i, t, "x", i) for i, t in enumerate(texts)], DOCUMENT)
 
 
+def test_benchmark_items_of_any_length_against_a_plain_search(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 7))) for _ in range(40)]
+    items = ["".join(c for c in " ".join(rng.choices(words, k=30))[:n]).strip() + "x" * (n % 2) for n in (12, 12, 20, 37, 39, 100, 140) for _ in range(3)]
+    texts = []
+    for _ in range(80):
+        item, around = rng.choice(items), [" ".join(rng.choices(words, k=rng.randint(0, 9))) for _ in range(2)]
+        texts.append(rng.choice([" ", "", ", ", "."]).join([around[0], rng.choice([item, item.upper(), item[1:]]), around[1]]))
+    texts += [f"{i}" for i in items] + [f" {i}!" for i in items]
+    got = {(r.doc_id, r.item_id) for r in find_benchmark_items(
+        _documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()}
+
+    def plain(text):
+        return " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split())
+
+    for doc, text in enumerate(texts):
+        for i, item in enumerate(items):
+            text_, item_ = plain(text), plain(item)
+            if len(item_) < 40:
+                assert ((doc, i) in got) == (len(item_) >= 12 and f" {item_} " in f" {text_} "), (text, item)
+            else:
+                whole = banded_edits(np.frombuffer(item_.encode(), np.uint8), np.frombuffer(text_.encode(), np.uint8), int(0.05 * len(item_)))
+                assert ((doc, i) in got) == (whole is not None), (text, item)
+
+
 def test_neighbours_reach_high_recall_and_break_ties_by_id(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((400, 16))
@@ -151,6 +178,48 @@ def test_languages_of_held_out_texts(spark, data_dir):
     assert {r.language.lang for r in identify_languages(odd, documents.limit(0)).collect()} == {"und"}
 
 
+def test_a_text_is_judged_alone(spark, data_dir):
+    documents = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang").limit(300).toPandas()
+    documents.loc[0, "text"] = " ".join(documents.text.dropna().head(60)) * 4  # longer than what is handled at once
+    model, limits = fit_language_models(spark.createDataFrame(documents))
+    judge, texts = _identify(model, limits), documents.text.tolist()
+    together = judge(pa.array(texts)).to_pylist()
+    assert together == judge(pa.array(texts[::-1])).to_pylist()[::-1]
+    assert together[:40] == [judge(pa.array([t])).to_pylist()[0] for t in texts[:40]]
+
+
+def test_language_models_are_interpolated_kneser_ney():
+    texts = {"aa": ["abab abba", "ab a b"], "bb": ["bcbc", "cab cab"]}  # made up
+    fold, order = _folding(), 4
+    keys = [(lang, key) for lang, some in enumerate(texts.values()) for key in _sequences(some, fold)[0].tolist()]
+    counts = Counter(keys)
+    lang, key = (np.array(c) for c in zip(*counts))
+    model = LanguageModels.from_counts(list(texts), lang, key.astype(np.uint64), np.array(list(counts.values())))
+    letters = len({k & 0xFFFF for _, k in keys})
+
+    def probability(lang: int, sequence: tuple, tables: dict) -> float:
+        if not sequence:
+            return 1 / letters
+        table = tables[lang, len(sequence)]
+        context = {s: n for s, n in table.items() if s[:-1] == sequence[:-1]}
+        lower = probability(lang, sequence[1:], tables)
+        if not context:
+            return lower
+        total = sum(context.values())
+        return max(context.get(sequence, 0) - 0.75, 0) / total + 0.75 * len(context) / total * lower
+
+    tables: dict = {}
+    for i in range(2):
+        table = Counter({tuple(k >> 16 * b & 0xFFFF for b in range(order - 1, -1, -1)): n for (of, k), n in counts.items() if of == i})
+        for length in range(order, 0, -1):
+            tables[i, length] = table
+            table = Counter(s[1:] for s in table)  # different characters before it
+    for text in ("abc", "cabba b", "bb  aa", "x"):
+        padded = [32] * 3 + [32 if c == " " else ord(c) for c in " ".join(text.split())]
+        want = [-np.mean([np.log(probability(i, tuple(padded[n: n + 4]), tables)) for n in range(len(padded) - 3)]) for i in range(2)]
+        assert model.entropies(pa.array([text]), fold)[0][0] == pytest.approx(want, rel=1e-4)
+
+
 def test_copies_of_one_text_leave_the_language_sample_whole(spark):
     texts = [chr(0x4E00 + i) * 6 for i in range(60)]  # made up, each with a letter of its own
     once = spark.createDataFrame([(t, "aa") for t in texts] + [("some other words", "bb")], "text string, lang string")
