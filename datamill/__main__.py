@@ -66,7 +66,7 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("stream", help="start a stream over files landing in a folder: posts as Parquet, or text lines")
     p.add_argument("name", choices=["ingest", "first-arrivals", "tracked-phrases", "sliding-words",
                                     "tumbling-hashtags", "hourly-hashtags", "event-time-hashtags",
-                                    "bounded-lateness-hashtags", "line-words"])
+                                    "bounded-lateness-hashtags", "account-posts", "line-words"])
     p.add_argument("feed_dir")
     p.add_argument("out")
     p.add_argument("checkpoint")

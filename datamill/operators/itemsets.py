@@ -22,7 +22,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from datamill.config import cut_lineage, fits_broadcast
@@ -287,3 +287,17 @@ def frequent_itemsets(baskets: DataFrame, support: int, method: str = "son", max
         out = fpgrowth(baskets, support, n_baskets)
         return out if max_size is None else out.filter(F.col("size") <= max_size)
     raise ValueError(f"unknown method {method!r}")
+
+
+def suggest_items(baskets: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame:
+    """basket_id, rank, item, confidence: the ``k`` items that each basket lacks and ``rules`` foretell most surely.
+
+    A rule applies to baskets that hold its whole antecedent. An item foretold by several rules counts with the
+    highest confidence; equal ones rank by item. Rules meet baskets on one item of the antecedent, the last in order.
+    """
+    keyed = rules.select(F.element_at("antecedent", -1).alias("_key"), "antecedent", F.col("consequent").alias("item"), "confidence")
+    holding = baskets.select("basket_id", "items", F.explode("items").alias("_key")).join(keyed, "_key")
+    applies = F.forall("antecedent", lambda x: F.array_contains("items", x)) & ~F.array_contains("items", F.col("item"))
+    best = holding.filter(applies).groupBy("basket_id", "item").agg(F.max("confidence").alias("confidence"))
+    w = Window.partitionBy("basket_id").orderBy(F.desc("confidence"), "item")
+    return best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select("basket_id", "rank", "item", "confidence")

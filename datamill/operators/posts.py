@@ -125,6 +125,31 @@ def first_arrivals(posts: DataFrame) -> DataFrame:
         F.min_by("text", F.struct("received_at", "text")).alias("text"))
 
 
+def account_posts(posts: DataFrame) -> DataFrame:
+    """post_id, received_at, created_at, screen_name of the first arrival of each post."""
+    return posts.groupBy("post_id").agg(
+        F.min("received_at").alias("received_at"),
+        F.min_by(F.struct("created_at", "screen_name"), F.struct("received_at", "created_at", "screen_name")).alias("_r")).select(
+        "post_id", "received_at", "_r.created_at", "_r.screen_name")
+
+
+def account_sessions(posts: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """screen_name, session_start, session_end, posts: each account's posts up to a pause of more than ``pause_minutes``.
+
+    Posts of one slot of that length always belong together, so they are counted by slot first and only the slots
+    are put in order: however much an account posts, it has few. Posts without account or creation time are left out.
+    """
+    pause = pause_minutes * 60_000_000
+    slots = (posts.filter(F.col("created_at").isNotNull() & F.col("screen_name").isNotNull())
+             .groupBy("screen_name", F.floor(F.unix_micros("created_at") / pause).alias("_slot"))
+             .agg(F.min("created_at").alias("_first"), F.max("created_at").alias("_last"), F.count("*").alias("_n")))
+    w = Window.partitionBy("screen_name").orderBy("_slot")
+    begins = F.coalesce(F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(w)) > pause, F.lit(True))
+    numbered = slots.withColumn("_begins", begins.cast("int")).withColumn("_session", F.sum("_begins").over(w))
+    return numbered.groupBy("screen_name", "_session").agg(
+        F.min("_first").alias("session_start"), F.max("_last").alias("session_end"), F.sum("_n").alias("posts")).drop("_session")
+
+
 def top_per_window(counts: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` largest counts per window_start, ties by hashtag ascending."""
     w = Window.partitionBy("window_start").orderBy(F.col("count").desc(), F.col("hashtag").asc())

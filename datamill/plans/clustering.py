@@ -12,6 +12,7 @@ from datamill.config import cut_lineage
 from datamill.operators import kmeans as K
 from datamill.operators import mlclustering as M
 from datamill.operators import textfeatures as T
+from datamill.operators.clustermodel import save_model
 from datamill.sinks import reports
 from datamill.sources import read_table
 
@@ -90,6 +91,12 @@ def lloyd_document_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return _lloyd(spark, base_dir, "tfidf")[0].assignment
 
 
+def store_review_clusters(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Fit the TF-IDF Lloyd clusters of the reviews and store them as a model in the new folder ``path``."""
+    result, docs = _lloyd(spark, base_dir, "tfidf")
+    save_model(docs, result.centroids, path)
+
+
 def cluster_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten commonest raw words of each final TF-IDF Lloyd cluster."""
     result, docs = _lloyd(spark, base_dir, "tfidf")

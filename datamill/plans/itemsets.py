@@ -55,6 +55,13 @@ def association_rules(spark: SparkSession, base_dir: str, confidence: float = 0.
     return I.association_rules(cut_lineage(I.son(baskets, s, n)), n, confidence)
 
 
+def basket_item_suggestions(spark: SparkSession, base_dir: str, k: int = 5, confidence: float = 0.5, support: int | None = None) -> DataFrame:
+    """For every basket, up to ``k`` items it lacks that the association rules foretell with most confidence."""
+    baskets, n, s = _baskets(spark, base_dir, support)
+    rules = cut_lineage(I.association_rules(cut_lineage(I.son(baskets, s, n)), n, confidence))
+    return I.suggest_items(baskets, rules, k)
+
+
 def apriori_itemsets_upto(spark: SparkSession, base_dir: str, max_size: int = 3, support: int | None = None) -> DataFrame:
     """Frequent itemsets of at most ``max_size`` items, level by level."""
     baskets, _, s = _baskets(spark, base_dir, support)
@@ -238,3 +245,11 @@ SELECT CAST(bucket AS INTEGER) AS bucket, CAST(lines AS BIGINT) AS lines,
 
 
 BASKET_ITEM_BUCKET_LOAD_SQL = _bucket_load_sql()
+
+BASKET_ITEM_SUGGESTIONS_SQL = "WITH rules AS (" + ASSOCIATION_RULES_SQL + "), held AS (" + BASKET_SETS_SQL + """), foretold AS (
+  SELECT basket_id, consequent AS item, max(confidence) AS confidence FROM held JOIN rules
+  ON list_has_all(items, antecedent) AND NOT list_contains(items, consequent) GROUP BY ALL
+)
+SELECT basket_id, CAST(rk AS INTEGER) AS rank, item, confidence FROM (
+  SELECT *, row_number() OVER (PARTITION BY basket_id ORDER BY confidence DESC, item) AS rk FROM foretold)
+WHERE rk <= 5"""

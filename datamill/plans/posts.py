@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datamill.operators import posts as P
+from datamill.operators.clustermodel import load_model
+from datamill.plans import clustering
 from datamill.plans.scratch import fresh_output_dir
 from datamill.sources import read_table, table_path
 from datamill.sources.tables import stream_location
@@ -108,6 +110,15 @@ vp AS (
   FROM (SELECT received_at, created_at, unnest(string_split(text, ' ')) AS w FROM posts) WHERE w LIKE '#%'
 )"""
 
+POSTER_SESSIONS_SQL = "WITH" + _VALID_SQL + """, firsts AS (
+  SELECT arg_min({'made': created_at, 'name': screen_name}, received_at) AS r FROM posts GROUP BY post_id
+), own AS (SELECT r.made AS made, r.name AS screen_name FROM firsts WHERE r.made IS NOT NULL AND r.name IS NOT NULL
+), steps AS (
+  SELECT *, coalesce(made - lag(made) OVER (PARTITION BY screen_name ORDER BY made) > INTERVAL 30 MINUTE, true) AS begins FROM own
+), numbered AS (SELECT *, count_if(begins) OVER (PARTITION BY screen_name ORDER BY made) AS session FROM steps)
+SELECT screen_name, min(made) AS session_start, max(made) AS session_end, CAST(count(*) AS BIGINT) AS posts
+FROM numbered GROUP BY screen_name, session"""
+
 POST_INGEST_SQL = "WITH" + _VALID_SQL + """
 SELECT post_id, received_at, created_at, screen_name, text, hashtags FROM posts"""
 
@@ -245,3 +256,18 @@ def late_post_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def deduplicated_post_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream de-duplication: the earliest arrival of each post id over all micro-batches."""
     return jobs.earliest_arrivals(spark, _run_stream(spark, base_dir, "first-arrivals"))
+
+
+def poster_sessions(spark: SparkSession, base_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Stream of account activity: each account's posts in sessions, which end at a pause of over 30 minutes."""
+    return jobs.account_sessions(spark, _run_stream(spark, base_dir, "account-posts"), pause_minutes)
+
+
+def post_review_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream that places every post in the nearest review cluster of a stored TF-IDF model."""
+    root = fresh_output_dir(spark, "placed-posts")
+    clustering.store_review_clusters(spark, base_dir, f"{root}/model")
+    feed = jobs.read_feed_stream(spark, *stream_location(spark, base_dir, "feed_posts"))
+    jobs.place_posts(feed, load_model(spark, f"{root}/model", clustering.LLOYD_K), f"{root}/out", f"{root}/checkpoint",
+                     {"availableNow": True}).awaitTermination()
+    return jobs.read_partials(spark, f"{root}/out", jobs.PLACED_POSTS)

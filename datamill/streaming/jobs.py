@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from datamill.functions.text import tokens
 from datamill.operators import posts as P
+from datamill.operators.clustermodel import ClusterModel, place_documents
 from datamill.sources.streams import read_text_stream
 from datamill.sources.tables import complete_folders
 
@@ -94,6 +95,11 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
     return P.first_arrivals(parsed_posts(feed))
 
 
+def account_posts(feed: DataFrame) -> DataFrame:
+    """Account and creation time of the first arrival of every post."""
+    return P.account_posts(parsed_posts(feed))
+
+
 def start_to_files(df: DataFrame, path: str, checkpoint: str, output_mode: str = "append",
                    trigger: dict | None = None, fmt: str = "parquet", name: str | None = None) -> StreamingQuery:
     """Write a stream to files through a checkpoint folder (exactly-once file sink)."""
@@ -118,11 +124,12 @@ def write_partials(feed: DataFrame, summarize: Callable[[DataFrame], DataFrame],
     (``merged=<id of the next>``), so that readers open only that folder and the few since. A micro-batch starts
     only after the earlier ones are complete, so the merged rows are the same however often it is repeated. Folders that
     were merged stay, for readers that began before; they may be removed once no such reader runs.
+    With ``merge_every`` 0, nothing is merged.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = summarize(batch)
-        if batch_id and batch_id % merge_every == 0 and f"merged={batch_id}" not in complete_folders(spark, path):
+        if merge_every and batch_id and batch_id % merge_every == 0 and f"merged={batch_id}" not in complete_folders(spark, path):
             combine(read_partials(spark, path, rows.schema, batch_id)).write.mode("overwrite").parquet(f"{path}/merged={batch_id}")
         rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
@@ -154,6 +161,12 @@ def earliest_arrivals(spark: SparkSession, path: str) -> DataFrame:
     return P.first_arrivals(read_partials(spark, path, "post_id bigint, received_at timestamp, text string"))
 
 
+def account_sessions(spark: SparkSession, path: str, pause_minutes: int = 30) -> DataFrame:
+    """Sessions of every account from the ``account-posts`` stream's output; late posts count where they were created."""
+    posts = P.account_posts(read_partials(spark, path, "post_id bigint, received_at timestamp, created_at timestamp, screen_name string"))
+    return P.account_sessions(posts, pause_minutes)
+
+
 def start_post_ingest(spark: SparkSession, feed: DataFrame, out_path: str, rejected_path: str, checkpoint_root: str,
                       trigger: dict | None = None) -> list[StreamingQuery]:
     """Parsed posts to ``out_path`` and malformed or text-less records to ``rejected_path``.
@@ -174,7 +187,10 @@ PARTIAL_STREAMS = {
     "event-time-hashtags": event_time_hashtag_counts,
     "bounded-lateness-hashtags": bounded_lateness_hashtag_counts,
     "first-arrivals": first_arrivals,
+    "account-posts": account_posts,
 }
+# How the partial results of streams that don't count are merged.
+COMBINE = {"first-arrivals": P.first_arrivals, "account-posts": P.account_posts}
 
 
 def line_word_counts(lines: DataFrame) -> DataFrame:
@@ -203,6 +219,18 @@ def total_line_words(spark: SparkSession, path: str) -> DataFrame:
     return sum_counts(read_partials(spark, path, _LINE_WORDS).filter(apart).select("word", "count"))
 
 
+PLACED_POSTS = "post_id bigint, received_at timestamp, cluster int, distance_sq double"
+
+
+def place_posts(feed: DataFrame, model: ClusterModel, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Place every valid post of the feed in the nearest cluster of a stored model; ``read_partials`` returns them."""
+    def place(batch: DataFrame) -> DataFrame:
+        posts = parsed_posts(batch).select("post_id", "received_at", "text")
+        return place_documents(posts, model).select("post_id", "received_at", "cluster", "distance_sq")
+
+    return write_partials(feed, place, path, checkpoint, trigger, merge_every=0)
+
+
 def start_named(spark: SparkSession, name: str, feed_dir: str, out: str, checkpoint: str,
                 phrases_path: str | None = None, trigger: dict | None = None,
                 glob: str = "*.parquet") -> list[StreamingQuery]:
@@ -221,8 +249,7 @@ def start_named(spark: SparkSession, name: str, feed_dir: str, out: str, checkpo
             raise ValueError("tracked-phrases needs the phrase table")
         phrases = P.collect_phrases(spark.read.parquet(phrases_path))
         return [start_to_files(tracked_phrase_posts(feed, phrases), out, checkpoint, "append", trigger)]
-    combine = P.first_arrivals if name == "first-arrivals" else sum_counts
-    return [write_partials(feed, PARTIAL_STREAMS[name], out, checkpoint, trigger, combine)]
+    return [write_partials(feed, PARTIAL_STREAMS[name], out, checkpoint, trigger, COMBINE.get(name, sum_counts))]
 
 
 _HOURLY = "window_start timestamp, window_end timestamp, hashtag string, count bigint"
