@@ -1,22 +1,22 @@
 """Post records from a feed relay: parsing and the word and hashtag streams built on them.
 
-Every function here is a plain DataFrame transformation, so it runs unchanged
-on a batch read of the feed and on a ``readStream`` of it; the streaming jobs
+Every function here is a DataFrame transformation that runs on a batch read of the feed and, but for
+``match_phrases``, on a ``readStream`` of it; streams apply that one to every micro-batch, and the streaming jobs
 in :mod:`datamill.streaming` only add sources, watermarks, triggers and sinks.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from datamill.config import cut_lineage
 from datamill.functions.text import hashtags, tokens
 
 # 'Mon Mar 02 10:00:00 +0000 2026' without the weekday, which Spark cannot parse.
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
+# Characters of a phrase by which it is indexed; longer ones meet fewer texts in vain.
+PHRASE_KEY = 6
 
 
 def parse_created_at(raw: Column) -> Column:
@@ -84,32 +84,27 @@ def windowed_counts(events: DataFrame, key: str, time_col: str, size: str, slide
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "count")
 
 
-def phrase_match_ids(text: Column, phrases: Sequence[tuple[int, str]]) -> Column:
-    """Sorted ids of the phrases whose lower-cased form occurs in the lower-cased text.
+def match_phrases(posts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """post_id, received_at and the sorted ids of the ``phrases`` (phrase_id, phrase) that each post's text contains.
 
-    The phrases are one constant array, so the expression stays as small for thousands of them.
+    Case is ignored. Every phrase is indexed by its first ``PHRASE_KEY`` characters, or all if it has fewer; posts are
+    compared only with phrases whose key stands in their text, so the work hardly grows with the number of phrases. Posts
+    without any phrase are left out, repeated rows come again, and an empty phrase is in every text. Null phrases are in none.
     """
-    low = F.lower(text)
-    tracked = F.from_json(F.lit(json.dumps([{"id": int(i), "phrase": p} for i, p in sorted(phrases)])),
-                          "array<struct<id: bigint, phrase: string>>")
-    return F.transform(F.filter(tracked, lambda p: F.contains(low, F.lower(p["phrase"]))), lambda p: p["id"])
-
-
-def collect_phrases(phrases: DataFrame, id_col: str = "phrase_id", text_col: str = "phrase") -> list[tuple[int, str]]:
-    """The tracked-phrase configuration as (id, phrase) pairs, without null phrases.
-
-    It is a table that people keep, of at most a million rows; a larger one is refused, never cut.
-    """
-    rows = phrases.select(id_col, text_col).dropna().limit(1_000_000 + 1).collect()
-    if len(rows) > 1_000_000:
-        raise ValueError("more than a million tracked phrases; split the configuration")
-    return [(int(r[0]), str(r[1])) for r in rows]
-
-
-def match_phrases(posts: DataFrame, phrases: Sequence[tuple[int, str]]) -> DataFrame:
-    """Posts whose lower-cased text contains a lower-cased tracked phrase, with the matching ids."""
-    ids = phrase_match_ids(F.col("text"), phrases)
-    return posts.select("post_id", "received_at", ids.alias("phrase_ids")).filter(F.size("phrase_ids") > 0)
+    tracked = phrases.select("phrase_id", F.lower("phrase").alias("_phrase")).dropna()
+    index = tracked.withColumn("_key", F.substring("_phrase", 1, PHRASE_KEY))
+    lengths = sorted(r[0] for r in index.select(F.length("_key")).distinct().collect())  # one for each possible length of a key
+    rows = cut_lineage(posts.select("post_id", "received_at", F.lower("text").alias("_low"), F.monotonically_increasing_id().alias("_row")))
+
+    def stretches(n: int) -> Column:
+        """All stretches of ``n`` characters; looking ahead finds those that overlap, in one pass."""
+        return F.regexp_extract_all("_low", F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1))
+
+    held = F.concat(F.array().cast("array<string>"), *[stretches(n) for n in lengths])
+    near = rows.select("_row", F.explode(held).alias("_key")).join(index, "_key").select("_row", "phrase_id", "_phrase").distinct()
+    found = rows.join(near, "_row").filter(F.contains("_low", "_phrase"))
+    return found.groupBy("_row").agg(F.first("post_id").alias("post_id"), F.first("received_at").alias("received_at"),
+                                     F.array_sort(F.collect_set("phrase_id")).alias("phrase_ids")).drop("_row")
 
 
 def entity_tag_counts(posts: DataFrame) -> DataFrame:

@@ -52,8 +52,7 @@ def tumbling_hashtag_counts_batch(spark: SparkSession, base_dir: str) -> DataFra
 
 def tracked_phrase_posts_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Received posts containing any tracked phrase (case-insensitive substring), with the phrase ids."""
-    phrases = P.collect_phrases(read_table(spark, base_dir, "tracked_phrases"))
-    return P.match_phrases(_valid(spark, base_dir), phrases)
+    return P.match_phrases(_valid(spark, base_dir), read_table(spark, base_dir, "tracked_phrases"))
 
 
 def entity_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -223,9 +222,8 @@ def tumbling_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tracked_phrase_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream of posts matching a tracked phrase, as written by the file sink."""
-    out = _run_stream(spark, base_dir, "tracked-phrases")
-    return spark.read.parquet(out).select("post_id", "received_at", "phrase_ids")
+    """Stream of posts matching a tracked phrase, as written for every micro-batch."""
+    return jobs.read_partials(spark, _run_stream(spark, base_dir, "tracked-phrases"), jobs.TRACKED_POSTS)
 
 
 def top_hashtags_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:

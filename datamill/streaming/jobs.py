@@ -14,7 +14,7 @@ into one folder, so reading them doesn't take longer as the stream goes on.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,11 +85,6 @@ def bounded_lateness_hashtag_counts(feed: DataFrame, bound_seconds: int = 3600)
     return counts.select("window_start", "hashtag", "count")
 
 
-def tracked_phrase_posts(feed: DataFrame, phrases: Sequence[tuple[int, str]]) -> DataFrame:
-    """Posts matching any tracked phrase; stateless, so it runs in append mode."""
-    return P.match_phrases(parsed_posts(feed), phrases)
-
-
 def first_arrivals(feed: DataFrame) -> DataFrame:
     """One row per post id with its earliest arrival."""
     return P.first_arrivals(parsed_posts(feed))
@@ -219,6 +214,14 @@ def total_line_words(spark: SparkSession, path: str) -> DataFrame:
     return sum_counts(read_partials(spark, path, _LINE_WORDS).filter(apart).select("word", "count"))
 
 
+TRACKED_POSTS = "post_id bigint, received_at timestamp, phrase_ids array<bigint>"
+
+
+def track_phrases(feed: DataFrame, phrases: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write the posts that contain any of the ``phrases`` (phrase_id, phrase); ``read_partials`` returns them."""
+    return write_partials(feed, lambda batch: P.match_phrases(parsed_posts(batch), phrases), path, checkpoint, trigger, merge_every=0)
+
+
 PLACED_POSTS = "post_id bigint, received_at timestamp, cluster int, distance_sq double"
 
 
@@ -247,8 +250,7 @@ def start_named(spark: SparkSession, name: str, feed_dir: str, out: str, checkpo
     if name == "tracked-phrases":
         if phrases_path is None:
             raise ValueError("tracked-phrases needs the phrase table")
-        phrases = P.collect_phrases(spark.read.parquet(phrases_path))
-        return [start_to_files(tracked_phrase_posts(feed, phrases), out, checkpoint, "append", trigger)]
+        return [track_phrases(feed, spark.read.parquet(phrases_path), out, checkpoint, trigger)]
     return [write_partials(feed, PARTIAL_STREAMS[name], out, checkpoint, trigger, COMBINE.get(name, sum_counts))]
 
 

@@ -81,13 +81,18 @@ def test_phrase_matching(spark):
     phrases = [(1, "launchday"), (2, " rainy day"), (3, "Promo"), (4, "promo"), (5, "#launchday"), (6, "été chaud")]
     rows = [(1, T0, record(1, "big #LaunchDay! today")), (2, T0, record(2, "a rainy day")),
             (3, T0, record(3, "rainy day")), (4, T0, record(4, "ÉTÉ CHAUD")), (5, T0, record(5, "nothing"))]
-    got = {r[0]: list(r[2]) for r in P.match_phrases(P.valid_posts(feed(spark, rows)), phrases).collect()}
+
+    def found(phrases):
+        table = spark.createDataFrame([*phrases, (7, None)], "phrase_id long, phrase string")
+        return {r["post_id"]: r["phrase_ids"] for r in P.match_phrases(P.valid_posts(feed(spark, rows)), table).collect()}
+
+    got = found(phrases)
     assert got == {1: [1, 5], 2: [2], 4: [6]}
-    many = phrases + [(100 + i, f"zz{i}zz") for i in range(5000)]
-    got2 = {r[0]: list(r[2]) for r in P.match_phrases(P.valid_posts(feed(spark, rows)), many).collect()}
-    assert got2 == got
-    everywhere = P.match_phrases(P.valid_posts(feed(spark, rows)), [*many, (99, "")]).collect()
-    assert {r[0]: list(r[2]) for r in everywhere} == {i: got.get(i, []) + [99] for i in range(1, 6)}
+    many = phrases + [(100 + i, f"zz{i}zz") for i in range(50_000)]
+    assert found(many) == got
+    assert found([*many, (99, "")]) == {i: got.get(i, []) + [99] for i in range(1, 6)}
+    assert found([(1, "g"), (2, "gt")]) == {1: [1], 5: [1]}
+    assert found([]) == {}
 
 
 def test_first_arrivals(spark):
@@ -164,11 +169,10 @@ def test_stream_upserts_and_phrases(spark, landing):
     q.awaitTermination()
     got = jobs.total_counts(spark, out, WORDS).select("window_start", "window_end", "word", "count")
     assert_same_rows(got.collect(), plans.sliding_word_counts_batch(spark, scale_dir("sf0.001")).collect())
-    phrases = P.collect_phrases(read_table(spark, scale_dir("sf0.001"), "tracked_phrases"))
-    q = jobs.start_to_files(jobs.tracked_phrase_posts(stream, phrases), os.path.join(run, "phr"),
-                            os.path.join(run, "ck2"), trigger={"availableNow": True})
+    q = jobs.track_phrases(stream, read_table(spark, scale_dir("sf0.001"), "tracked_phrases"), os.path.join(run, "phr"),
+                           os.path.join(run, "ck2"), {"availableNow": True})
     q.awaitTermination()
-    assert_same_rows(spark.read.parquet(os.path.join(run, "phr")).collect(),
+    assert_same_rows(jobs.read_partials(spark, os.path.join(run, "phr"), jobs.TRACKED_POSTS).collect(),
                      plans.tracked_phrase_posts_batch(spark, scale_dir("sf0.001")).collect())
 
 
