@@ -204,7 +204,7 @@ def recommendation_hit_rates(spark: SparkSession, base_dir: str, k: int = 10, le
     hits = {"als": top_businesses_per_user(spark, base_dir, k).select(R.USER, R.ITEM).join(liked, [R.USER, R.ITEM]),
             "popular": P.popular_hits(train, liked, k)}
     totals = liked.agg(F.count_distinct(R.USER).alias("users"), F.count("*").alias("liked"))
-    rows = [totals.join(found.agg(F.count("*").alias("hits"))).select(F.lit(model).alias("model"), "users", "liked", "hits")
+    rows = [totals.select(F.lit(model).alias("model"), "users", "liked", found.agg(F.count("*")).scalar().alias("hits"))
             for model, found in hits.items()]
     return rows[0].unionByName(rows[1]).withColumn("recall", F.try_divide(F.col("hits"), F.col("liked")))
 
