@@ -141,6 +141,25 @@ def _stretches(units: Units, length: int):
     return expand
 
 
+def compared_blocks(texts: DataFrame, units: Units, length: int, seed: int, within: bool) -> DataFrame:
+    """The first step: blocks that are ``repeated`` whole, and those that may be in part.
+
+    ``texts`` has the columns ``doc_id`` (long, unique) and ``text``. Returns ``seed``, ``doc_id``, ``start``,
+    ``count`` and ``repeated``; blocks that share nothing are left out.
+    """
+    order = ["seed", "content", "count", "doc_id", "start"]
+    blocks = texts.mapInArrow(_blocks(units, length, seed), _BLOCKS)
+    return written(blocks.repartitionByRange(*order).sortWithinPartitions(*order)
+                   .mapInArrow(_compare(within), _FOUND), "blocks")
+
+
+def with_open_blocks(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and an array of the ``blocks`` in it that are not settled yet."""
+    partly = (found.where(~F.col("repeated")).groupBy("doc_id")
+              .agg(F.collect_list(F.struct("seed", "start", "count")).alias("blocks")))
+    return texts.join(partly, "doc_id").select("doc_id", "text", "blocks")
+
+
 def repeated_stretches(texts: DataFrame, units: Units, length: int, seed: int, within: bool) -> DataFrame:
     """Where stretches of ``length`` units stand that also stand earlier.
 
@@ -149,14 +168,9 @@ def repeated_stretches(texts: DataFrame, units: Units, length: int, seed: int, w
     stretches from ``start`` on. Earlier means in a smaller ``doc_id`` or, if ``within`` is true,
     also further up in the same document.
     """
-    order = ["seed", "content", "count", "doc_id", "start"]
-    blocks = texts.mapInArrow(_blocks(units, length, seed), _BLOCKS)
-    found = written(blocks.repartitionByRange(*order).sortWithinPartitions(*order)
-                    .mapInArrow(_compare(within), _FOUND), "blocks")
-    partly = (found.where(~F.col("repeated")).groupBy("doc_id")
-              .agg(F.collect_list(F.struct("seed", "start", "count")).alias("blocks")))
-    rows = (texts.join(partly, "doc_id").select("doc_id", "text", "blocks")
-            .mapInArrow(_stretches(units, length), "key long, salt int, doc_id long, start int"))
+    found = compared_blocks(texts, units, length, seed, within)
+    rows = with_open_blocks(texts, found).mapInArrow(
+        _stretches(units, length), "key long, salt int, doc_id long, start int")
     single = later_copies(rows, within).withColumn("count", F.lit(1))
     return (found.where("repeated").select("doc_id", "start", "count").unionByName(single)
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans")))

@@ -98,3 +98,12 @@ def test_empty_tables_give_empty_results(spark):
 def test_digest_of_whole_documents_is_that_of_their_bytes(spark):
     row = remove_repeated_strings(spark.createDataFrame([(1, "né")], "doc_id long, text string")).first()
     assert hashlib.sha256(bytes(row.kept_bytes)).digest() == hashlib.sha256("né".encode()).digest()
+
+
+def test_passage_is_found_in_any_earlier_document(spark):
+    # made-up texts: the first document shares less with the last than each of the two between
+    shared = [f"w{i}" for i in range(30)]
+    texts = [shared[10:19], ["a", *shared[4:18], "b"], ["c", *shared[12:26], "d"], ["e", *shared, "f"]]
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.kept_text.split() for r in remove_repeated_passages(documents, 10).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: texts[2], 3: ["e", *shared[:4], *shared[26:], "f"]}
