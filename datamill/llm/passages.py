@@ -95,6 +95,7 @@ def _extend(places: DataFrame, length: int) -> DataFrame:
     """
     first = (places.groupBy("key").agg(F.min(F.struct("doc_id", "at", "before", "after")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("key", "first"))
+    first = written(first, "first-places")  # a table of its own, so that Spark can split a key with many places in the join
     met = places.join(first, "key").where("(doc_id, at) > (first.doc_id, first.at)").select(
         "*", _words("before").alias("_before"), _words("after").alias("_after"),
         _words("first.before").alias("_first_before"), _words("first.after").alias("_first_after"))
