@@ -14,24 +14,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from datamill.operators.textfeatures import flat_entries
+
 
 def _squared_distance_udf(centers: np.ndarray):
     center_norms = (centers * centers).sum(axis=1)
 
     @F.pandas_udf("double")
     def dist(features: pd.DataFrame, cluster: pd.Series) -> pd.Series:
-        out = np.empty(len(cluster), dtype=np.float64)
-        for row, (kind, size, idx, vals, c) in enumerate(zip(
-                features["type"], features["size"], features["indices"], features["values"], cluster)):
-            vals = np.asarray(vals, dtype=np.float64)
-            center = centers[int(c)]
-            if kind == 0:  # sparse
-                idx = np.asarray(idx, dtype=np.int64)
-                dot = float(vals @ center[idx]) if len(idx) else 0.0
-            else:  # dense
-                dot = float(vals @ center)
-            out[row] = max(0.0, float(vals @ vals) - 2.0 * dot + float(center_norms[int(c)]))
-        return pd.Series(out)
+        rows, slots, values = flat_entries(features)
+        own = cluster.to_numpy(np.int64)
+        dots = np.bincount(rows, values * centers[own[rows], slots], len(own))
+        norms = np.bincount(rows, values * values, len(own))
+        return pd.Series(np.maximum(0.0, norms - 2.0 * dots + center_norms[own]))
 
     return dist
 

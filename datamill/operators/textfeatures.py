@@ -10,6 +10,7 @@ read off the document-frequency counts themselves.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,19 +94,25 @@ def hashed_features(docs: DataFrame, num_features: int = 1 << 20, idf: bool = Fa
     return model.transform(tf).select("doc_id", "features")
 
 
+def flat_entries(features: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, slot and value of every stored entry of a batch of ML vectors (given in their struct form)."""
+    if features.empty:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    sizes = features["values"].str.len().to_numpy(np.int64)
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    slots = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)  # right for dense vectors
+    sparse = features["type"].to_numpy() == 0
+    if sparse.any():
+        slots[sparse[rows]] = np.concatenate(features["indices"][sparse].to_list())
+    return rows, slots, np.concatenate(features["values"].to_list()).astype(np.float64)
+
+
 def _sparse_parts(features: pd.DataFrame) -> pd.DataFrame:
-    """Indices and values of ML vectors (Arrow hands them over as their struct form)."""
-    slots, values = [], []
-    for kind, idx, vals in zip(features["type"], features["indices"], features["values"]):
-        vals = [float(v) for v in vals]
-        if kind == 0:
-            slots.append([int(i) for i in idx])
-            values.append(vals)
-        else:
-            keep = [i for i, v in enumerate(vals) if v != 0.0]
-            slots.append(keep)
-            values.append([vals[i] for i in keep])
-    return pd.DataFrame({"slots": slots, "values": values})
+    """Slots and values of the entries of each vector, without the zeros of dense ones."""
+    rows, slots, values = flat_entries(features)
+    keep = (features["type"].to_numpy() == 0)[rows] | (values != 0)
+    ends = np.cumsum(np.bincount(rows[keep], minlength=len(features)))[:-1]
+    return pd.DataFrame({"slots": np.split(slots[keep].astype(np.int32), ends), "values": np.split(values[keep], ends)})
 
 
 def vector_entries(df: DataFrame, key: str = "doc_id", vector: str = "features") -> DataFrame:

@@ -34,6 +34,11 @@ def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.clean_ratings(_load(spark, base_dir)[0]).persist()
 
 
+def _training(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned training ratings for jobs that read them once: nothing is cached, the test file is not read."""
+    return R.training(R.clean_ratings(_load(spark, base_dir)[0]))
+
+
 def rating_file_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid lines of both rating files with their source; header and star-less lines removed."""
     return _load(spark, base_dir)[0]
@@ -46,7 +51,7 @@ def rating_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """One averaged rating per (source, user, business)."""
-    return _clean(spark, base_dir)
+    return R.clean_ratings(_load(spark, base_dir)[0])
 
 
 def rating_id_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,12 +61,12 @@ def rating_id_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def business_rating_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean training rating and raters per business."""
-    return R.item_means(R.training(_clean(spark, base_dir)))
+    return R.item_means(_training(spark, base_dir))
 
 
 def user_rating_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean training rating and rated businesses per user."""
-    return R.user_means(R.training(_clean(spark, base_dir)))
+    return R.user_means(_training(spark, base_dir))
 
 
 def centered_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
