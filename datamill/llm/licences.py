@@ -34,6 +34,14 @@ NOTICES = [
     ("cc-by", "licensed under a creative commons attribution"),
     ("cc-by-nc", "licensed under cc by nc"),
     ("cc-by-sa", "licensed under cc by sa"),
+    ("cc-by-nd", "licensed under cc by nd"),
+    ("cc-by-nc-sa", "licensed under cc by nc sa"),
+    ("cc-by-nc-nd", "licensed under cc by nc nd"),
+    ("cc-by-nc", "licensed under a creative commons attribution noncommercial"),
+    ("cc-by-sa", "licensed under a creative commons attribution sharealike"),
+    ("cc-by-nd", "licensed under a creative commons attribution noderivatives"),
+    ("cc-by-nc-sa", "licensed under a creative commons attribution noncommercial sharealike"),
+    ("cc-by-nc-nd", "licensed under a creative commons attribution noncommercial noderivatives"),
 ]
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -96,7 +104,8 @@ def scan_licences(documents: DataFrame, phrases: list[tuple[str, str]] = PHRASES
 
     ``phrases`` and ``notices`` are pairs of label and words. A phrase counts wherever its words stand
     one after the other; a notice where over 80% of its words do, up to two words added or left out
-    at a time. Returns ``doc_id``, ``n_words``, ``n_base`` (places of phrases), ``first_word`` and
+    at a time. Of notices that begin at the same word the one with most of its words there counts, so a licence is
+    not taken for a freer one with the same opening. Returns ``doc_id``, ``n_words``, ``n_base`` (places of phrases), ``first_word`` and
     ``last_word`` (the first and last such place, in words from 0, or null), ``base_labels`` and ``labels``
     (distinct labels of phrases, and of phrases and notices; sorted, joined by commas) and ``score`` (the
     largest share of a template found, 0 if none).
@@ -126,6 +135,8 @@ def scan_licences(documents: DataFrame, phrases: list[tuple[str, str]] = PHRASES
                      .agg(F.size(F.collect_set("word")).alias("there"), F.min("diagonal").alias("at"))
                      .withColumn("share", F.col("there") / F.col("words"))
                      .where(F.when(F.col("exact"), F.col("share") == 1).otherwise(F.col("share") > SHARE)))
+    closest = Window.partitionBy("doc_id", "exact", "at").orderBy(F.desc("there"), F.desc("share"), "template")
+    notices_found = notices_found.withColumn("place", F.row_number().over(closest)).where("exact or place = 1")
     at = F.when(F.col("exact"), F.col("at"))
     found = notices_found.groupBy("doc_id").agg(
         F.count(at).alias("n_base"), F.min(at).alias("first_word"), F.max(at).alias("last_word"),

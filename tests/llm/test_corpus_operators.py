@@ -161,6 +161,15 @@ def test_licence_phrases_and_reworded_notices(spark):
                    6: (7, 0, None, None, "", "cc-by-nc")}
 
 
+def test_most_specific_notice_counts(spark):
+    opening = "Text licensed under a Creative Commons Attribution"
+    texts = {f"{opening} licence": "cc-by", f"{opening}-NonCommercial 4.0": "cc-by-nc", f"{opening}-ShareAlike": "cc-by-sa",
+             f"{opening}-NonCommercial-NoDerivatives 4.0": "cc-by-nc-nd", "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+             "Licensed under CC BY-SA 4.0": "cc-by-sa", "Licensed under CC BY 4.0": "cc-by"}
+    got = {r.doc_id: r.labels for r in scan_licences(_documents(spark, list(texts))).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_repeated_words_of_a_notice_count_once(spark):
     row = scan_licences(_documents(spark, ["licensed under CC; under CC BY-SA"]), [], [("cc-by-nc", "licensed under cc by nc")]).first()
     assert (row.labels, row.score) == ("", 0.0)
