@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from datamill.operators import als as A
@@ -34,6 +35,19 @@ def test_top_unrated_equals_a_ranking_of_all_scores(spark, monkeypatch, block):
         assert got.get(user, []) == [(n, b, round(min(5.0, max(0.0, scores[b])), 6)) for n, b in enumerate(best, 1)]
 
 
+def test_few_businesses_are_scored_for_users_of_one_direction():
+    rng = np.random.default_rng(5)
+    items = rng.normal(size=(20_000, 2)).astype(np.float32)
+    users = np.array([[1.0, 0.5]]) + rng.normal(size=(50, 2)) * 1e-3
+    center = np.array([[1.0, 0.5]]) / np.hypot(1.0, 0.5)
+    radius = np.linalg.norm(users / np.linalg.norm(users, axis=1, keepdims=True) - center, axis=1).max()
+    table = pa.table({"iid": np.arange(len(items), dtype=np.int32), "features": pa.array(list(items), pa.list_(pa.float32()))})
+    left = set(A._contenders([(0, 0, radius, 15)], center)(table)["iid"].to_pylist())
+    assert len(left) < 100
+    best = np.argsort(-(users @ items.T.astype(float)), axis=1)[:, :15]
+    assert set(best.ravel().tolist()) <= left
+
+
 def test_recommended_businesses_are_liked_better_than_others(spark):
     base = scale_dir("sf0.01")
     rows = plans.top_businesses_per_user(spark, base).join(plans.business_rating_means(spark, base), "business_id")
