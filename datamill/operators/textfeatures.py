@@ -107,17 +107,13 @@ def flat_entries(features: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.nda
     return rows, slots, np.concatenate(features["values"].to_list()).astype(np.float64)
 
 
-def _sparse_parts(features: pd.DataFrame) -> pd.DataFrame:
-    """Slots and values of the entries of each vector, without the zeros of dense ones."""
-    rows, slots, values = flat_entries(features)
-    keep = (features["type"].to_numpy() == 0)[rows] | (values != 0)
-    ends = np.cumsum(np.bincount(rows[keep], minlength=len(features)))[:-1]
-    return pd.DataFrame({"slots": np.split(slots[keep].astype(np.int32), ends), "values": np.split(values[keep], ends)})
-
-
 def vector_entries(df: DataFrame, key: str = "doc_id", vector: str = "features") -> DataFrame:
-    """Long form of a vector column: one row per non-zero entry (key, slot, value), never densified."""
-    split = F.pandas_udf(_sparse_parts, "slots array<int>, values array<double>")
-    parts = df.select(key, split(F.col(vector)).alias("_p"))
-    return parts.select(key, F.explode(F.arrays_zip(F.col("_p.slots"), F.col("_p.values"))).alias("_e")).select(
-        key, F.col("_e.slots").alias("slot"), F.col("_e.values").alias("value"))
+    """Long form of a vector column: one row per entry (key, slot, value), without the zeros of dense vectors.
+
+    The vectors are taken apart by column expressions, so no batch of them is held outside Spark's own memory.
+    """
+    parts = df.select(key, F.unwrap_udt(vector).alias("_v"))
+    sparse = F.col("_v.type") == 0
+    places = F.when(sparse, F.col("_v.indices")).otherwise(F.transform("_v.values", lambda _, i: i))
+    entries = parts.select(key, sparse.alias("_sparse"), F.explode(F.arrays_zip(places.alias("slot"), F.col("_v.values").alias("value"))).alias("_e"))
+    return entries.filter(F.col("_sparse") | (F.col("_e.value") != 0)).select(key, F.col("_e.slot").alias("slot"), F.col("_e.value").alias("value"))

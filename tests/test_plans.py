@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
+from datamill.config import cut_lineage
+from datamill.operators import itemsets, similarity, textfeatures
 from tests.conftest import scale_dir
 from tests.test_odd_tables import _jobs
 
@@ -23,3 +29,14 @@ def test_scans_read_only_needed_columns(spark):
     plan = survey.country_response_counts(spark, scale_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<country:string,salary:string>" in plan
     assert "PushedFilters: [Or(IsNull(salary),Not(In(salary, [0,NA])))]" in plan or "PushedFilters: [Or(" in plan
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_vectors_are_taken_apart_without_python(spark):
+    rows = [(1, Vectors.sparse(9, {2: 3.0, 7: 1.0})), (2, Vectors.dense([0.0, 4.0, 0.0])), (3, Vectors.sparse(9, {})), (4, None)]
+    parts = textfeatures.vector_entries(spark.createDataFrame(rows, ["doc_id", "features"]))
+    assert "ArrowEvalPython" not in _plan(parts)
+    assert sorted(tuple(r) for r in parts.collect()) == [(1, 2, 3.0), (1, 7, 1.0), (2, 1, 4.0)]
