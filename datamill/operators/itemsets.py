@@ -294,9 +294,11 @@ def suggest_items(baskets: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame
 
     A rule applies to baskets that hold its whole antecedent. An item foretold by several rules counts with the
     highest confidence; equal ones rank by item. Rules meet baskets on one item of the antecedent, the last in order.
+    They are sent to the baskets when their counted number allows, so that no basket is copied for each of its items.
     """
     keyed = rules.select(F.element_at("antecedent", -1).alias("_key"), "antecedent", F.col("consequent").alias("item"), "confidence")
-    holding = baskets.select("basket_id", "items", F.explode("items").alias("_key")).join(keyed, "_key")
+    holding = baskets.select("basket_id", "items", F.explode("items").alias("_key")).join(
+        F.broadcast(keyed) if fits_broadcast(keyed) else keyed, "_key")
     applies = F.forall("antecedent", lambda x: F.array_contains("items", x)) & ~F.array_contains("items", F.col("item"))
     best = holding.filter(applies).groupBy("basket_id", "item").agg(F.max("confidence").alias("confidence"))
     w = Window.partitionBy("basket_id").orderBy(F.desc("confidence"), "item")

@@ -35,6 +35,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_few_rules_travel_to_the_baskets(spark):
+    baskets = spark.createDataFrame([("x", ["a", "b"]), ("y", ["a", "c"])], "basket_id string, items array<string>")
+    rules = cut_lineage(spark.createDataFrame([(["a"], "c", 0.6)], "antecedent array<string>, consequent string, confidence double"))
+    found = itemsets.suggest_items(baskets, rules)
+    assert "BroadcastHashJoin" in _plan(found) and "SortMergeJoin" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [("x", 1, "c", 0.6)]
+
+
 def test_vectors_are_taken_apart_without_python(spark):
     rows = [(1, Vectors.sparse(9, {2: 3.0, 7: 1.0})), (2, Vectors.dense([0.0, 4.0, 0.0])), (3, Vectors.sparse(9, {})), (4, None)]
     parts = textfeatures.vector_entries(spark.createDataFrame(rows, ["doc_id", "features"]))
