@@ -35,6 +35,24 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_item_pairs_are_not_shuffled_one_by_one(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(f"u{u:02}", f"b{i:02}", float(d), 2.0) for u in range(30) for i, d in zip(rng.permutation(12)[:6], rng.normal(size=6))]
+    centered = spark.createDataFrame(rows, "user_id string, business_id string, deviation double, norm double")
+    want: dict = {}
+    for u, a, da, _ in rows:
+        for v, b, db, _ in rows:
+            if u == v and a < b:
+                n, c = want.get((a, b), (0, 0.0))
+                want[a, b] = n + 1, c + da * db / 4
+    for raters in (4, 20_000):  # businesses with many raters are cut, or not
+        monkeypatch.setattr(similarity, "RATERS_PER_TASK", raters)
+        sums = similarity.co_rating_sums(centered)
+        assert not re.search(r"hashpartitioning\(a#\d+, (_cut#\d+, )?(b#|_o#|_groupingexpression#)", _plan(sums))
+        got = {(r["a"], r["b"]): (r["co_raters"], round(r["c"], 9)) for r in sums.collect()}
+        assert got == {pair: (n, round(c, 9)) for pair, (n, c) in want.items()}
+
+
 def test_few_rules_travel_to_the_baskets(spark):
     baskets = spark.createDataFrame([("x", ["a", "b"]), ("y", ["a", "c"])], "basket_id string, items array<string>")
     rules = cut_lineage(spark.createDataFrame([(["a"], "c", 0.6)], "antecedent array<string>, consequent string, confidence double"))
