@@ -48,6 +48,24 @@ def test_few_businesses_are_scored_for_users_of_one_direction():
     assert set(best.ravel().tolist()) <= left
 
 
+def test_users_of_all_directions_are_each_scored_with_few_businesses(monkeypatch):
+    rng = np.random.default_rng(6)
+    users, items = rng.normal(size=(4_000, 2)).astype(np.float32), rng.normal(size=(3_000, 2)).astype(np.float32)
+    rated = [rng.choice(3_000, 5, replace=False).astype(np.int32) for _ in users]
+    products, counted = A._products, []
+    monkeypatch.setattr(A, "_products", lambda a, b: counted.append(len(a) * len(b)) or products(a, b))
+    vectors = pa.list_(pa.float32())
+    got = A._best_unrated(3)(
+        pa.table({"uid": np.arange(4_000, dtype=np.int32), "features": pa.array(list(users), vectors), "rated": pa.array(rated)}),
+        pa.table({"iid": np.arange(3_000, dtype=np.int32), "features": pa.array(list(items), vectors)}))
+    scores = products(users.astype(float), items.astype(float))
+    for user, seen in enumerate(rated):
+        scores[user, seen] = -np.inf
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :3]
+    assert got.sort_by([("uid", "ascending"), ("rank", "ascending")])["iid"].to_pylist() == best.ravel().tolist()
+    assert sum(counted) < scores.size / 10
+
+
 def test_recommended_businesses_are_liked_better_than_others(spark):
     base = scale_dir("sf0.01")
     rows = plans.top_businesses_per_user(spark, base).join(plans.business_rating_means(spark, base), "business_id")
