@@ -34,21 +34,27 @@ def _windows(size: int):
 
 
 def _cut(size: int):
+    kind = pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_removed", pa.int64())])
+
+    def cut_one(text: str | None, starts: list[int] | None) -> dict:
+        lines = (text or "").split("\n")
+        gone = {i for start in starts or () for i in range(start, start + size)}
+        kept, number = [], 0
+        for line in lines:
+            if not line:
+                kept.append(line)
+                continue
+            if number not in gone:
+                kept.append(line)
+            number += 1
+        return {"text": text if not gone else "\n".join(kept).strip("\n"), "n_lines": number, "n_removed": len(gone)}
+
     def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
-        out = []
-        for text, starts in zip(texts.to_pylist(), repeated.to_pylist()):
-            lines = (text or "").split("\n")
-            gone = {i for start in starts or () for i in range(start, start + size)}
-            kept, number = [], 0
-            for line in lines:
-                if not line:
-                    kept.append(line)
-                    continue
-                if number not in gone:
-                    kept.append(line)
-                number += 1
-            out.append({"text": text if not gone else "\n".join(kept).strip("\n"), "n_lines": number, "n_removed": len(gone)})
-        return pa.array(out, pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_removed", pa.int64())]))
+        # only a portion of the texts is held as Python objects at a time
+        rows = pa.RecordBatch.from_arrays([texts, repeated], names=["text", "repeated"])
+        done = [pa.array([cut_one(text.as_py(), starts.as_py()) for text, starts in zip(*part.columns)], kind)
+                for part in rolling.portions(rows, 0)]
+        return pa.concat_arrays(done) if done else pa.array([], kind)
 
     return cut
 

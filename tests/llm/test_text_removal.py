@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
+from datamill.llm import lines
 from datamill.llm.lines import remove_repeated_lines
 from datamill.llm.passages import remove_repeated_passages
 from datamill.llm.suffixes import remove_repeated_strings
@@ -107,3 +110,18 @@ def test_passage_is_found_in_any_earlier_document(spark):
     documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     got = {r.doc_id: r.kept_text.split() for r in remove_repeated_passages(documents, 10).collect()}
     assert got == {0: texts[0], 1: texts[1], 2: texts[2], 3: ["e", *shared[:4], *shared[26:], "f"]}
+
+
+def test_cutting_lines_holds_few_texts_as_python_objects():
+    texts = ["\n".join(f"line {i} of text {n}" + "." * 80 for i in range(60)) for n in range(3_000)]
+    given = pa.array(texts), pa.array([[1] if n % 2 else None for n in range(3_000)], pa.list_(pa.int32()))
+    size = sum(map(len, texts))
+    tracemalloc.start()
+    try:
+        cut = lines._cut(3)(*given)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert cut.field("n_removed").to_pylist() == [0, 3] * 1_500
+    assert cut[1]["text"].as_py() == "\n".join(texts[1].split("\n")[:1] + texts[1].split("\n")[4:])
+    assert peak < size / 4
