@@ -9,16 +9,22 @@ without terms are the zero vector and are carried from the document list.
 
 Each round checkpoints the assignment and the centroids, so the plan does not
 grow with the number of rounds and a lost executor costs at most one round.
+
+Where the centroids fit in a matrix that every task can hold, the rounds run by
+:mod:`datamill.operators.lloyd` instead, which needs no join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from datamill.config import BROADCAST_ROW_LIMIT, cut_lineage
+from datamill.operators import lloyd
+from datamill.operators.ids import dense_ids
 from datamill.operators.skew import hot_keys, split_hot_join
 
 # Seed of the hash order that picks the starting documents.
@@ -159,9 +165,44 @@ def kmeans_lloyd(vectors: DataFrame, docs: DataFrame, k: int = 5, max_iter: int
 
     ``seeds`` (cluster, doc_id) overrides the hash-order choice of starting documents.
     """
-    vectors = vectors.select("doc_id", "term", "weight").repartition("doc_id").persist()
+    return kmeans_lloyd_for(vectors, docs, [k], max_iter, seed, seeds)[0]
+
+
+def kmeans_lloyd_for(vectors: DataFrame, docs: DataFrame, counts: Sequence[int], max_iter: int = 20,
+                     seed: int = DEFAULT_SEED, seeds: DataFrame | None = None) -> list[LloydResult]:
+    """:func:`kmeans_lloyd` for each of several cluster counts; those whose centroids fit in memory share their rounds."""
+    vectors = vectors.select("doc_id", "term", "weight").persist()
+    seeds = cut_lineage(seed_documents(docs, max(counts), seed) if seeds is None else seeds)
+    ids = cut_lineage(dense_ids(vectors, "term"))
+    n_terms = ids.count()
+    most = lloyd.CELLS if n_terms <= BROADCAST_ROW_LIMIT else 0
+    together: list[list[int]] = []  # places in counts
+    for place, k in enumerate(counts):
+        if together and n_terms * (k + sum(counts[p] for p in together[-1])) <= most:
+            together[-1].append(place)
+        else:
+            together.append([place])
+    results: dict[int, LloydResult] = {}
+    points = None
+    for places in together:
+        if n_terms * counts[places[0]] > most:
+            k = counts[places[0]]
+            results[places[0]] = _lloyd_by_joins(vectors, docs, k, max_iter, seeds.filter(F.col("cluster") <= k))
+            continue
+        points = lloyd.points(vectors, docs, ids).persist() if points is None else points
+        placed, centroids, rounds = lloyd.cluster(points, n_terms, seeds, [counts[p] for p in places], max_iter)
+        for run, place in enumerate(places):
+            results[place] = LloydResult(placed.filter(F.col("run") == run).drop("run"), lloyd.long_form(centroids[run], ids), rounds[run])
+    if points is not None:
+        points.unpersist()
+    vectors.unpersist()
+    return [results[place] for place in range(len(counts))]
+
+
+def _lloyd_by_joins(vectors: DataFrame, docs: DataFrame, k: int, max_iter: int, seeds: DataFrame) -> LloydResult:
+    """Lloyd iterations for centroids of any size."""
+    vectors = vectors.repartition("doc_id").persist()
     docs = docs.select("doc_id").repartition("doc_id").persist()
-    seeds = seed_documents(docs, k, seed) if seeds is None else seeds
     # Centroids stay pivoted (term, _c1.._ck) between rounds, so no round re-pivots them.
     wide = cut_lineage(_centroid_columns(seed_centroids(vectors, seeds), k))
     cc, n_rows = _wide_stats(wide, k)
