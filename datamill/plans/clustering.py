@@ -75,11 +75,10 @@ def cluster_count_sweep(spark: SparkSession, base_dir: str, counts: Sequence[int
                         iterations: int = LLOYD_ROUNDS) -> DataFrame:
     """Total error of seeded TF-IDF Lloyd k-means for several cluster counts, to choose one by."""
     docs = _docs(spark, base_dir)
-    vectors = cut_lineage(T.tfidf(docs))
+    vectors = T.tfidf(docs)
     n = docs.count()
     rows = []
-    for k in counts:
-        result = K.kmeans_lloyd(vectors, docs, max(1, min(k, n)), iterations)
+    for k, result in zip(counts, K.kmeans_lloyd_for(vectors, docs, [max(1, min(k, n)) for k in counts], iterations)):
         clusters = result.assignment.groupBy("cluster").agg(F.count("*").alias("size"), F.sum("distance_sq").alias("error"))
         rows.append(clusters.agg(F.coalesce(F.sum("error"), F.lit(0.0)).alias("wssse"), F.coalesce(F.max("size"), F.lit(0)).alias("largest"))
                     .select(F.lit(k).alias("k"), F.lit(result.rounds).alias("rounds"), "wssse", "largest"))

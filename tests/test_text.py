@@ -154,3 +154,21 @@ def test_tokens_can_keep_empty_pieces(spark):
     df = spark.createDataFrame([(" a  b ",)], "t string")
     assert df.select(tokens(F.col("t"))).first()[0] == ["a", "b"]
     assert df.select(tokens(F.col("t"), keep_empty=True)).first()[0] == ["", "a", "", "b", ""]
+
+
+def test_cluster_counts_share_their_rounds(spark):
+    """Each count gives what it gives alone, with few more Spark jobs for three counts than for one."""
+    texts = [(i, " ".join("abcdefg"[(i * j) % 7] for j in range(1, i % 6 + 1))) for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    jobs, results = {}, {}
+    for counts in ((2,), (4,), (5,), (2, 4, 5)):
+        spark.sparkContext.setJobGroup(f"counts {counts}", "")
+        results[counts] = K.kmeans_lloyd_for(T.tfidf(docs), docs, counts)
+        jobs[counts] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"counts {counts}"))
+    spark.sparkContext.setJobGroup("others", "")
+    for k, shared in zip((2, 4, 5), results[2, 4, 5]):
+        alone = results[k,][0]
+        assert shared.rounds == alone.rounds
+        want = {r["doc_id"]: (r["cluster"], pytest.approx(r["distance_sq"])) for r in alone.assignment.collect()}
+        assert {r["doc_id"]: (r["cluster"], r["distance_sq"]) for r in shared.assignment.collect()} == want
+    assert jobs[2, 4, 5] < 0.6 * (jobs[2,] + jobs[4,] + jobs[5,])
