@@ -21,6 +21,7 @@ from datamill.llm.storage import written
 GRAM = 12
 EDITS = 0.05  # edits allowed for each character of an item
 EXACT = 40  # characters; shorter items must stand word for word, as clean documents hold something like them
+_PORTION = rolling.SLICE // 4  # bytes of text handled at once; bounds a task's memory
 _MARKS = 1 << 24  # size of the table of marks that spares most document q-grams the shuffle
 _FOLD = np.full(256, 32, np.uint8)
 _FOLD[48:58] = np.arange(48, 58)
@@ -61,11 +62,23 @@ def _item_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(lengths[text].astype(np.int32))], names=["gram", "item_id", "item_at", "length"])
 
 
+def _packed(marked: np.ndarray) -> np.ndarray:
+    """Table of marks in which the numbers of ``marked`` are set, one bit for each: every task holds a copy."""
+    marks = np.zeros(_MARKS, bool)
+    marks[marked] = True
+    return np.packbits(marks, bitorder="little")
+
+
+def _is_marked(marks: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    mark = gram & np.uint64(_MARKS - 1)
+    return (marks[mark >> np.uint64(3)] >> (mark & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 def _document_grams(marks: np.ndarray):
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in rolling.portions(whole, 1)):
+        for batch in (part for whole in batches for part in rolling.portions(whole, 1, _PORTION)):
             gram, text, at = _grams(*folded(batch.column(1)))
-            keep = marks[(gram & np.uint64(_MARKS - 1)).astype(np.int64)]
+            keep = _is_marked(marks, gram)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(gram[keep].view(np.int64)), batch.column(0).take(pa.array(text[keep])),
                  pa.array(at[keep].astype(np.int32))], names=["gram", "doc_id", "at"])
@@ -93,7 +106,7 @@ def banded_edits(item: np.ndarray, text: np.ndarray, most: int) -> int | None:
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in rolling.portions(whole, 1, _PORTION)):
         rows = []
         for doc, text, regions in zip(*(c.to_pylist() for c in batch.columns)):
             flat, _ = folded(pa.array([text], pa.string()))
@@ -128,9 +141,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     """
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), F.col("text").alias("item"))
     index = written(items.mapInArrow(_item_grams, "gram long, item_id long, item_at int, length int"), "item-grams")
-    marks = np.zeros(_MARKS, bool)
     marked = index.select(F.col("gram").bitwiseAND(F.lit(_MARKS - 1)).cast("int").alias("mark"))
-    marks[marked.distinct().toArrow()["mark"].to_numpy()] = True  # at most one entry for each mark
+    marks = _packed(marked.distinct().toArrow()["mark"].to_numpy())  # at most one entry for each mark
     texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     # edits shift diagonals by as many; bands are twice as wide and overlap by half
     width = F.when(F.col("length") < EXACT, 1).otherwise(F.floor(F.col("length") * EDITS) + 1)

@@ -109,7 +109,11 @@ def word_hashes(texts: pa.Array, separates: np.ndarray = WHITE_SPACE) -> tuple[n
 
 
 def portions(batch: pa.RecordBatch, column: int, size: int = SLICE) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows holding about ``size`` bytes of text, one row at least."""
+    """Cut a batch into runs of rows holding about ``size`` bytes of text, one row at least.
+
+    Memory that Arrow keeps of earlier batches goes back to the system, as workers live on after their tasks.
+    """
+    pa.default_memory_pool().release_unused()
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     first, held = 0, 0
     for row, n in enumerate(lengths.tolist()):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from datamill.llm import contamination
 from datamill.llm.components import connected_components
 from datamill.llm.contamination import banded_edits, find_benchmark_items
 from datamill.llm.languages import LanguageModels, _folding, _identify, _sequences, fit_language_models, identify_languages
@@ -262,3 +264,25 @@ def test_packing_is_an_exact_round_trip(spark):
             assert offset == end
             end += n
         assert end <= 256 and end & (end - 1) == 0
+
+
+def test_marks_of_benchmark_items_are_bits():
+    marks = contamination._packed(np.array([0, 5, 700, (1 << 24) - 1]))
+    gram = np.array([0, 1, 5, 700, 701, (1 << 24) - 1, (1 << 24) + 5, (1 << 63) + 6], np.uint64)
+    assert contamination._is_marked(marks, gram).tolist() == [True, False, True, True, False, True, True, False]
+    assert marks.nbytes == 1 << 21
+
+
+def test_aligning_items_holds_few_texts_as_python_objects():
+    item = "an item made up for this test, long enough to be found with edits"
+    texts = [f"text {n} " + "." * 6_000 + (item if n % 100 == 0 else "") for n in range(3_000)]
+    regions = pa.array([[{"item_id": 7, "item": item, "band": 1}]] * len(texts))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts), regions], names=["doc_id", "text", "regions"])
+    tracemalloc.start()
+    try:
+        found = [row for part in contamination._align(iter([batch])) for row in part.to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [{"doc_id": n, "item_id": 7, "edits": 0} for n in range(0, 3_000, 100)]
+    assert peak < sum(map(len, texts)) / 4
