@@ -87,3 +87,20 @@ def test_popular_lists_skip_what_the_user_rated(spark):
     assert {tuple(r) for r in P.popular_hits(train, asked, 1).collect()} == {("x", "b"), ("u4", "c")}
     assert P.popular_hits(train, asked, 2).count() == 4
     assert P.popular_hits(train, asked.limit(0), 2).count() == 0
+
+
+def test_factors_travel_to_few_blocks_however_many_ratings():
+    assert [A.block_count(n) for n in (0, 900_000, 9_000_000, 40_000_000)] == [2, 2, 2, 2]
+    assert A.block_count(10 * A.RATINGS_PER_BLOCK) == 10  # a block still has to fit a task
+
+
+def test_fits_side_by_side_equal_fits_of_their_own(spark):
+    rows = [(u, i, float((u * i) % 5 + 1)) for u in range(1, 12) for i in range(1, 9) if (u + i) % 3]
+    ids = spark.createDataFrame(rows, "uid int, iid int, stars double").coalesce(1).persist()
+    params = [{"rank": rank, "reg": reg, "max_iter": 3} for rank in (1, 2) for reg in (0.1, 0.3)]
+
+    def factors(model):
+        return [list(r["features"]) for r in model.userFactors.orderBy("id").collect()]
+
+    for model, alone in zip(A.fit_each(ids, params), params, strict=True):
+        np.testing.assert_allclose(factors(model), factors(A.fit_als(ids, **alone)), atol=1e-4)
