@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from datamill.config import cut_lineage
+from datamill.operators import ratings as R
 from datamill.operators import itemsets, similarity, textfeatures
 from tests.conftest import scale_dir
 from tests.test_odd_tables import _jobs
@@ -53,6 +54,34 @@ def test_item_pairs_are_not_shuffled_one_by_one(spark, monkeypatch):
         assert got == {pair: (n, round(c, 9)) for pair, (n, c) in want.items()}
 
 
+@pytest.mark.parametrize("raters, ratings", [(3, 20), (20_000, 20), (20_000, 100_000)])
+def test_neighbours_are_found_in_blocks_of_businesses(spark, monkeypatch, raters, ratings):
+    rng = np.random.default_rng(4)
+    rows = [(f"u{u:02}", f"b{i:02}", float(rng.integers(1, 6))) for u in range(30) for i in rng.permutation(12)[:6]]
+    rows += [("u00", "flat", 3.0), ("u01", "flat", 3.0)]
+    train = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
+    stats = R.item_stats(train)
+    centered = R.center_ratings(train, stats).persist()
+    asked = [(f"u{u:02}", f"b{i:02}") for u in range(30) for i in rng.permutation(12)[:2]] + [("u02", "flat"), ("u03", "new"), ("new", "b01")]
+    monkeypatch.setattr(similarity, "RATERS_PER_TASK", raters)
+    monkeypatch.setattr(similarity, "RATINGS_PER_BLOCK", ratings)
+    monkeypatch.setattr(similarity, "PAIRS_AT_ONCE", 50)
+    found = similarity.top_neighbors(spark.createDataFrame(asked, "user_id string, business_id string"), centered, stats, 4)
+    assert not re.search(r"hashpartitioning\(a#\d+, b#", _plan(found))  # candidates don't travel to sums of pairs
+
+    units = {(r["user_id"], r["business_id"]): r["deviation"] / r["norm"] if r["norm"] else None for r in centered.collect()}
+    want = set()
+    for user, i in asked:
+        weights = []
+        for j in {b for u, b, _ in rows if u == user and b != i} if any(b == i for _, b, _ in rows) else ():
+            both = [(units[u, i], units[u, j]) for u in {u for u, *_ in rows} if (u, i) in units and (u, j) in units]
+            c = sum(a * b for a, b in both if a is not None and b is not None)
+            weights.append((0.001 if "flat" in (i, j) else c * abs(c) ** 1.5, j))
+        ranked = sorted(weights, key=lambda w: (-round(np.sign(w[0]) * abs(w[0]) ** 0.4, 12), w[1]))[:4]
+        want |= {(user, i, j, n, round(w, 9) + 0.0) for n, (w, j) in enumerate(ranked, 1)}
+    assert {(r["user_id"], r["business_id"], r["neighbor_id"], r["rank"], round(r["weight"], 9) + 0.0) for r in found.collect()} == want
+
+
 def test_few_rules_travel_to_the_baskets(spark):
     baskets = spark.createDataFrame([("x", ["a", "b"]), ("y", ["a", "c"])], "basket_id string, items array<string>")
     rules = cut_lineage(spark.createDataFrame([(["a"], "c", 0.6)], "antecedent array<string>, consequent string, confidence double"))
