@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Vectors
 
 from datamill.config import cut_lineage
 from datamill.operators import ratings as R
-from datamill.operators import itemsets, similarity, textfeatures
+from datamill.operators import itemsets, recommend, similarity, textfeatures
 from tests.conftest import scale_dir
 from tests.test_odd_tables import _jobs
 
@@ -82,6 +82,15 @@ def test_neighbours_are_found_in_blocks_of_businesses(spark, monkeypatch, raters
     assert {(r["user_id"], r["business_id"], r["neighbor_id"], r["rank"], round(r["weight"], 9) + 0.0) for r in found.collect()} == want
 
 
+def test_means_of_businesses_are_taken_once(spark):
+    train = spark.createDataFrame([("u", "a", 2.0), ("v", "a", 4.0), ("u", "b", 5.0)], "user_id string, business_id string, stars double")
+    pairs = spark.createDataFrame([("v", "b"), ("x", "a"), ("v", "c")], "user_id string, business_id string")
+    means = recommend.with_means(pairs, train, cut_lineage(R.item_stats(train)))
+    assert not re.search(r"Aggregate\(keys=\[business_id", _plan(means)) and "business_id" in _plan(means)
+    assert {tuple(r[c] for c in ("user_id", "business_id", "item_mean", "user_mean")) for r in means.collect()} == {
+        ("v", "b", 5.0, 4.0), ("x", "a", 3.0, None), ("v", "c", None, 4.0)}
+
+
 def test_few_rules_travel_to_the_baskets(spark):
     baskets = spark.createDataFrame([("x", ["a", "b"]), ("y", ["a", "c"])], "basket_id string, items array<string>")
     rules = cut_lineage(spark.createDataFrame([(["a"], "c", 0.6)], "antecedent array<string>, consequent string, confidence double"))
